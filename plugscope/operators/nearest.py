@@ -9,6 +9,9 @@ more than ``h`` away.  Points whose best candidate is farther (or that have
 none) move on to a coarser grid.  The last level's cells are so large that
 every block covers the whole globe, so every point is resolved exactly.
 
+Each level is checkpointed and the loop ends once every point is resolved,
+so no level re-runs an earlier one.
+
 Ties are broken by caller-given rank columns (for example the lowest
 ``place_id``).  Targets are broadcast only after counting them against a
 limit; otherwise the cell join shuffles, and adaptive execution splits a
@@ -17,16 +20,22 @@ hot cell.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugscope.functions.geometry import cell, squared_distance
-
-# Cell sizes in degrees.  Powers of two keep cell indices exact; 512 degrees
-# puts every valid coordinate into one 3x3 block.
-LEVELS = (0.25, 1.0, 4.0, 16.0, 64.0, 512.0)
+from plugscope.session import ensure_checkpoint_dir
+
+# Cell sizes are powers of two (cell indices stay exact).  The first level
+# is chosen from the targets' density so that a 3x3 block holds a few dozen
+# targets; each next level is GROWTH times coarser, up to FINAL_LEVEL, at
+# which one 3x3 block covers every valid coordinate.
+GROWTH = 8.0
+FINAL_LEVEL = 512.0
+TARGETS_PER_CELL = 8.0
 # Targets broadcast when (count x 9 copies) stays below this many rows.
 BROADCAST_ROWS = 2_000_000
 _MARGIN = 1.0 - 1e-12
@@ -47,6 +56,28 @@ def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
+def target_stats(targets: DataFrame, lat: str, lon: str) -> tuple[int, float]:
+    """(row count, area in square degrees of the targets' bounding box): one small job."""
+    row = targets.agg(F.count(F.lit(1)).alias("n"), F.min(lat).alias("a"), F.max(lat).alias("b"),
+                      F.min(lon).alias("c"), F.max(lon).alias("d")).first()
+    if not row["n"]:
+        return 0, 0.0
+    return int(row["n"]), max((row["b"] - row["a"]) * (row["d"] - row["c"]), 1e-6)
+
+
+def grid_levels(count: int, area: float) -> list[float]:
+    """Cell sizes from a density-based first level, growing to FINAL_LEVEL."""
+    if count <= 0:
+        return [FINAL_LEVEL]
+    ideal = math.sqrt(TARGETS_PER_CELL * area / count)
+    h = 2.0 ** math.ceil(math.log2(max(ideal, 2.0 ** -10)))
+    levels = []
+    while h < FINAL_LEVEL:
+        levels.append(h)
+        h *= GROWTH
+    return [*levels, FINAL_LEVEL]
+
+
 def targets_are_small(targets: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
     """Size check before broadcasting: 9 copies of every target must fit."""
     return targets.limit(limit // 9 + 1).count() * 9 <= limit
@@ -56,19 +87,28 @@ def nearest(points: DataFrame, targets: DataFrame, *, key: Sequence[str],
             lat: str = "latitude", lon: str = "longitude",
             target_lat: str = "lat", target_lon: str = "lon",
             rank: Sequence[str] = (), carry: Sequence[str] = (),
-            levels: Sequence[float] = LEVELS, broadcast: bool | None = None) -> DataFrame:
+            levels: Sequence[float] | None = None, broadcast: bool | None = None) -> DataFrame:
     """For each point (unique by ``key``) its nearest target.
 
     Returns ``key``, the ``rank`` and ``carry`` columns of the nearest target
     (ties to the least ``rank``) and ``distance``.  Points without any target
     (an empty target table) get NULLs.  Point coordinates must be non-NULL.
+
+    Each level's best candidates are checkpointed to the shared folder and
+    the loop stops once no point is left, so a level never re-runs an
+    earlier one and coarse levels only see the few far points.
     """
+    spark = points.sparkSession
+    ensure_checkpoint_dir(spark)
     key, rank, carry = list(key), list(rank), list(carry)
     tcols = [*rank, *[c for c in carry if c not in rank]]
     tgt = (targets.where(F.col(target_lat).isNotNull() & F.col(target_lon).isNotNull())
            .select(F.col(target_lat).alias("_tlat"), F.col(target_lon).alias("_tlon"), *tcols))
-    if broadcast is None:
-        broadcast = targets_are_small(tgt)
+    if levels is None or broadcast is None:
+        count, area = target_stats(tgt, "_tlat", "_tlon")
+        levels = levels or grid_levels(count, area)
+        if broadcast is None:
+            broadcast = count * 9 <= BROADCAST_ROWS
     pending = points.select(*key, F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
     resolved: list[DataFrame] = []
     for i, h in enumerate(levels):
@@ -81,12 +121,15 @@ def nearest(points: DataFrame, targets: DataFrame, *, key: Sequence[str],
                 .agg(F.min(F.when(d2.isNotNull(),
                                   F.struct(d2.alias("_d2"), *[F.col(c) for c in tcols])))
                      .alias("_b")))
-        accept: Column = F.col("_b._d2") < F.lit(h * h * _MARGIN)
         if last:
             resolved.append(best)
-        else:
-            resolved.append(best.where(accept))
-            pending = best.where(~accept | F.col("_b").isNull()).select(*key, "_plat", "_plon")
+            break
+        best = best.withColumn("_ok", F.coalesce(F.col("_b._d2") < F.lit(h * h * _MARGIN), F.lit(False)))
+        best = best.checkpoint(eager=True)
+        resolved.append(best.where("_ok").drop("_ok"))
+        pending = best.where(~F.col("_ok")).select(*key, "_plat", "_plon")
+        if pending.isEmpty():
+            break
     out = resolved[0]
     for part in resolved[1:]:
         out = out.unionByName(part)
