@@ -228,3 +228,139 @@ def geocode_zone_points(spark: SparkSession, root: str) -> DataFrame:
     zones = pages.where(F.col("data").isNotNull()).select(F.explode(ZONES).alias("zone"))
     lat, lon = zone_point(F.col("zone.coordinates"))
     return geocode_points(zones.select(lat.alias("latitude"), lon.alias("longitude")), places)
+
+
+# ---------------------------------------------------------------- reference SQL (brute force)
+# The SQL below states the same results without the grid join: every point is
+# compared with every place.  Tests run it on DuckDB over the same tables.
+
+ZONE_LANDINGS_SQL = """
+landing AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY sweep_ts, page ORDER BY fetched_at) AS landing_rank
+    FROM zone_pages WHERE data IS NOT NULL {page_filter}) l
+  WHERE landing_rank = 1
+),
+zones AS (
+  SELECT sweep_ts, page, unnest(data.findChargingZones.chargingZones) AS zone,
+         unnest(range(len(data.findChargingZones.chargingZones))) AS zone_pos
+  FROM landing
+),
+pts AS (
+  SELECT *, zone.coordinates[2] AS latitude, zone.coordinates[1] AS longitude FROM zones
+  WHERE len(zone.coordinates) = 2 AND zone.coordinates[1] IS NOT NULL AND zone.coordinates[2] IS NOT NULL
+    AND zone.coordinates[2] BETWEEN 47 AND 55 AND zone.coordinates[1] BETWEEN 6 AND 15
+),
+nearest AS (
+  SELECT latitude, longitude, name AS city, admin1 AS state, cc AS country FROM (
+    SELECT p.latitude, p.longitude, pl.name, pl.admin1, pl.cc,
+           row_number() OVER (PARTITION BY p.latitude, p.longitude ORDER BY
+             (p.latitude - pl.lat) * (p.latitude - pl.lat) + (p.longitude - pl.lon) * (p.longitude - pl.lon),
+             pl.place_id) AS place_rank
+    FROM (SELECT DISTINCT latitude, longitude FROM pts) p CROSS JOIN places pl) r
+  WHERE place_rank = 1
+),
+kept AS (
+  SELECT pts.*, n.city, n.state, n.country FROM pts JOIN nearest n USING (latitude, longitude)
+  WHERE n.country = 'DE'
+),
+occ AS (
+  SELECT sweep_ts, page, zone_pos, latitude, longitude, city, state, country,
+         unnest(zone.stations) AS st, unnest(range(len(zone.stations))) AS station_pos
+  FROM kept
+)
+"""
+
+_SNAPSHOTS = "WITH " + ZONE_LANDINGS_SQL.format(page_filter="")
+_SERVICES = """
+SELECT s.id AS pid, s.status AS plug_status, s.plugs[1].current AS current,
+       s.plugs[1].power AS power, s.plugs[1].plugFormat AS format, station_id, ts
+FROM (SELECT st.id AS station_id, sweep_ts AS ts, unnest(st.services) AS s FROM occ) x
+"""
+
+ZONE_PLUG_ROWS_SQL = _SNAPSHOTS + _SERVICES
+RESUMED_PLUG_ROWS_SQL = "WITH " + ZONE_LANDINGS_SQL.format(page_filter="AND page >= 2") + _SERVICES
+
+STATION_SNAPSHOTS_SQL = _SNAPSHOTS + """
+SELECT st.id AS sid, country, city, state, latitude, longitude, st.status AS status, sweep_ts AS ts FROM occ
+"""
+
+NEW_STATIONS_SQL = _SNAPSHOTS + """
+SELECT sid, country, city, state, latitude, longitude, status FROM (
+  SELECT st.id AS sid, country, city, state, latitude, longitude, st.status AS status,
+         row_number() OVER (PARTITION BY st.id ORDER BY sweep_ts, page, zone_pos, station_pos) AS r
+  FROM occ WHERE st.id NOT IN (SELECT sid FROM station)) x
+WHERE r = 1
+"""
+
+CURRENT_STATIONS_SQL = _SNAPSHOTS + """
+SELECT sid, country, city, state, latitude, longitude, status, ts FROM (
+  SELECT st.id AS sid, country, city, state, latitude, longitude, st.status AS status, sweep_ts AS ts,
+         row_number() OVER (PARTITION BY st.id ORDER BY sweep_ts DESC, page, zone_pos, station_pos) AS r
+  FROM occ WHERE CAST(sweep_ts AS DATE) = DATE '2024-02-17') x
+WHERE r = 1
+"""
+
+_PER_SWEEP = _SNAPSHOTS + """,
+per_sweep AS (
+  SELECT * FROM (
+    SELECT st.id AS sid, sweep_ts, st.status AS status, latitude, longitude, city,
+           row_number() OVER (PARTITION BY st.id, sweep_ts ORDER BY page, zone_pos, station_pos) AS r
+    FROM occ) x WHERE r = 1
+)
+"""
+
+STATION_FIRST_SEEN_SQL = _PER_SWEEP + """
+SELECT s.sid, min(sweep_ts) AS first_seen, max(sweep_ts) AS last_seen,
+       CAST(count(*) AS BIGINT) AS sweeps_seen,
+       bool_or(s.sid IN (SELECT sid FROM station)) AS stored
+FROM per_sweep s GROUP BY s.sid
+"""
+
+STATION_STATUS_CHANGES_SQL = _PER_SWEEP + """
+SELECT sid, CAST(count(*) AS BIGINT) AS sweeps,
+       CAST(count(*) FILTER (WHERE prev_rank IS NOT NULL AND prev_status IS DISTINCT FROM status) AS BIGINT) AS changes,
+       arg_max(status, sweep_ts) AS last_status
+FROM (SELECT *, lag(status) OVER (PARTITION BY sid ORDER BY sweep_ts) AS prev_status,
+             lag(1) OVER (PARTITION BY sid ORDER BY sweep_ts) AS prev_rank FROM per_sweep) x
+GROUP BY sid
+"""
+
+STATUS_CHANGE_EVENTS_SQL = _PER_SWEEP + """
+SELECT sid, sweep_ts, prev_status AS old_status, status AS new_status
+FROM (SELECT *, lag(status) OVER (PARTITION BY sid ORDER BY sweep_ts) AS prev_status,
+             lag(1) OVER (PARTITION BY sid ORDER BY sweep_ts) AS prev_rank FROM per_sweep) x
+WHERE prev_rank IS NOT NULL AND prev_status IS DISTINCT FROM status
+"""
+
+STATION_TABLE_DRIFT_SQL = _SNAPSHOTS + """,
+latest AS (
+  SELECT * FROM (
+    SELECT st.id AS sid, st.status AS status, latitude, longitude, city,
+           row_number() OVER (PARTITION BY st.id ORDER BY sweep_ts DESC, page, zone_pos, station_pos) AS r
+    FROM occ) x WHERE r = 1
+)
+SELECT s.sid, s.status AS stored_status, l.status AS current_status,
+       s.status IS DISTINCT FROM l.status AS status_changed,
+       (s.latitude IS DISTINCT FROM l.latitude OR s.longitude IS DISTINCT FROM l.longitude) AS moved,
+       s.city IS DISTINCT FROM l.city AS city_changed
+FROM station s JOIN latest l ON s.sid = l.sid
+"""
+
+GEOCODED_POINTS_SQL = """
+WITH z AS (
+  SELECT unnest(data.findChargingZones.chargingZones) AS zone FROM zone_pages WHERE data IS NOT NULL
+),
+p AS (
+  SELECT DISTINCT zone.coordinates[2] AS latitude, zone.coordinates[1] AS longitude FROM z
+  WHERE len(zone.coordinates) = 2 AND zone.coordinates[1] IS NOT NULL AND zone.coordinates[2] IS NOT NULL
+)
+SELECT latitude, longitude, place_id, city, state, country, distance FROM (
+  SELECT p.latitude, p.longitude, pl.place_id, pl.name AS city, pl.admin1 AS state, pl.cc AS country,
+         sqrt((p.latitude - pl.lat) * (p.latitude - pl.lat) + (p.longitude - pl.lon) * (p.longitude - pl.lon)) AS distance,
+         row_number() OVER (PARTITION BY p.latitude, p.longitude ORDER BY
+           (p.latitude - pl.lat) * (p.latitude - pl.lat) + (p.longitude - pl.lon) * (p.longitude - pl.lon),
+           pl.place_id) AS r
+  FROM p CROSS JOIN places pl) x
+WHERE r = 1
+"""

@@ -116,3 +116,92 @@ def legacy_vs_current_match(spark: SparkSession, root: str, radius: float = MATC
                           target_lon="longitude", carry=["sid"])
     best = pairs.groupBy("legacy_id").agg(F.min(F.struct("distance", "sid")).alias("b"))
     return best.select("legacy_id", "b.sid", "b.distance")
+
+
+# ---------------------------------------------------------------- reference SQL (brute force)
+
+_LEGACY_CHOSEN = """
+WITH numbered AS (SELECT *, row_number() OVER () AS landing_row FROM legacy_pages),
+chosen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, page, landing_row) AS r
+                 FROM numbered) x WHERE r = 1)
+"""
+
+_LEGACY_PLACED = _LEGACY_CHOSEN + """,
+placed AS (
+  SELECT c.id, c.utilization, n.cc, n.name, n.admin1 FROM chosen c LEFT JOIN (
+    SELECT * FROM (
+      SELECT c2.id, pl.cc, pl.name, pl.admin1,
+             row_number() OVER (PARTITION BY c2.id ORDER BY
+               (c2.latitude - pl.lat) * (c2.latitude - pl.lat) + (c2.longitude - pl.lon) * (c2.longitude - pl.lon),
+               pl.place_id) AS r
+      FROM chosen c2 CROSS JOIN places pl
+      WHERE c2.latitude IS NOT NULL AND c2.longitude IS NOT NULL) y WHERE r = 1) n ON c.id = n.id)
+"""
+
+LEGACY_STATIONS_SQL = _LEGACY_PLACED + """
+SELECT id AS sid, cc AS country_code, name AS city, admin1 AS state, utilization FROM placed
+"""
+
+LEGACY_UTILIZATION_PER_CITY_SQL = _LEGACY_PLACED + """
+SELECT cc AS country, name AS city, CAST(count(*) AS BIGINT) AS stations, avg(utilization) AS avg_utilization
+FROM placed GROUP BY ALL
+"""
+
+MISSING_LEGACY_PAGES_SQL = """
+WITH n AS (SELECT max(x_total_count) AS n FROM legacy_pages)
+SELECT page FROM (SELECT CAST(unnest(range(1, CAST(ceil(n / 100) AS BIGINT) + 1)) AS BIGINT) AS page
+                  FROM n WHERE n > 0) e
+WHERE page NOT IN (SELECT page FROM legacy_pages)
+"""
+
+LEGACY_LATEST_SQL = """
+WITH numbered AS (SELECT *, row_number() OVER () AS landing_row FROM legacy_pages)
+SELECT id, utilization, latitude, longitude, CAST(coalesce(len(connectors), 0) AS BIGINT) AS connector_count,
+       fetched_at, occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page DESC, landing_row DESC) AS r,
+         CAST(count(*) OVER (PARTITION BY id) AS BIGINT) AS occurrences
+  FROM numbered) x WHERE r = 1
+"""
+
+_LEGACY_CONNECTORS = _LEGACY_CHOSEN + """,
+listed AS (
+  SELECT id AS station_id, fetched_at, page, landing_row, unnest(connectors) AS c,
+         unnest(range(len(connectors))) AS pos FROM chosen),
+conn AS (
+  SELECT * FROM (SELECT c.id AS cid, station_id, c.speed AS speed, c.powerType AS power_type,
+                        row_number() OVER (PARTITION BY c.id ORDER BY fetched_at, page, landing_row, pos) AS r
+                 FROM listed) x WHERE r = 1),
+norm AS (
+  SELECT cid, station_id, speed,
+         CASE WHEN regexp_matches(speed, '^\\s*([0-9]+(\\.[0-9]+)?|\\.[0-9]+)\\s*[kK][wW]\\s*$')
+              THEN CAST(regexp_extract(speed, '^\\s*([0-9]+(\\.[0-9]+)?|\\.[0-9]+)\\s*[kK][wW]\\s*$', 1) AS DOUBLE)
+         END AS speed_kw,
+         upper(regexp_replace(power_type, '^\\s+|\\s+$', '', 'g')) AS power_type
+  FROM conn)
+"""
+
+LEGACY_SPEED_KW_SQL = _LEGACY_CONNECTORS + """
+SELECT cid, station_id, speed, speed_kw, power_type FROM norm
+"""
+
+LEGACY_CONNECTOR_MIX_SQL = _LEGACY_CONNECTORS + """
+SELECT power_type, speed_kw, CAST(count(*) AS BIGINT) AS connectors,
+       CAST(count(DISTINCT station_id) AS BIGINT) AS stations
+FROM norm GROUP BY ALL
+"""
+
+LEGACY_MATCH_SQL = _LEGACY_CHOSEN + """,
+stored AS (
+  SELECT sid, latitude, longitude FROM (
+    SELECT sid, latitude, longitude, row_number() OVER (PARTITION BY sid ORDER BY latitude, longitude) AS r
+    FROM station) x WHERE r = 1),
+pairs AS (
+  SELECT c.id AS legacy_id, s.sid,
+         sqrt((c.latitude - s.latitude) * (c.latitude - s.latitude)
+              + (c.longitude - s.longitude) * (c.longitude - s.longitude)) AS distance
+  FROM chosen c CROSS JOIN stored s WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL)
+SELECT legacy_id, sid, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY legacy_id ORDER BY distance, sid) AS r FROM pairs
+  WHERE distance <= 0.005) x WHERE r = 1
+"""

@@ -141,3 +141,96 @@ def zone_vehicle_access(spark: SparkSession, root: str) -> DataFrame:
                    F.array_join(F.array_sort("vehicle_types"), ","))
     return (z.select("is_public", types.alias("vehicle_types"))
             .groupBy("is_public", "vehicle_types").agg(F.count(F.lit(1)).alias("zones")))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+PAGE_ENVELOPES_SQL = """
+SELECT file_name, sweep_ts, page, fetched_at,
+       data.findChargingZones.totalCount AS total_count,
+       data.findChargingZones.hasNextPage AS has_next_page,
+       CAST(len(data.findChargingZones.chargingZones) AS BIGINT) AS zone_count,
+       data IS NULL AS is_error
+FROM zone_pages
+"""
+
+LATEST_LANDINGS_SQL = """
+WITH d AS (
+  SELECT sweep_ts, page, file_name, fetched_at,
+         row_number() OVER (PARTITION BY sweep_ts, page ORDER BY fetched_at, file_name) AS r
+  FROM zone_pages WHERE data IS NOT NULL),
+l AS (SELECT sweep_ts, page, count(*) AS landings FROM zone_pages GROUP BY sweep_ts, page)
+SELECT d.sweep_ts, d.page, d.file_name, d.fetched_at, CAST(l.landings AS BIGINT) AS landings
+FROM d JOIN l USING (sweep_ts, page) WHERE r = 1
+"""
+
+LATE_LANDINGS_SQL = """
+SELECT file_name, sweep_ts, page, fetched_at,
+       CAST(floor((epoch_us(fetched_at) - epoch_us(sweep_ts)) / 1000000) AS BIGINT) AS delay_seconds,
+       data IS NULL AS is_error
+FROM zone_pages WHERE epoch_us(fetched_at) - epoch_us(sweep_ts) > 3600000000
+"""
+
+MISSING_SWEEP_PAGES_SQL = """
+WITH s AS (SELECT sweep_ts, max(data.findChargingZones.totalCount) AS n FROM zone_pages
+           WHERE data IS NOT NULL GROUP BY sweep_ts),
+e AS (SELECT sweep_ts, CAST(unnest(range(1, CAST(ceil(n / 50) AS BIGINT) + 1)) AS BIGINT) AS page
+      FROM s WHERE n > 0)
+SELECT sweep_ts, page FROM e
+WHERE NOT EXISTS (SELECT 1 FROM zone_pages z WHERE z.data IS NOT NULL AND z.sweep_ts = e.sweep_ts
+                  AND z.page = e.page)
+"""
+
+SWEEP_COMPLETENESS_SQL = """
+WITH p AS (
+  SELECT sweep_ts,
+         max(CASE WHEN data IS NOT NULL THEN data.findChargingZones.totalCount END) AS n,
+         count(DISTINCT CASE WHEN data IS NOT NULL THEN page END) AS landed_pages,
+         count(*) FILTER (WHERE data IS NULL) AS error_rows,
+         count(*) - count(DISTINCT page) AS repeated_rows,
+         sum(CASE WHEN data IS NOT NULL THEN coalesce(len(data.findChargingZones.chargingZones), 0) ELSE 0 END)
+           AS zone_occurrences
+  FROM zone_pages GROUP BY sweep_ts),
+z AS (SELECT sweep_ts, count(DISTINCT zone.id) AS distinct_zones FROM (
+        SELECT sweep_ts, unnest(data.findChargingZones.chargingZones) AS zone FROM zone_pages
+        WHERE data IS NOT NULL) x GROUP BY sweep_ts)
+SELECT p.sweep_ts, CAST(ceil(n / 50) AS BIGINT) AS expected_pages, CAST(landed_pages AS BIGINT) AS landed_pages,
+       CAST(error_rows AS BIGINT) AS error_rows, CAST(repeated_rows AS BIGINT) AS repeated_rows,
+       CAST(zone_occurrences AS BIGINT) AS zone_occurrences,
+       CAST(coalesce(distinct_zones, 0) AS BIGINT) AS distinct_zones
+FROM p LEFT JOIN z USING (sweep_ts)
+"""
+
+ZONES_ON_TWO_PAGES_SQL = """
+WITH o AS (SELECT DISTINCT sweep_ts, page, zone.id AS zone_id FROM (
+             SELECT sweep_ts, page, unnest(data.findChargingZones.chargingZones) AS zone FROM zone_pages
+             WHERE data IS NOT NULL) x)
+SELECT sweep_ts, zone_id, CAST(count(*) AS BIGINT) AS pages, min(page) AS first_page, max(page) AS last_page
+FROM o GROUP BY sweep_ts, zone_id HAVING count(*) >= 2
+"""
+
+_LATEST_ZONES = """
+WITH o AS (
+  SELECT sweep_ts, page, fetched_at, unnest(data.findChargingZones.chargingZones) AS zone,
+         unnest(range(len(data.findChargingZones.chargingZones))) AS pos
+  FROM zone_pages WHERE data IS NOT NULL),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY zone.id ORDER BY sweep_ts DESC, page, fetched_at, pos) AS r
+                 FROM o) x WHERE r = 1)
+"""
+
+ZONE_REVIEW_STATS_SQL = _LATEST_ZONES + """
+SELECT zone.id AS zone_id, zone.reviews.totalCount AS review_total,
+       CAST(coalesce(len(zone.reviews.reviews), 0) AS BIGINT) AS comments,
+       list_avg(list_transform(list_filter(zone.reviews.reviews, lambda c: c.comment IS NOT NULL),
+                               lambda c: length(c.comment))) AS avg_comment_chars
+FROM latest
+"""
+
+ZONE_VEHICLE_ACCESS_SQL = _LATEST_ZONES + """
+SELECT zone.isPublic AS is_public,
+       CASE WHEN zone.vehicleTypes IS NULL THEN NULL
+            ELSE array_to_string(list_sort(zone.vehicleTypes), ',') END AS vehicle_types,
+       CAST(count(*) AS BIGINT) AS zones
+FROM latest GROUP BY ALL
+"""

@@ -71,3 +71,42 @@ def station_density_grid(spark: SparkSession, root: str, size: float = GRID_CELL
             .agg(F.count_distinct("sid").alias("stations"), F.count(F.lit(1)).alias("rows"))
             .select((F.col("i") * F.lit(size)).alias("cell_lat"), (F.col("j") * F.lit(size)).alias("cell_lon"),
                     "stations", "rows"))
+
+
+# ---------------------------------------------------------------- reference SQL (brute force)
+
+_STORED_AND_PLACES = """
+WITH stored AS (
+  SELECT sid, latitude, longitude FROM (
+    SELECT sid, latitude, longitude, row_number() OVER (PARTITION BY sid ORDER BY latitude, longitude) AS r
+    FROM station) x WHERE r = 1),
+de AS (SELECT * FROM places WHERE cc = 'DE'),
+pairs AS (
+  SELECT de.place_id, de.name, de.admin1, s.sid,
+         (de.lat - s.latitude) * (de.lat - s.latitude) + (de.lon - s.longitude) * (de.lon - s.longitude) AS d2
+  FROM de CROSS JOIN stored s)
+"""
+
+NEAREST_STATION_SQL = _STORED_AND_PLACES + """
+SELECT place_id, sid, sqrt(d2) AS distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY d2, sid) AS r FROM pairs) x WHERE r = 1
+"""
+
+STATIONS_WITHIN_RADIUS_SQL = _STORED_AND_PLACES + """
+SELECT de.place_id, de.name,
+       CAST((SELECT count(*) FROM pairs p WHERE p.place_id = de.place_id AND sqrt(p.d2) <= 0.1) AS BIGINT) AS stations
+FROM de
+"""
+
+COVERAGE_GAPS_SQL = _STORED_AND_PLACES + """
+SELECT de.place_id, de.name, de.admin1,
+       (SELECT sqrt(min(d2)) FROM pairs p WHERE p.place_id = de.place_id) AS nearest_distance
+FROM de
+WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.place_id = de.place_id AND sqrt(p.d2) <= 0.2)
+"""
+
+STATION_DENSITY_SQL = """
+SELECT 0.25 * floor(latitude / 0.25) AS cell_lat, 0.25 * floor(longitude / 0.25) AS cell_lon,
+       CAST(count(DISTINCT sid) AS BIGINT) AS stations, CAST(count(*) AS BIGINT) AS rows
+FROM station GROUP BY ALL
+"""
