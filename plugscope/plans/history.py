@@ -252,3 +252,135 @@ def station_groups_by_shared_plugs(spark: SparkSession, root: str) -> DataFrame:
     under more than one of them (for example re-registered sites)."""
     from plugscope.operators.components import station_components
     return station_components(read_table(spark, root, "plug"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain joins and aggregates over the raw tables (no pre-aggregation).
+
+_JOINED = """
+WITH j AS (
+  SELECT p.*, s.city, s.state, s.sid FROM plug p JOIN station s ON s.sid = p.station_id)
+"""
+
+DAILY_UTILIZATION_SQL = _JOINED + """
+SELECT city, CAST(ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE plug_status = 'CHARGING') AS BIGINT) AS charging,
+       count(*) FILTER (WHERE plug_status = 'CHARGING') / count(*) AS charging_share
+FROM j GROUP BY ALL
+"""
+
+HOURLY_PROFILE_SQL = _JOINED + """
+SELECT state, CAST(hour(ts) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE plug_status = 'CHARGING') AS BIGINT) AS charging,
+       count(*) FILTER (WHERE plug_status = 'CHARGING') / count(*) AS charging_share
+FROM j GROUP BY ALL
+"""
+
+BUSIEST_HOUR_SQL = _JOINED + """,
+h AS (SELECT city, CAST(hour(ts) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS readings,
+             count(*) FILTER (WHERE plug_status = 'CHARGING') / count(*) AS share
+      FROM j GROUP BY ALL)
+SELECT city, hour AS busiest_hour, share, readings FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY share DESC, hour) AS r FROM h) x WHERE r = 1
+"""
+
+DAILY_ACTIVE_PLUGS_SQL = _JOINED + """
+SELECT state, CAST(ts AS DATE) AS day, CAST(count(DISTINCT pid) AS BIGINT) AS active_plugs,
+       CAST(count(*) AS BIGINT) AS readings
+FROM j GROUP BY ALL
+"""
+
+MOVING_AVG_SQL = _JOINED + """,
+d AS (SELECT city, CAST(ts AS DATE) AS day, count(*) AS readings,
+             count(*) FILTER (WHERE plug_status = 'CHARGING') AS charging FROM j GROUP BY ALL)
+SELECT a.city, a.day, CAST(sum(b.readings) AS BIGINT) AS readings_7d, CAST(sum(b.charging) AS BIGINT) AS charging_7d,
+       sum(b.charging) / sum(b.readings) AS share_7d
+FROM d a JOIN d b ON a.city IS NOT DISTINCT FROM b.city AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.city, a.day
+"""
+
+WEEK_OVER_WEEK_SQL = _JOINED + """,
+w AS (SELECT state,
+             count(*) FILTER (WHERE CAST(ts AS DATE) BETWEEN DATE '2024-02-01' AND DATE '2024-02-07') AS r1,
+             count(*) FILTER (WHERE CAST(ts AS DATE) BETWEEN DATE '2024-02-01' AND DATE '2024-02-07'
+                              AND plug_status = 'CHARGING') AS c1,
+             count(*) FILTER (WHERE CAST(ts AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-14') AS r2,
+             count(*) FILTER (WHERE CAST(ts AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-14'
+                              AND plug_status = 'CHARGING') AS c2
+      FROM j GROUP BY state)
+SELECT state, c1 / nullif(r1, 0) AS share_prev, c2 / nullif(r2, 0) AS share_last,
+       c2 / nullif(r2, 0) - c1 / nullif(r1, 0) AS change
+FROM w WHERE r1 + r2 > 0
+"""
+
+UTILIZATION_ROLLUP_SQL = """
+WITH r AS (SELECT s.sid, s.state, s.city, p.plug_status, p.pid IS NOT NULL AS is_reading
+           FROM station s LEFT JOIN plug p ON s.sid = p.station_id)
+SELECT CASE WHEN grouping(state) = 1 THEN 'all' WHEN grouping(city) = 1 THEN 'state' ELSE 'city' END AS level,
+       state, city, CAST(count(DISTINCT sid) AS BIGINT) AS stations,
+       CAST(count(*) FILTER (WHERE is_reading) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE is_reading AND plug_status = 'CHARGING') AS BIGINT) AS charging
+FROM r GROUP BY ROLLUP (state, city)
+"""
+
+POWER_MIX_SQL = _JOINED + """
+SELECT state, current, power, CAST(count(DISTINCT pid) AS BIGINT) AS plugs, CAST(count(*) AS BIGINT) AS readings
+FROM j GROUP BY ALL
+"""
+
+STATION_UPTIME_SQL = """
+SELECT station_id, CAST(ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE plug_status IS NULL OR plug_status IN ('OUT_OF_ORDER', 'UNKNOWN')) AS BIGINT) AS faulty,
+       1 - count(*) FILTER (WHERE plug_status IS NULL OR plug_status IN ('OUT_OF_ORDER', 'UNKNOWN')) / count(*) AS uptime_share
+FROM plug GROUP BY ALL
+"""
+
+TOP_BUSY_STATIONS_SQL = """
+SELECT CAST(r AS INTEGER) AS rank, station_id, charging, readings, charging / readings AS charging_share FROM (
+  SELECT station_id, CAST(count(*) FILTER (WHERE plug_status = 'CHARGING') AS BIGINT) AS charging,
+         CAST(count(*) AS BIGINT) AS readings,
+         row_number() OVER (ORDER BY count(*) FILTER (WHERE plug_status = 'CHARGING') DESC, station_id) AS r
+  FROM plug WHERE CAST(ts AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-14' GROUP BY station_id) x
+WHERE r <= 20
+"""
+
+ORPHAN_READINGS_SQL = """
+SELECT station_id, CAST(count(*) AS BIGINT) AS readings, CAST(count(DISTINCT pid) AS BIGINT) AS plugs,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM plug WHERE station_id NOT IN (SELECT sid FROM station) GROUP BY station_id
+"""
+
+PLUG_LATEST_SQL = """
+SELECT pid, plug_status, current, power, format, station_id, ts AS last_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY pid ORDER BY ts DESC, station_id DESC, plug_status DESC NULLS LAST,
+                               current DESC NULLS LAST, power DESC NULLS LAST, format DESC NULLS LAST) AS r
+  FROM plug) x WHERE r = 1
+"""
+
+CITY_CAPACITY_SQL = """
+WITH latest AS (""" + PLUG_LATEST_SQL + """)
+SELECT s.city, CAST(count(*) AS BIGINT) AS plugs, CAST(count(*) FILTER (WHERE l.current = 'DC') AS BIGINT) AS dc_plugs,
+       sum(l.power) AS total_kw, max(l.power) AS max_kw
+FROM latest l JOIN station s ON s.sid = l.station_id GROUP BY s.city
+"""
+
+PLUG_MOVES_SQL = """
+WITH f AS (SELECT pid, station_id, row_number() OVER (PARTITION BY pid ORDER BY ts, station_id DESC) AS r FROM plug),
+l AS (SELECT pid, station_id, row_number() OVER (PARTITION BY pid ORDER BY ts DESC, station_id DESC) AS r FROM plug)
+SELECT p.pid, CAST(count(DISTINCT p.station_id) AS BIGINT) AS stations,
+       any_value(f.station_id) AS first_station, any_value(l.station_id) AS latest_station,
+       max(p.station_id) AS credited_station
+FROM plug p JOIN f ON f.pid = p.pid AND f.r = 1 JOIN l ON l.pid = p.pid AND l.r = 1
+GROUP BY p.pid HAVING count(DISTINCT p.station_id) >= 2
+"""
+
+CITY_COLLISIONS_SQL = """
+SELECT city, CAST(count(DISTINCT state) AS BIGINT) AS states, CAST(count(*) AS BIGINT) AS stations
+FROM station WHERE city IS NOT NULL GROUP BY city HAVING count(DISTINCT state) >= 2
+"""
+
+RANK_CITIES_SQL = """
+SELECT state, city, CAST(count(*) AS BIGINT) AS stations,
+       CAST(dense_rank() OVER (PARTITION BY state ORDER BY count(*) DESC) AS INTEGER) AS rank
+FROM station GROUP BY state, city
+"""

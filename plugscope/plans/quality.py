@@ -90,3 +90,34 @@ def sample_plug_readings(spark: SparkSession, root: str, fraction: float = SAMPL
                          seed: int = SAMPLE_SEED) -> DataFrame:
     """A uniform Bernoulli sample of plug readings (each row kept independently)."""
     return read_table(spark, root, "plug").sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DEDUPED_READINGS_SQL = """
+SELECT DISTINCT pid, plug_status, current, power, format, station_id, ts FROM plug
+"""
+
+QUARANTINED_READINGS_SQL = """
+SELECT * FROM (
+  SELECT pid, plug_status, current, power, format, station_id, ts,
+         CASE WHEN plug_status IS NULL OR plug_status NOT IN ('AVAILABLE', 'CHARGING', 'OUT_OF_ORDER', 'UNKNOWN')
+                THEN 'status'
+              WHEN ts > TIMESTAMPTZ '2024-02-16 00:00:00+00' THEN 'future'
+              WHEN power IS NULL OR power <= 0 OR power > 1000 THEN 'power' END AS reason
+  FROM plug) x WHERE reason IS NOT NULL
+"""
+
+RETAINED_READINGS_SQL = """
+SELECT pid, plug_status, current, power, format, station_id, ts FROM plug
+WHERE ts >= TIMESTAMPTZ '2024-01-15 00:00:00+00'
+"""
+
+STATUS_SPELLINGS_SQL = """
+WITH raw AS (SELECT 'plug' AS source, plug_status AS raw FROM plug
+             UNION ALL SELECT 'station' AS source, status AS raw FROM station)
+SELECT source, raw, CAST(count(*) AS BIGINT) AS rows,
+       upper(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')) AS canonical,
+       raw IS NOT NULL AND raw <> upper(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')) AS differs
+FROM raw GROUP BY source, raw
+"""

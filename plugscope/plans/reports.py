@@ -231,3 +231,5 @@ def lookup(spark: SparkSession, station: DataFrame, sid: str) -> DataFrame:
 def lookup_station(spark: SparkSession, root: str, sid: str = LOOKUP_SID) -> DataFrame:
     """Fetches the stored rows of one station by id (named parameter)."""
     return lookup(spark, read_table(spark, root, "station"), sid)
+
+LOOKUP_STATION_SQL = f"SELECT * FROM station WHERE sid = '{LOOKUP_SID}'"

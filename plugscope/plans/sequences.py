@@ -36,3 +36,48 @@ def detect_stuck_plugs(spark: SparkSession, root: str) -> DataFrame:
     stuck = ((F.col("readings") >= STUCK_MIN_READINGS) & (F.col("with_status") == F.col("readings"))
              & (F.col("lo") == F.col("hi")) & (F.col("lo") != F.lit(AVAILABLE)))
     return agg.where(stuck).select("pid", F.col("lo").alias("status"), "readings", "station_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_ORDERED = """
+WITH d AS (SELECT DISTINCT pid, plug_status, current, power, format, station_id, ts FROM plug),
+o AS (SELECT *, lag(plug_status) OVER w AS prev_status, row_number() OVER w AS n
+      FROM d WINDOW w AS (PARTITION BY pid ORDER BY ts, plug_status NULLS FIRST, station_id))
+"""
+
+STATUS_TRANSITIONS_SQL = _ORDERED + """
+SELECT prev_status AS from_status, plug_status AS to_status, CAST(count(*) AS BIGINT) AS transitions,
+       CAST(count(DISTINCT pid) AS BIGINT) AS plugs
+FROM o WHERE n > 1 GROUP BY ALL
+"""
+
+CHARGING_RUNS_SQL = """
+WITH d AS (SELECT DISTINCT pid, plug_status, current, power, format, station_id, ts FROM plug),
+o AS (SELECT *, sum(CASE WHEN plug_status = 'CHARGING' THEN 0 ELSE 1 END) OVER (
+        PARTITION BY pid ORDER BY ts, plug_status NULLS FIRST, station_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+      FROM d)
+SELECT pid, min(ts) AS start_ts, max(ts) AS end_ts, CAST(count(*) AS BIGINT) AS readings
+FROM o WHERE plug_status = 'CHARGING' GROUP BY pid, run
+"""
+
+STUCK_PLUGS_SQL = """
+WITH d AS (SELECT DISTINCT pid, plug_status, current, power, format, station_id, ts FROM plug
+           WHERE CAST(ts AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-14')
+SELECT pid, min(plug_status) AS status, CAST(count(*) AS BIGINT) AS readings, max(station_id) AS station_id
+FROM d GROUP BY pid
+HAVING count(*) >= 8 AND count(plug_status) = count(*) AND min(plug_status) = max(plug_status)
+   AND min(plug_status) <> 'AVAILABLE'
+"""
+
+EVENT_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT pid, plug_status, current, power, format, station_id, ts FROM plug
+           WHERE plug_status = 'CHARGING'),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 7 HOUR THEN 1 ELSE 0 END AS brk
+      FROM e WINDOW w AS (PARTITION BY pid ORDER BY ts)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY pid ORDER BY ts, brk DESC
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM g)
+SELECT pid, min(ts) AS start_ts, max(ts) AS end_ts, CAST(count(*) AS BIGINT) AS events
+FROM s GROUP BY pid, session
+"""
