@@ -77,8 +77,8 @@ def ingest_zones(spark: SparkSession, pages: DataFrame, places: DataFrame, wareh
                  stored_station: DataFrame | None = None) -> dict[str, DataFrame]:
     """Loads pages into ``warehouse``: station (new ids only), station_history and plug.
 
-    Geocoded zones are materialised once (checkpointed in the shared folder)
-    because stations and plugs both derive from them.  Also records
+    Zones are materialised once (see ``placed_zones``); stations and plugs
+    both derive from them.  Also records
     ``missing_pages`` (error bodies and absent pages) of the loaded sweeps.
     """
     from plugscope.plans.pages import missing_zone_pages_of
@@ -88,7 +88,6 @@ def ingest_zones(spark: SparkSession, pages: DataFrame, places: DataFrame, wareh
     zones = placed_zones(usable_landings(pages), places).select(
         "sweep_ts", "page", "zone_pos", "latitude", "longitude", "city", "state", "country",
         F.col("zone.stations").alias("stations"))
-    zones = zones.checkpoint(eager=True)
     occ = (zones.select("sweep_ts", "page", "zone_pos", "latitude", "longitude", "city", "state",
                         "country", F.posexplode("stations").alias("station_pos", "station"))
            .withColumn("sid", F.col("station.id")).withColumn("status", F.col("station.status")))

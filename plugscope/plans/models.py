@@ -1,6 +1,6 @@
 """Predictive and planning jobs: charging probability, station clusters and
-a city utilization forecast.  All features are Spark aggregates; model
-fitting uses Spark ML."""
+a city utilization forecast.  Features and the charging model are Spark
+aggregates; clustering uses Spark ML."""
 
 from __future__ import annotations
 
@@ -24,11 +24,11 @@ FORECAST_LOOKBACK = 28
 
 # ---------------------------------------------------------------- charging probability
 
-def _features(history: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per-plug, per-station and per-hour charging statistics of ``history``.
+def _features(history: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Charging statistics of ``history`` per plug, plug and hour, station and hour.
 
-    Plug features: smoothed charging rate overall and over the last three
-    days before ``cutoff``, and whether the last reading was charging.
+    Plug features: charging count and readings overall and over the last
+    three days before ``cutoff``, and whether the last reading was charging.
     """
     lab = history.withColumn("y", is_status("plug_status", CHARGING).cast("double"))
     recent_start = F.lit(dt.datetime(cutoff.year, cutoff.month, cutoff.day, tzinfo=dt.timezone.utc)
@@ -38,37 +38,59 @@ def _features(history: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame
         F.sum(F.when(F.col("ts") >= recent_start, F.col("y"))).alias("rc"),
         F.count(F.when(F.col("ts") >= recent_start, F.lit(1))).alias("rn"),
         F.max(F.struct("ts", "y")).getField("y").alias("last_y"))
+    per_plug_hour = lab.groupBy("pid", utc_hour("ts").alias("hour")).agg(
+        F.sum("y").alias("hc"), F.count(F.lit(1)).alias("hn"))
     per_station = lab.groupBy("station_id").agg(F.sum("y").alias("sc"), F.count(F.lit(1)).alias("sn"))
     per_hour = lab.groupBy(utc_hour("ts").alias("hour")).agg(F.avg("y").alias("hour_rate"))
-    return per_plug, per_station, per_hour
+    overall = F.avg("hour_rate").over(Window.partitionBy())
+    per_hour = per_hour.select("hour", (F.col("hour_rate") / overall).alias("lift"))
+    return per_plug, per_plug_hour, per_station, per_hour
 
 
-def _score(rows: DataFrame, per_plug: DataFrame, per_station: DataFrame, per_hour: DataFrame,
-           prior: float) -> DataFrame:
-    """Feature vector per row (pid, ts, station_id)."""
-    j = (rows.join(per_plug, "pid", "left").join(per_station, "station_id", "left")
-         .join(per_hour, utc_hour("ts") == F.col("hour"), "left"))
+RATE_BINS = 20
+
+
+def _cells(rows: DataFrame, feats, prior: float) -> DataFrame:
+    """Each row's feature cell: binned hour-adjusted plug rate and last status.
+
+    The plug's rate at the row's hour of day is smoothed towards its overall
+    rate times the hour's lift, which is smoothed towards the station's rate,
+    which is smoothed towards the prior: plugs with few readings still land
+    in sensible bins.
+    """
+    per_plug, per_plug_hour, per_station, per_hour = feats
+    hour = utc_hour("ts")
+    j = (rows.withColumn("hour", hour)
+         .join(per_plug, "pid", "left").join(per_plug_hour, ["pid", "hour"], "left")
+         .join(per_station, "station_id", "left")
+         .join(F.broadcast(per_hour), "hour", "left"))
     k = 5.0
+    lift = F.coalesce("lift", F.lit(1.0))
     station_rate = (F.coalesce("sc", F.lit(0.0)) + k * prior) / (F.coalesce("sn", F.lit(0)) + k)
     plug_rate = (F.coalesce("c", F.lit(0.0)) + k * station_rate) / (F.coalesce("n", F.lit(0)) + k)
     recent_rate = (F.coalesce("rc", F.lit(0.0)) + k * plug_rate) / (F.coalesce("rn", F.lit(0)) + k)
-    return j.select("pid", "ts", F.array(
-        plug_rate, recent_rate, F.coalesce("last_y", station_rate), station_rate,
-        F.coalesce("hour_rate", F.lit(prior))).alias("f"))
+    hour_rate = (F.coalesce("hc", F.lit(0.0)) + k * recent_rate * lift) / (F.coalesce("hn", F.lit(0)) + k)
+    binned = F.least(F.floor(hour_rate * RATE_BINS), F.lit(RATE_BINS - 1)).cast("int")
+    return j.select("*", binned.alias("b_rate"),
+                    F.coalesce(F.col("last_y"), F.lit(-1.0)).cast("int").alias("b_last"))
 
 
-def predict_next_charging(spark: SparkSession, root: str) -> DataFrame:
-    """Probability that a reading of the last week shows charging, from a
-    logistic regression on plug, station and hour-of-day charging rates.
+CELL = ["b_rate", "b_last"]
 
-    The model is fitted out of time: features from readings before the week
-    preceding the cut-off, labels from that week.  It then scores the test
-    week with features from all readings before the cut-off.  Test statuses
-    are never read.
-    """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector, vector_to_array
 
+def predict_next_charging(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a reading of the last week shows charging.
+
+    The model is a calibrated table: readings are put in cells by their
+    plug's smoothed charging rate at that hour of day (backed by its recent
+    and overall rate, the hour's lift and the station's rate) and its last
+    status, and each cell's charging share is learned out of time:
+    features from readings before the week preceding the cut-off, labels
+    from that week.  The test week is then scored with features from all
+    readings before the cut-off.  Test statuses are never read.  Learning is
+    one aggregation; the cell table has at most 20 x 3 rows, so it is
+    broadcast.
+    """
     plug = read_table(spark, root, "plug").select("pid", "plug_status", "station_id", "ts").distinct()
     cutoff = F.lit(dt.datetime(TRAIN_END.year, TRAIN_END.month, TRAIN_END.day, tzinfo=dt.timezone.utc))
     train = plug.where(F.col("ts") < cutoff)
@@ -77,20 +99,20 @@ def predict_next_charging(spark: SparkSession, root: str) -> DataFrame:
     prior = 0.25
 
     feat_hist = train.where(F.col("ts") < fit_cut)
-    label_rows = train.where(F.col("ts") >= fit_cut)
-    fp, fs, fh = _features(feat_hist, fit_end)
-    fit_set = (_score(label_rows.select("pid", "ts", "station_id", "plug_status"), fp, fs, fh, prior)
-               .join(label_rows.select("pid", "ts", is_status("plug_status", CHARGING).cast("double").alias("label")),
-                     ["pid", "ts"]))
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001).fit(
-        fit_set.withColumn("features", array_to_vector("f")))
+    label_rows = train.where(F.col("ts") >= fit_cut).withColumn(
+        "y", is_status("plug_status", CHARGING).cast("double"))
+    cells = (_cells(label_rows, _features(feat_hist, fit_end), prior).groupBy(*CELL)
+             .agg(F.sum("y").alias("cy"), F.count(F.lit(1)).alias("cn")))
+    # The overall share (over at most 300 cells) smooths sparsely filled cells.
+    everything = Window.partitionBy()
+    overall = F.sum("cy").over(everything) / F.sum("cn").over(everything)
+    model = cells.select(*CELL, ((F.col("cy") + 2.0 * overall) / (F.col("cn") + 2.0)).alias("p_cell"))
 
     test = (read_table(spark, root, "plug").where(in_utc_days("ts", *LAST_WEEK))
             .where(F.col("plug_status").isNotNull())
             .groupBy("pid", "ts").agg(F.max("station_id").alias("station_id")))
-    tp, ts_, th = _features(train, TRAIN_END)
-    scored = model.transform(_score(test, tp, ts_, th, prior).withColumn("features", array_to_vector("f")))
-    return scored.select("pid", "ts", vector_to_array("probability")[1].alias("p_charging"))
+    scored = _cells(test, _features(train, TRAIN_END), prior).join(F.broadcast(model), CELL, "left")
+    return scored.select("pid", "ts", F.coalesce("p_cell", F.lit(prior)).alias("p_charging"))
 
 
 # ---------------------------------------------------------------- clusters

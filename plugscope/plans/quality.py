@@ -58,7 +58,8 @@ def quarantine_plug_readings(spark: SparkSession, root: str, out: str | None = N
     marked = quarantine(read_table(spark, root, "plug")).withColumn("dt", utc_date("ts"))
     kind = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     # One pass over the history writes both tables: kind=clean and kind=quarantine.
-    marked.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind", "dt").parquet(out)
+    (tables.rebalanced(marked.withColumn("kind", kind), ["kind", "dt"])
+     .write.mode("overwrite").partitionBy("kind", "dt").parquet(out))
     return spark.read.parquet(f"{out}/kind=quarantine").select(*schemas.PLUG_COLUMNS, "reason")
 
 
@@ -72,7 +73,8 @@ def retain_plug_history(spark: SparkSession, root: str, out: str | None = None)
     table (partitioned by date, so older dates have no partitions)."""
     out = out or new_work_dir(spark, "plug-retained")
     kept = retain_days(read_table(spark, root, "plug"), RETAIN_DAYS, RETAIN_AS_OF)
-    kept.withColumn("dt", utc_date("ts")).write.mode("overwrite").partitionBy("dt").parquet(out)
+    (tables.rebalanced(kept.withColumn("dt", utc_date("ts")), ["dt"])
+     .write.mode("overwrite").partitionBy("dt").parquet(out))
     return spark.read.parquet(out).select(*schemas.PLUG_COLUMNS)
 
 

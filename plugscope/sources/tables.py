@@ -56,7 +56,10 @@ def warehouse_has(spark: SparkSession, warehouse: str, name: str) -> bool:
 def append_rows(df: DataFrame, columns: Sequence[str], path: str,
                 partition_by: Sequence[str] = ()) -> None:
     """Bulk append of a fixed column list (the loaders' insert)."""
-    writer = df.select(*columns, *[c for c in partition_by if c not in columns]).write.mode("append")
+    out = df.select(*columns, *[c for c in partition_by if c not in columns])
+    if partition_by:
+        out = rebalanced(out, partition_by)
+    writer = out.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -89,13 +92,23 @@ def insert_new(df: DataFrame, keys: Sequence[str], order: Sequence, stored: Data
     return first.join(known, on=list(keys), how="left_anti")
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Groups rows by the output partition before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution coalesce small partitions
+    and split a skewed one (a day holding a large share of readings), so each
+    output partition gets few files and no single task writes a hot day.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Dynamic partition overwrite: replaces only the partitions ``df`` holds.
 
     Replaying the same input rewrites the same partitions, so loads are
     idempotent.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
