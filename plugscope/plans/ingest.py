@@ -30,27 +30,30 @@ from plugscope.operators.flatten import (placed_zones, service_rows, station_occ
 from plugscope.session import ensure_checkpoint_dir, new_work_dir
 from plugscope.sources import tables
 from plugscope.sources.tables import first_per_key, insert_new, read_table
-from plugscope.sources.zone_pages import read_zone_pages, resume_from, usable_landings
+from plugscope import schemas
+from plugscope.sources.zone_pages import landing_index, read_zone_pages, resume_from, usable_landings
 
 STATION_ORDER = ["ts", "page", "zone_pos", "station_pos"]
 # Day of the current-station snapshot report.
 CURRENT_AS_OF = dt.date(2024, 2, 17)
 
 
-def load_sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return (read_zone_pages(spark, tables.table_path(root, "zone_pages")),
-            read_table(spark, root, "places"))
+def load_sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Landed pages (only the fields loads use), the gazetteer and the landing index."""
+    path = tables.table_path(root, "zone_pages")
+    return (read_zone_pages(spark, path, zone_fields=schemas.ZONE_LOAD_FIELDS, errors=False),
+            read_table(spark, root, "places"), landing_index(spark, path))
 
 
-def station_snapshots(pages: DataFrame, places: DataFrame) -> DataFrame:
+def station_snapshots(pages: DataFrame, places: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """One geocoded row per station occurrence (the station history), with
     ``ts`` = sweep time and the occurrence order (page, zone_pos, station_pos)."""
-    return station_rows(station_occurrences(placed_zones(usable_landings(pages), places)))
+    return station_rows(station_occurrences(placed_zones(usable_landings(pages, index), places)))
 
 
-def plug_readings(pages: DataFrame, places: DataFrame) -> DataFrame:
+def plug_readings(pages: DataFrame, places: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """One plug-history row per service occurrence under a kept zone."""
-    return service_rows(station_occurrences(placed_zones(usable_landings(pages), places)))
+    return service_rows(station_occurrences(placed_zones(usable_landings(pages, index), places)))
 
 
 def per_sweep_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -70,11 +73,12 @@ def new_stations(snapshots: DataFrame, station: DataFrame | None) -> DataFrame:
     first = insert_new(snapshots.select(*STATION_ORDER, "sid", "country", "city", "state",
                                         "latitude", "longitude", "status"),
                        ["sid"], [F.col(c) for c in STATION_ORDER], station)
-    return first.select(*tables.schemas.STATION_COLUMNS)
+    return first.select(*schemas.STATION_COLUMNS)
 
 
 def ingest_zones(spark: SparkSession, pages: DataFrame, places: DataFrame, warehouse: str,
-                 stored_station: DataFrame | None = None) -> dict[str, DataFrame]:
+                 stored_station: DataFrame | None = None,
+                 index: DataFrame | None = None) -> dict[str, DataFrame]:
     """Loads pages into ``warehouse``: station (new ids only), station_history and plug.
 
     Zones are materialised once (see ``placed_zones``); stations and plugs
@@ -85,7 +89,7 @@ def ingest_zones(spark: SparkSession, pages: DataFrame, places: DataFrame, wareh
 
     ensure_checkpoint_dir(spark)
     wh = warehouse.rstrip("/")
-    zones = placed_zones(usable_landings(pages), places).select(
+    zones = placed_zones(usable_landings(pages, index), places).select(
         "sweep_ts", "page", "zone_pos", "latitude", "longitude", "city", "state", "country",
         F.col("zone.stations").alias("stations"))
     occ = (zones.select("sweep_ts", "page", "zone_pos", "latitude", "longitude", "city", "state",
@@ -99,14 +103,14 @@ def ingest_zones(spark: SparkSession, pages: DataFrame, places: DataFrame, wareh
         known = tables.read_warehouse_table(spark, wh, "station")
         stored = known if stored is None else stored.select("sid").unionByName(known.select("sid"))
     added = new_stations(history, stored)
-    tables.append_rows(added, tables.schemas.STATION_COLUMNS, f"{wh}/station")
+    tables.append_rows(added, schemas.STATION_COLUMNS, f"{wh}/station")
 
     sweep_key = F.unix_seconds("ts")
     tables.write_partitions(history.withColumn("dt", utc_date("ts")).withColumn("sweep", sweep_key),
                             f"{wh}/station_history", ["dt", "sweep"])
     tables.write_partitions(plugs.withColumn("dt", utc_date("ts")).withColumn("sweep", sweep_key),
                             f"{wh}/plug", ["dt", "sweep"])
-    missing = missing_zone_pages_of(pages)
+    missing = missing_zone_pages_of(index if index is not None else pages)
     tables.write_partitions(missing.withColumn("sweep", F.unix_seconds("sweep_ts")),
                             f"{wh}/missing_pages", ["sweep"])
     return {
@@ -122,61 +126,61 @@ def ingest_zone_sweeps(spark: SparkSession, root: str, warehouse: str | None = N
     """Loads all landed zone pages into station, station_history and plug
     tables in ``warehouse`` (a new folder below the shared folder by default)
     and returns the plug rows of the loaded sweeps."""
-    pages, places = load_sources(spark, root)
+    pages, places, index = load_sources(spark, root)
     warehouse = warehouse or new_work_dir(spark, "zone-load")
-    loaded = ingest_zones(spark, pages, places, warehouse, read_table(spark, root, "station"))
-    sweeps = pages.select(F.unix_seconds("sweep_ts").alias("sweep")).distinct()
+    loaded = ingest_zones(spark, pages, places, warehouse, read_table(spark, root, "station"), index)
+    sweeps = index.select(F.unix_seconds("sweep_ts").alias("sweep")).distinct()
     return (loaded["plug"].join(sweeps, on="sweep", how="left_semi")
-            .select(*tables.schemas.PLUG_COLUMNS))
+            .select(*schemas.PLUG_COLUMNS))
 
 
 def zone_station_snapshots(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Flattens landed zone pages into one geocoded station row per station
     occurrence (the station history), written partitioned by sweep date."""
-    pages, places = load_sources(spark, root)
-    snaps = station_snapshots(pages, places)
+    pages, places, index = load_sources(spark, root)
+    snaps = station_snapshots(pages, places, index)
     out = new_work_dir(spark, "station-history") if warehouse is None else f"{warehouse}/station_history"
     tables.write_partitions(snaps.withColumn("dt", utc_date("ts")), out, ["dt"])
-    return spark.read.parquet(out).select(*tables.schemas.STATION_COLUMNS, "ts")
+    return spark.read.parquet(out).select(*schemas.STATION_COLUMNS, "ts")
 
 
 def current_station_status(spark: SparkSession, root: str,
                            as_of: dt.date | str = CURRENT_AS_OF) -> DataFrame:
     """Current stations: the latest geocoded snapshot of each station seen on ``as_of``."""
-    pages, places = load_sources(spark, root)
-    pages = pages.where(in_utc_days("sweep_ts", as_of, as_of))
-    snaps = station_snapshots(pages, places)
-    return latest_snapshots(snaps).select(*tables.schemas.STATION_COLUMNS, "ts")
+    pages, places, index = load_sources(spark, root)
+    day = in_utc_days("sweep_ts", as_of, as_of)
+    snaps = station_snapshots(pages.where(day), places, index.where(day))
+    return latest_snapshots(snaps).select(*schemas.STATION_COLUMNS, "ts")
 
 
 def insert_new_stations(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Station rows a zone load must add (ids the station table lacks), appended
     to a copy of the station table; a second run adds nothing."""
-    pages, places = load_sources(spark, root)
+    pages, places, index = load_sources(spark, root)
     stored = read_table(spark, root, "station")
     ensure_checkpoint_dir(spark)
-    added = new_stations(station_snapshots(pages, places), stored).checkpoint(eager=True)
+    added = new_stations(station_snapshots(pages, places, index), stored).checkpoint(eager=True)
     wh = warehouse or new_work_dir(spark, "station-insert")
     target = f"{wh}/station"
     known = stored
     if tables.warehouse_has(spark, wh, "station"):
         known = stored.select("sid").unionByName(tables.read_warehouse_table(spark, wh, "station").select("sid"))
     tables.append_rows(added.join(known.select("sid").distinct(), "sid", "left_anti"),
-                       tables.schemas.STATION_COLUMNS, target)
+                       schemas.STATION_COLUMNS, target)
     return added
 
 
 def resume_zone_ingest(spark: SparkSession, root: str, resume: int = 2) -> DataFrame:
     """Plug rows of a load that starts at page ``resume`` in every sweep."""
-    pages, places = load_sources(spark, root)
-    return plug_readings(resume_from(pages, resume), places)
+    pages, places, index = load_sources(spark, root)
+    return plug_readings(resume_from(pages, resume), places, resume_from(index, resume))
 
 
 def station_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """When each landed station was first and last seen, in how many sweeps,
     and whether the station table already holds it."""
-    pages, places = load_sources(spark, root)
-    snaps = per_sweep_snapshots(station_snapshots(pages, places))
+    pages, places, index = load_sources(spark, root)
+    snaps = per_sweep_snapshots(station_snapshots(pages, places, index))
     seen = snaps.groupBy("sid").agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
                                     F.count(F.lit(1)).alias("sweeps_seen"))
     stored = read_table(spark, root, "station").select("sid").distinct().withColumn("stored", F.lit(True))
@@ -189,8 +193,8 @@ def station_status_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per station: landed sweeps, status changes between consecutive sweeps
     (NULL equals NULL) and the latest status."""
     from pyspark.sql import Window
-    pages, places = load_sources(spark, root)
-    snaps = per_sweep_snapshots(station_snapshots(pages, places)).select("sid", "ts", "status")
+    pages, places, index = load_sources(spark, root)
+    snaps = per_sweep_snapshots(station_snapshots(pages, places, index)).select("sid", "ts", "status")
     w = Window.partitionBy("sid").orderBy("ts")
     prev = F.lag("status").over(w)
     first = F.row_number().over(w) == 1
@@ -204,8 +208,8 @@ def station_status_changes(spark: SparkSession, root: str) -> DataFrame:
 def station_table_drift(spark: SparkSession, root: str) -> DataFrame:
     """Stored stations against their latest landed snapshot: status, position
     and geocoded city changes."""
-    pages, places = load_sources(spark, root)
-    latest = latest_snapshots(station_snapshots(pages, places)).select(
+    pages, places, index = load_sources(spark, root)
+    latest = latest_snapshots(station_snapshots(pages, places, index)).select(
         "sid", F.col("status").alias("current_status"), F.col("latitude").alias("cur_lat"),
         F.col("longitude").alias("cur_lon"), F.col("city").alias("cur_city"))
     stored = read_table(spark, root, "station")
@@ -223,7 +227,9 @@ def geocode_zone_points(spark: SparkSession, root: str) -> DataFrame:
     from plugscope.functions.geometry import zone_point
     from plugscope.operators.geocode import geocode_points
     from plugscope.sources.zone_pages import ZONES
-    pages, places = load_sources(spark, root)
+    pages = read_zone_pages(spark, tables.table_path(root, "zone_pages"),
+                            zone_fields=schemas.ZONE_POINT_FIELDS, errors=False)
+    places = read_table(spark, root, "places")
     zones = pages.where(F.col("data").isNotNull()).select(F.explode(ZONES).alias("zone"))
     lat, lon = zone_point(F.col("zone.coordinates"))
     return geocode_points(zones.select(lat.alias("latitude"), lon.alias("longitude")), places)

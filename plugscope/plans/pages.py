@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plugscope import schemas
 from plugscope.functions.arrays import size_or_zero
 from plugscope.functions.calendar import whole_seconds_between
 from plugscope.sources import tables
@@ -17,20 +18,23 @@ from plugscope.sources.zone_pages import (LANDING_ORDER, PAGE_SIZE, ZONES, page_
 LATE_AFTER = dt.timedelta(hours=1)
 
 
-def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_zone_pages(spark, tables.table_path(root, "zone_pages"))
+def _pages(spark: SparkSession, root: str, zone_fields: str | None = schemas.ZONE_DDL) -> DataFrame:
+    """Landed pages decoding only ``zone_fields`` of each zone (None: envelope only)."""
+    return read_zone_pages(spark, tables.table_path(root, "zone_pages"), zone_fields=zone_fields,
+                           errors=zone_fields == schemas.ZONE_DDL)
 
 
 def read_zone_pages_report(spark: SparkSession, root: str) -> DataFrame:
-    """Each landed page decoded with the declared schema: identity, feed
-    totals, zone count and whether it is an error body."""
+    """Each landed page decoded with the full declared schema (a mismatch
+    fails the read): identity, feed totals, zone count and whether it is an
+    error body."""
     return page_envelope(_pages(spark, root))
 
 
 def latest_zone_pages(spark: SparkSession, root: str) -> DataFrame:
     """The landing used per (sweep_ts, page): the earliest-fetched one with data,
     and how many landings (error bodies included) the page had."""
-    pages = _pages(spark, root)
+    pages = _pages(spark, root, None)
     landings = pages.groupBy("sweep_ts", "page").agg(F.count(F.lit(1)).alias("landings"))
     winners = (pages.where(F.col("data").isNotNull())
                .groupBy("sweep_ts", "page")
@@ -43,7 +47,7 @@ def latest_zone_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def late_zone_pages(spark: SparkSession, root: str, lag: dt.timedelta = LATE_AFTER) -> DataFrame:
     """Landings fetched more than ``lag`` after their sweep started."""
-    pages = _pages(spark, root)
+    pages = _pages(spark, root, None)
     lag_us = int(lag.total_seconds() * 1_000_000)
     late = F.unix_micros("fetched_at") - F.unix_micros("sweep_ts") > F.lit(lag_us)
     return pages.where(late).select(
@@ -67,12 +71,12 @@ def missing_zone_pages_of(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataF
 
 def missing_zone_pages(spark: SparkSession, root: str) -> DataFrame:
     """The pages each landed sweep lacks (error bodies count as missing)."""
-    return missing_zone_pages_of(_pages(spark, root))
+    return missing_zone_pages_of(_pages(spark, root, None))
 
 
 def sweep_completeness(spark: SparkSession, root: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per sweep: expected, landed, failed and repeated pages, and zones seen."""
-    pages = _pages(spark, root)
+    pages = _pages(spark, root, schemas.ZONE_ID_FIELDS)
     has_data = F.col("data").isNotNull()
     per_page = pages.groupBy("sweep_ts").agg(
         F.max(F.when(has_data, F.col("data.findChargingZones.totalCount"))).alias("n"),
@@ -96,7 +100,7 @@ def sweep_completeness(spark: SparkSession, root: str, page_size: int = PAGE_SIZ
 
 def zones_on_two_pages(spark: SparkSession, root: str) -> DataFrame:
     """Zones that page drift placed on two or more pages of one sweep."""
-    pages = _pages(spark, root).where(F.col("data").isNotNull())
+    pages = _pages(spark, root, schemas.ZONE_ID_FIELDS).where(F.col("data").isNotNull())
     occ = (pages.select("sweep_ts", "page", F.explode(ZONES).alias("zone"))
            .select("sweep_ts", "page", F.col("zone.id").alias("zone_id")).distinct())
     return (occ.groupBy("sweep_ts", "zone_id").agg(
@@ -106,23 +110,21 @@ def zones_on_two_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_zone_versions(pages: DataFrame) -> DataFrame:
     """Each zone id once, from its latest landing: latest sweep, then lowest page,
-    earliest fetch, first position (over landings with data)."""
+    earliest fetch, first position (over landings with data).  Carries the
+    zone fields the pages were read with."""
     occ = (pages.where(F.col("data").isNotNull())
-           .select("sweep_ts", "page", "fetched_at", "landing_file", "landing_row",
-                   F.posexplode(ZONES).alias("zone_pos", "zone"))
-           .select(F.col("zone.id").alias("zone_id"),
-                   F.struct(F.unix_micros("sweep_ts").alias("s"), (-F.col("page")).alias("p"),
-                            (-F.unix_micros("fetched_at")).alias("f"), (-F.col("zone_pos")).alias("z"))
-                   .alias("o"),
-                   F.col("zone.reviews").alias("reviews"), F.col("zone.vehicleTypes").alias("vehicle_types"),
-                   F.col("zone.isPublic").alias("is_public")))
-    return (occ.groupBy("zone_id").agg(F.max(F.struct("o", "reviews", "vehicle_types", "is_public")).alias("b"))
-            .select("zone_id", "b.reviews", "b.vehicle_types", "b.is_public"))
+           .select("sweep_ts", "page", "fetched_at", F.posexplode(ZONES).alias("zone_pos", "zone")))
+    fields = [f for f in occ.schema["zone"].dataType.fieldNames() if f != "id"]
+    order = F.struct(F.unix_micros("sweep_ts").alias("s"), (-F.col("page")).alias("p"),
+                     (-F.unix_micros("fetched_at")).alias("f"), (-F.col("zone_pos")).alias("z"))
+    best = F.max(F.struct(order.alias("o"), *[F.col(f"zone.{f}").alias(f) for f in fields])).alias("b")
+    return (occ.groupBy(F.col("zone.id").alias("zone_id")).agg(best)
+            .select("zone_id", *[F.col(f"b.{f}").alias(f) for f in fields]))
 
 
 def zone_review_stats(spark: SparkSession, root: str) -> DataFrame:
     """Review totals and mean comment length of each zone, from its latest landing."""
-    z = latest_zone_versions(_pages(spark, root))
+    z = latest_zone_versions(_pages(spark, root, schemas.ZONE_REVIEW_FIELDS))
     comments = F.filter(F.transform(F.col("reviews.reviews"), lambda r: r.getField("comment")),
                         lambda c: c.isNotNull())
     lengths = F.aggregate(comments, F.lit(0).cast("long"), lambda acc, c: acc + F.char_length(c).cast("long"))
@@ -136,10 +138,10 @@ def zone_review_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_vehicle_access(spark: SparkSession, root: str) -> DataFrame:
     """Landed zones counted by public access and sorted vehicle-type list."""
-    z = latest_zone_versions(_pages(spark, root))
-    types = F.when(F.col("vehicle_types").isNotNull(),
-                   F.array_join(F.array_sort("vehicle_types"), ","))
-    return (z.select("is_public", types.alias("vehicle_types"))
+    z = latest_zone_versions(_pages(spark, root, schemas.ZONE_ACCESS_FIELDS))
+    types = F.when(F.col("vehicleTypes").isNotNull(),
+                   F.array_join(F.array_sort("vehicleTypes"), ","))
+    return (z.select(F.col("isPublic").alias("is_public"), types.alias("vehicle_types"))
             .groupBy("is_public", "vehicle_types").agg(F.count(F.lit(1)).alias("zones")))
 
 

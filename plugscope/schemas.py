@@ -28,6 +28,29 @@ ZONE_PAGES_DDL = (
     "file_name STRING, sweep_ts TIMESTAMP, page BIGINT, fetched_at TIMESTAMP, " + ZONE_PAGE_BODY_DDL
 )
 
+# Narrow zone schemas: a read declares only the fields its job uses, so the
+# Parquet scan skips the rest (descriptions, reviews, names, plug ids...).
+ZONE_LOAD_FIELDS = (
+    "id STRING, coordinates ARRAY<DOUBLE>, stations ARRAY<STRUCT<id: STRING, status: STRING, "
+    "services: ARRAY<STRUCT<id: STRING, status: STRING, "
+    "plugs: ARRAY<STRUCT<current: STRING, power: DOUBLE, plugFormat: STRING>>>>>>"
+)
+ZONE_ID_FIELDS = "id STRING"
+ZONE_POINT_FIELDS = "id STRING, coordinates ARRAY<DOUBLE>"
+ZONE_REVIEW_FIELDS = (
+    "id STRING, reviews STRUCT<reviews: ARRAY<STRUCT<id: STRING, comment: STRING>>, totalCount: BIGINT>"
+)
+ZONE_ACCESS_FIELDS = "id STRING, vehicleTypes ARRAY<STRING>, isPublic BOOLEAN"
+LANDING_DDL = "file_name STRING, sweep_ts TIMESTAMP, page BIGINT, fetched_at TIMESTAMP"
+
+
+def zone_page_body_ddl(zone_fields: str | None = ZONE_DDL, errors: bool = True) -> str:
+    """Body of a zone page; ``zone_fields=None`` keeps only the envelope totals."""
+    zones = "" if zone_fields is None else f"chargingZones: ARRAY<STRUCT<{zone_fields}>>, "
+    ddl = f"data STRUCT<findChargingZones: STRUCT<{zones}totalCount: BIGINT, hasNextPage: BOOLEAN>>"
+    return ddl + (", errors ARRAY<STRUCT<message: STRING>>" if errors else "")
+
+
 CONNECTOR_DDL = "id BIGINT, speed STRING, powerType STRING"
 LEGACY_ELEMENT_DDL = (
     "id BIGINT, utilization DOUBLE, latitude DOUBLE, longitude DOUBLE, "

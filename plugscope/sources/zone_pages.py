@@ -20,32 +20,38 @@ PAGE_SIZE = 50  # zones per page of the current feed
 LANDING_ORDER = ["fetched_at", "landing_file", "landing_row"]
 
 
-def read_zone_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Decode landed pages with the declared nested schema.
+def read_zone_pages(spark: SparkSession, path: str, fmt: str = "parquet",
+                    zone_fields: str | None = schemas.ZONE_DDL, errors: bool = True) -> DataFrame:
+    """Decode landed pages with a declared nested schema.
 
     ``fmt="parquet"`` reads a table of landed pages; ``fmt="json"`` reads the
     landing folder directly, deriving ``sweep_ts`` and ``page`` from the file
     name and ``fetched_at`` from the file's modification time.  The read
     fails on malformed input or a type mismatch instead of guessing types.
-    Two identity columns, ``landing_file`` and ``landing_row``, tell repeated
-    landings apart and give a stable order among exact copies.
+
+    ``zone_fields`` declares which zone fields to decode (default: all of
+    them); jobs pass the few they use so the scan skips the rest, and
+    ``None`` reads only the envelope (the landing index).  Two identity
+    columns, ``landing_file`` and ``landing_row``, tell repeated landings
+    apart and give a stable order among exact copies.
     """
+    body = schemas.zone_page_body_ddl(zone_fields, errors)
     if fmt == "parquet":
-        df = (spark.read.schema(schemas.ZONE_PAGES_DDL).parquet(path)
+        df = (spark.read.schema(f"{schemas.LANDING_DDL}, {body}").parquet(path)
               .withColumn("landing_file", F.col("_metadata.file_path"))
               .withColumn("landing_row", F.col("_metadata.row_index")))
     elif fmt == "json":
-        body = (spark.read.schema(schemas.ZONE_PAGE_BODY_DDL)
-                .option("multiLine", True).option("mode", "FAILFAST")
-                .option("recursiveFileLookup", True).json(path))
+        raw = (spark.read.schema(body)
+               .option("multiLine", True).option("mode", "FAILFAST")
+               .option("recursiveFileLookup", True).json(path))
         file_path = F.col("_metadata.file_path")
         pattern = r"sweep=(\d+)/page-(\d+)\.json$"
-        df = body.select(
+        df = raw.select(
             F.regexp_extract(file_path, r"(sweep=\d+/page-\d+\.json)$", 1).alias("file_name"),
             F.timestamp_seconds(F.regexp_extract(file_path, pattern, 1).cast("long")).alias("sweep_ts"),
             F.regexp_extract(file_path, pattern, 2).cast("long").alias("page"),
             F.col("_metadata.file_modification_time").alias("fetched_at"),
-            "data", "errors",
+            *[c for c in ("data", "errors") if c in raw.columns],
             file_path.alias("landing_file"),
             F.lit(0).cast("long").alias("landing_row"),
         )
@@ -54,6 +60,11 @@ def read_zone_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return df
 
 
+def landing_index(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landing identity and envelope totals only: reads no zone data."""
+    return read_zone_pages(spark, path, fmt, zone_fields=None, errors=False)
+
+
 def page_envelope(pages: DataFrame) -> DataFrame:
     """One row per landed page: identity, feed totals and zone count."""
     env = F.col("data.findChargingZones")
@@ -71,19 +82,22 @@ def resume_from(pages: DataFrame, page: int) -> DataFrame:
     return pages.where(F.col("page") >= F.lit(page))
 
 
-def usable_landings(pages: DataFrame) -> DataFrame:
+def usable_landings(pages: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """One landing per (sweep_ts, page): the earliest-fetched one with data.
 
-    Error bodies never win.  The winner is chosen on a narrow projection
-    (five scalar columns) and the full pages are semi-joined to it, so the
-    nested page bodies are not shuffled for the choice when the winner list
-    is small enough to broadcast at run time.
+    Error bodies never win.  The winner is chosen on the landing index (the
+    narrow envelope read; ``pages`` itself when no index is given) and the
+    pages are semi-joined to it by landing identity, so the page bodies are
+    not shuffled for the choice; the winner list has one small row per page
+    and is broadcast by adaptive execution when it is small.
     """
-    data_rows = pages.where(F.col("data").isNotNull())
-    winners = (data_rows.groupBy("sweep_ts", "page")
+    keys = index if index is not None else pages
+    winners = (keys.where(F.col("data").isNotNull())
+               .groupBy("sweep_ts", "page")
                .agg(F.min(F.struct(*LANDING_ORDER)).alias("w"))
                .select("sweep_ts", "page", *[F.col(f"w.{c}").alias(c) for c in LANDING_ORDER]))
-    return data_rows.join(winners, on=["sweep_ts", "page", *LANDING_ORDER], how="left_semi")
+    return (pages.where(F.col("data").isNotNull())
+            .join(winners, on=["sweep_ts", "page", *LANDING_ORDER], how="left_semi"))
 
 
 def landed_page_stats(pages: DataFrame) -> DataFrame:
