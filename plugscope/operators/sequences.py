@@ -1,73 +1,16 @@
-"""Per-plug reading sequences: transitions and runs (gaps and islands).
+"""Distinct readings: the input of the per-plug sequence scans.
 
 A plug's distinct readings are ordered by ts, then plug_status (NULL first),
-then station_id.  Window functions partitioned by ``pid`` compute each row's
-predecessor; runs are numbered by a running count of run breaks.  Window
-frames here are running or single-row frames, which Spark evaluates in one
-streaming pass over each sorted partition.
+then station_id; the scans themselves live in :mod:`plugscope.operators.ordered`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from plugscope import schemas
-from plugscope.functions.status import CHARGING, is_status
-
-
-
-def sequence_order() -> list:
-    """ts, then plug_status (NULL first), then station_id."""
-    return [F.col("ts").asc(), F.col("plug_status").asc_nulls_first(), F.col("station_id").asc()]
 
 
 def distinct_readings(plug: DataFrame) -> DataFrame:
+    """Exact repeated readings counted once (all seven columns compared)."""
     return plug.select(*schemas.PLUG_COLUMNS).distinct()
-
-
-def with_previous_status(readings: DataFrame) -> DataFrame:
-    """Adds ``prev_status`` and ``has_prev`` (false for a plug's first row)."""
-    w = Window.partitionBy("pid").orderBy(*sequence_order())
-    return (readings.withColumn("prev_status", F.lag("plug_status").over(w))
-            .withColumn("has_prev", F.row_number().over(w) > 1))
-
-
-def transitions(readings: DataFrame) -> DataFrame:
-    """Counts of (from_status, to_status) between consecutive rows, and plugs."""
-    pairs = (with_previous_status(readings).where("has_prev")
-             .select("pid", F.col("prev_status").alias("from_status"), F.col("plug_status").alias("to_status")))
-    per_plug = pairs.groupBy("from_status", "to_status", "pid").agg(F.count(F.lit(1)).alias("n"))
-    return per_plug.groupBy("from_status", "to_status").agg(
-        F.sum("n").cast("long").alias("transitions"), F.count(F.lit(1)).alias("plugs"))
-
-
-def status_runs(readings: DataFrame, status: str = CHARGING) -> DataFrame:
-    """Maximal runs of consecutive rows with ``status``: pid, start_ts, end_ts, readings."""
-    w = Window.partitionBy("pid").orderBy(*sequence_order())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hit = is_status("plug_status", status)
-    marked = readings.select("pid", "ts", "plug_status", "station_id", hit.alias("hit"))
-    # Each non-matching row closes a run: rows of one run share the count of
-    # non-matching rows before them.
-    marked = marked.withColumn("run", F.sum((~F.col("hit")).cast("long")).over(running))
-    return (marked.where("hit").groupBy("pid", "run")
-            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-                 F.count(F.lit(1)).alias("readings"))
-            .drop("run"))
-
-
-def gap_sessions(events: DataFrame, gap_micros: int) -> DataFrame:
-    """Sessions of events per pid: a new one starts after a gap > ``gap_micros``.
-
-    ``events`` holds pid and ts (one row per event).  Returns pid, start_ts,
-    end_ts and events.
-    """
-    w = Window.partitionBy("pid").orderBy("ts")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("ts").over(w)
-    starts = (prev.isNull() | (F.unix_micros("ts") - F.unix_micros(prev) > F.lit(gap_micros))).cast("long")
-    numbered = events.withColumn("start", starts).withColumn("session", F.sum("start").over(running))
-    return (numbered.groupBy("pid", "session")
-            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("events"))
-            .drop("session"))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugscope.functions.calendar import in_utc_days
-from plugscope.functions.status import AVAILABLE
-from plugscope.operators.sequences import distinct_readings, status_runs, transitions
+from plugscope.functions.status import AVAILABLE, CHARGING
+from plugscope.operators.ordered import status_runs, transition_counts
+from plugscope.operators.sequences import distinct_readings
 from plugscope.plans.history import LAST_WEEK
 from plugscope.sources.tables import read_table
 
@@ -16,13 +17,16 @@ STUCK_MIN_READINGS = 8
 
 
 def plug_status_transitions(spark: SparkSession, root: str) -> DataFrame:
-    """How often plugs move from one raw status to another between consecutive readings."""
-    return transitions(distinct_readings(read_table(spark, root, "plug")))
+    """How often plugs move from one raw status to another between consecutive
+    readings (range-partitioned scan: a plug with many readings spans tasks)."""
+    per_plug = transition_counts(distinct_readings(read_table(spark, root, "plug")))
+    return per_plug.groupBy("from_status", "to_status").agg(
+        F.sum("n").cast("long").alias("transitions"), F.count(F.lit(1)).alias("plugs"))
 
 
 def charging_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Runs of consecutive charging readings of each plug."""
-    return status_runs(distinct_readings(read_table(spark, root, "plug")))
+    """Runs of consecutive charging readings of each plug (range-partitioned scan)."""
+    return status_runs(distinct_readings(read_table(spark, root, "plug")), CHARGING)
 
 
 def detect_stuck_plugs(spark: SparkSession, root: str) -> DataFrame:
