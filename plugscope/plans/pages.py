@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plugscope import schemas
 from plugscope.functions.arrays import size_or_zero
 from plugscope.functions.calendar import whole_seconds_between
+from plugscope.operators.ranges import expand_range
 from plugscope.sources import tables
 from plugscope.sources.zone_pages import (LANDING_ORDER, PAGE_SIZE, ZONES, page_envelope,
                                           read_zone_pages)
@@ -60,11 +61,9 @@ def missing_zone_pages_of(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataF
     """Per sweep with data: pages 1..ceil(n / page_size) without a data landing,
     n the greatest totalCount the sweep reported."""
     data_rows = pages.where(F.col("data").isNotNull())
-    expected = (data_rows.groupBy("sweep_ts")
-                .agg(F.max("data.findChargingZones.totalCount").alias("n"))
-                .where(F.col("n") > 0)
-                .select("sweep_ts", F.explode(F.sequence(
-                    F.lit(1).cast("long"), F.ceil(F.col("n") / F.lit(page_size)).cast("long"))).alias("page")))
+    totals = (data_rows.groupBy("sweep_ts")
+              .agg(F.ceil(F.max("data.findChargingZones.totalCount") / F.lit(page_size)).alias("pages")))
+    expected = expand_range(totals, "pages", "page", keys=["sweep_ts"])
     landed = data_rows.select("sweep_ts", "page").distinct()
     return expected.join(landed, ["sweep_ts", "page"], "left_anti")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugscope import schemas
+from plugscope.operators.ranges import expand_range
 from plugscope.sources.tables import first_per_key
 
 PAGE_SIZE = 100  # stations per page of the legacy feed
@@ -62,10 +63,7 @@ def latest_occurrences(pages: DataFrame) -> DataFrame:
 
 def missing_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Pages 1..ceil(n / page_size) that never landed, n the greatest reported total."""
-    expected = (pages.agg(F.max("x_total_count").alias("n"))
-                .where(F.col("n").isNotNull() & (F.col("n") > 0))
-                .select(F.explode(F.sequence(F.lit(1).cast("long"),
-                                             F.ceil(F.col("n") / F.lit(page_size)).cast("long")))
-                        .alias("page")))
+    total = pages.agg(F.ceil(F.max("x_total_count") / F.lit(page_size)).alias("pages"))
+    expected = expand_range(total, "pages", "page")
     landed = pages.select("page").distinct()
     return expected.join(landed, on="page", how="left_anti")

@@ -65,3 +65,10 @@ def test_hot_plug_spans_partitions(spark):
     parts = (range_sorted(df, 7).where(F.col("pid") == "hot")
              .select(F.spark_partition_id().alias("p")).distinct().count())
     assert parts >= 3
+
+
+def test_expand_range_spreads_chunks(spark):
+    from plugscope.operators.ranges import expand_range
+    df = spark.createDataFrame([("a", 25), ("b", 0), ("c", 7), ("d", None)], "k STRING, n BIGINT")
+    got = sorted(tuple(r) for r in expand_range(df, "n", "i", keys=["k"], chunk=4).collect())
+    assert got == sorted([("a", i) for i in range(1, 26)] + [("c", i) for i in range(1, 8)])
