@@ -221,6 +221,17 @@ def station_table_drift(spark: SparkSession, root: str) -> DataFrame:
         (~F.col("city").eqNullSafe(F.col("cur_city"))).alias("city_changed"))
 
 
+def current_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Station status summary on fresh data: each landed station counted once
+    with the status of its latest snapshot (latest sweep, then lowest page,
+    zone and station position), plus a 'total' row.  The stored station table
+    keeps the status of a station's first load; this report does not."""
+    from plugscope.plans.reports import status_summary
+    pages, places, index = load_sources(spark, root)
+    latest = latest_snapshots(station_snapshots(pages, places, index))
+    return status_summary(latest)
+
+
 def geocode_zone_points(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct zone point of every landing with its nearest place
     (no bounds or country filter)."""
@@ -369,3 +380,15 @@ SELECT latitude, longitude, place_id, city, state, country, distance FROM (
   FROM p CROSS JOIN places pl) x
 WHERE r = 1
 """
+
+CURRENT_STATUS_SUMMARY_SQL = _SNAPSHOTS + """,
+latest AS (
+  SELECT * FROM (
+    SELECT st.id AS sid, st.status AS status,
+           row_number() OVER (PARTITION BY st.id ORDER BY sweep_ts DESC, page, zone_pos, station_pos) AS r
+    FROM occ) x WHERE r = 1
+)
+SELECT status, CAST(count(*) AS BIGINT) AS station_number FROM latest GROUP BY status
+UNION ALL
+SELECT 'total' AS status, CAST(count(sid) AS BIGINT) AS station_number FROM latest
+"""

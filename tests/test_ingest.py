@@ -18,6 +18,7 @@ CASES = [
     (ingest.station_status_changes, ingest.STATION_STATUS_CHANGES_SQL),
     (ingest.station_table_drift, ingest.STATION_TABLE_DRIFT_SQL),
     (ingest.geocode_zone_points, ingest.GEOCODED_POINTS_SQL),
+    (ingest.current_status_summary, ingest.CURRENT_STATUS_SUMMARY_SQL),
 ]
 
 
