@@ -98,11 +98,3 @@ def usable_landings(pages: DataFrame, index: DataFrame | None = None) -> DataFra
                .select("sweep_ts", "page", *[F.col(f"w.{c}").alias(c) for c in LANDING_ORDER]))
     return (pages.where(F.col("data").isNotNull())
             .join(winners, on=["sweep_ts", "page", *LANDING_ORDER], how="left_semi"))
-
-
-def landed_page_stats(pages: DataFrame) -> DataFrame:
-    """Per (sweep_ts, page): landings of any kind and whether one has data."""
-    return pages.groupBy("sweep_ts", "page").agg(
-        F.count("*").alias("landings"),
-        F.count_if(F.col("data").isNotNull()).alias("data_landings"),
-    )
