@@ -8,6 +8,8 @@ error body parses with ``data = NULL``), land twice, or arrive late.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,25 +43,47 @@ def read_zone_pages(spark: SparkSession, path: str, fmt: str = "parquet",
               .withColumn("landing_file", F.col("_metadata.file_path"))
               .withColumn("landing_row", F.col("_metadata.row_index")))
     elif fmt == "json":
-        raw = (spark.read.schema(body)
-               .option("multiLine", True).option("mode", "FAILFAST")
-               .option("recursiveFileLookup", True).json(path))
-        file_path = F.col("_metadata.file_path")
-        pattern = r"sweep=(\d+)/page-(\d+)\.json$"
-        df = raw.select(
-            F.regexp_extract(file_path, r"(sweep=\d+/page-\d+\.json)$", 1).alias("file_name"),
-            F.timestamp_seconds(F.regexp_extract(file_path, pattern, 1).cast("long")).alias("sweep_ts"),
-            F.regexp_extract(file_path, pattern, 2).cast("long").alias("page"),
-            F.col("_metadata.file_modification_time").alias("fetched_at"),
-            *[c for c in ("data", "errors") if c in raw.columns],
-            file_path.alias("landing_file"),
-            F.lit(0).cast("long").alias("landing_row"),
-        )
+        raw = (spark.read.schema(f"{body}, sweep BIGINT")
+               .option("multiLine", True).option("mode", "FAILFAST").json(path))
+        df = from_json_landing(raw)
     else:
         raise ValueError(f"unknown landing format {fmt!r}")
     return df
 
 
+def from_json_landing(raw: DataFrame) -> DataFrame:
+    """Landing columns of JSON pages read from ``<root>/sweep=<epoch>/page-<n>.json``.
+
+    ``sweep`` is the partition column Spark reads from the folder name, so a
+    filter on it prunes whole sweep folders; ``page`` comes from the file
+    name and ``fetched_at`` from the file's modification time.
+    """
+    file_path = F.col("_metadata.file_path")
+    return raw.select(
+        F.regexp_extract(file_path, r"(sweep=\d+/page-\d+\.json)$", 1).alias("file_name"),
+        F.timestamp_seconds("sweep").alias("sweep_ts"),
+        F.regexp_extract(file_path, r"page-(\d+)\.json$", 1).cast("long").alias("page"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        *[c for c in ("data", "errors") if c in raw.columns],
+        file_path.alias("landing_file"),
+        F.lit(0).cast("long").alias("landing_row"),
+        "sweep",
+    )
+
+
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def for_sweeps(landed: DataFrame, sweeps: list) -> DataFrame:
+    """Landings of the given sweeps (UTC-aware instants).  Filters the ``sweep`` folder
+    column when the landing has one (pruning folders), else ``sweep_ts``
+    (pushed to Parquet as an IN filter)."""
+    if "sweep" in landed.columns:
+        epochs = [int((t - _EPOCH) // dt.timedelta(seconds=1)) for t in sweeps]
+        return landed.where(F.col("sweep").isin(epochs))
+    return landed.where(F.col("sweep_ts").isin(sweeps))
+
+
 def landing_index(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landing identity and envelope totals only: reads no zone data."""
     return read_zone_pages(spark, path, fmt, zone_fields=None, errors=False)
