@@ -17,7 +17,8 @@ from plugscope.operators.votes import plug_usage, plug_votes, trailing_days
 from plugscope.sources.tables import read_table
 
 REGIONS = ("city", "state")
-# Window of the published utilization reports.
+# Window of the dated report jobs on the landed data set (the library
+# functions default to today's date).
 REPORT_AS_OF = dt.date(2024, 2, 14)
 REPORT_DAYS = 1
 
@@ -105,13 +106,14 @@ STATIONS_PER_STATE_SQL = STATIONS_PER_REGION_SQL.format(region="state")
 # ---------------------------------------------------------------- plug usage and utilization
 
 def station_plug_usage(plug: DataFrame, days: int = REPORT_DAYS,
-                       as_of: dt.date | str | None = REPORT_AS_OF) -> DataFrame:
-    """Per station id, plugs mostly available, charging and reporting in the window."""
+                       as_of: dt.date | str | None = None) -> DataFrame:
+    """Per station id, plugs mostly available, charging and reporting in the
+    window: UTC days ``as_of - days`` onwards (``as_of`` defaults to today)."""
     return plug_usage(plug_votes(trailing_days(plug, days, as_of)))
 
 
 def average_utilization(station: DataFrame, plug: DataFrame, region: str, days: int = REPORT_DAYS,
-                        as_of: dt.date | str | None = REPORT_AS_OF) -> DataFrame:
+                        as_of: dt.date | str | None = None) -> DataFrame:
     """Centroid and summed plug usage per region; utilization = charging / reporting.
 
     Usage is aggregated per station before the join, so the join sees one row
@@ -135,7 +137,7 @@ def average_utilization(station: DataFrame, plug: DataFrame, region: str, days:
 def plug_usage_per_station(spark: SparkSession, root: str) -> DataFrame:
     """Per station, plugs mostly available, charging and reporting over the
     trailing day; published as view ``ev_plug_usage``."""
-    out = station_plug_usage(read_table(spark, root, "plug"))
+    out = station_plug_usage(read_table(spark, root, "plug"), REPORT_DAYS, REPORT_AS_OF)
     out.createOrReplaceTempView("ev_plug_usage")
     return out
 
@@ -143,7 +145,8 @@ def plug_usage_per_station(spark: SparkSession, root: str) -> DataFrame:
 def utilization_per_city(spark: SparkSession, root: str) -> DataFrame:
     """Per city: centroid and trailing-day plug usage by majority vote;
     published as view ``average_utilization_per_city``."""
-    out = average_utilization(read_table(spark, root, "station"), read_table(spark, root, "plug"), "city")
+    out = average_utilization(read_table(spark, root, "station"), read_table(spark, root, "plug"), "city",
+                              REPORT_DAYS, REPORT_AS_OF)
     out.createOrReplaceTempView("average_utilization_per_city")
     return out
 
@@ -151,7 +154,8 @@ def utilization_per_city(spark: SparkSession, root: str) -> DataFrame:
 def utilization_per_state(spark: SparkSession, root: str) -> DataFrame:
     """Per state: centroid and trailing-day plug usage by majority vote;
     published as view ``average_utilization_per_state``."""
-    out = average_utilization(read_table(spark, root, "station"), read_table(spark, root, "plug"), "state")
+    out = average_utilization(read_table(spark, root, "station"), read_table(spark, root, "plug"), "state",
+                              REPORT_DAYS, REPORT_AS_OF)
     out.createOrReplaceTempView("average_utilization_per_state")
     return out
 
@@ -189,7 +193,7 @@ UTILIZATION_PER_STATE_SQL = UTILIZATION_PER_REGION_SQL.format(usage=PLUG_USAGE_S
 # ---------------------------------------------------------------- publishing
 
 def publish_views(spark: SparkSession, station: DataFrame, plug: DataFrame, days: int = REPORT_DAYS,
-                  as_of: dt.date | str | None = REPORT_AS_OF, save_to: str | None = None) -> dict[str, DataFrame]:
+                  as_of: dt.date | str | None = None, save_to: str | None = None) -> dict[str, DataFrame]:
     """Creates or replaces the six report views; with ``save_to`` also writes
     each as a Parquet table there, for readers outside this session."""
     views = {
@@ -209,7 +213,8 @@ def publish_views(spark: SparkSession, station: DataFrame, plug: DataFrame, days
 
 def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the six report views and returns, per view, its name and row count."""
-    views = publish_views(spark, read_table(spark, root, "station"), read_table(spark, root, "plug"))
+    views = publish_views(spark, read_table(spark, root, "station"), read_table(spark, root, "plug"),
+                          REPORT_DAYS, REPORT_AS_OF)
     counts = [spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("view"), "rows") for name in views]
     out = counts[0]

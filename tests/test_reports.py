@@ -131,3 +131,22 @@ def test_publish_creates_the_six_views(spark, sf001):
                         "average_utilization_per_city", "average_utilization_per_state"}
     for name in out:
         assert spark.table(name).count() == out[name]
+
+
+def test_default_window_is_today(spark, golden):
+    # Made-up readings relative to today: one yesterday, one two days ago.
+    import datetime as _dt
+    today = _dt.datetime.now(_dt.timezone.utc).replace(hour=12, minute=0, second=0, microsecond=0)
+    plug = spark.createDataFrame(
+        [("p1", "CHARGING", "s1", today - _dt.timedelta(days=1)),
+         ("p2", "CHARGING", "s2", today - _dt.timedelta(days=2))],
+        "pid STRING, plug_status STRING, station_id STRING, ts TIMESTAMP")
+    got = {r["s_id"] for r in reports.station_plug_usage(plug, days=1).collect()}
+    assert got == {"s1"}
+
+
+def test_publish_views_saves_tables(spark, golden, tmp_path):
+    station, plug = golden
+    views = reports.publish_views(spark, station, plug, 1, dt.date(2024, 1, 30), save_to=str(tmp_path))
+    for name, df in views.items():
+        assert spark.read.parquet(str(tmp_path / name)).count() == df.count()
