@@ -254,7 +254,7 @@ def station_groups_by_shared_plugs(spark: SparkSession, root: str) -> DataFrame:
     return station_components(read_table(spark, root, "plug"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 # Plain joins and aggregates over the raw tables (no pre-aggregation).
 
 _JOINED = """

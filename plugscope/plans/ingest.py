@@ -246,7 +246,7 @@ def geocode_zone_points(spark: SparkSession, root: str) -> DataFrame:
     return geocode_points(zones.select(lat.alias("latitude"), lon.alias("longitude")), places)
 
 
-# ---------------------------------------------------------------- reference SQL (brute force)
+# ---------------------------------------------------------------- the same results in plain SQL (brute force)
 # The SQL below states the same results without the grid join: every point is
 # compared with every place.  Tests run it on DuckDB over the same tables.
 

@@ -118,7 +118,7 @@ def legacy_vs_current_match(spark: SparkSession, root: str, radius: float = MATC
     return best.select("legacy_id", "b.sid", "b.distance")
 
 
-# ---------------------------------------------------------------- reference SQL (brute force)
+# ---------------------------------------------------------------- the same results in plain SQL (brute force)
 
 _LEGACY_CHOSEN = """
 WITH numbered AS (SELECT *, row_number() OVER () AS landing_row FROM legacy_pages),

@@ -144,7 +144,7 @@ def zone_vehicle_access(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("is_public", "vehicle_types").agg(F.count(F.lit(1)).alias("zones")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 PAGE_ENVELOPES_SQL = """
 SELECT file_name, sweep_ts, page, fetched_at,

@@ -94,7 +94,7 @@ def sample_plug_readings(spark: SparkSession, root: str, fraction: float = SAMPL
     return read_table(spark, root, "plug").sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 DEDUPED_READINGS_SQL = """
 SELECT DISTINCT pid, plug_status, current, power, format, station_id, ts FROM plug

@@ -42,7 +42,7 @@ def detect_stuck_plugs(spark: SparkSession, root: str) -> DataFrame:
     return agg.where(stuck).select("pid", F.col("lo").alias("status"), "readings", "station_id")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 _ORDERED = """
 WITH d AS (SELECT DISTINCT pid, plug_status, current, power, format, station_id, ts FROM plug),

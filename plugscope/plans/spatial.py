@@ -73,7 +73,7 @@ def station_density_grid(spark: SparkSession, root: str, size: float = GRID_CELL
                     "stations", "rows"))
 
 
-# ---------------------------------------------------------------- reference SQL (brute force)
+# ---------------------------------------------------------------- the same results in plain SQL (brute force)
 
 _STORED_AND_PLACES = """
 WITH stored AS (

@@ -59,6 +59,6 @@ def check_against_sql(spark_df, con, sql: str):
     got = rows_of(spark_df.collect(), cols)
     res = con.execute(sql)
     names = [d[0] for d in res.description]
-    assert names == cols, f"columns {cols} != oracle {names}"
+    assert names == cols, f"columns {cols} != SQL {names}"
     want = [tuple(_norm(v) for v in row) for row in res.fetchall()]
     assert_same_rows(got, want, cols)

@@ -1,4 +1,4 @@
-"""The dashboard reports: DuckDB oracle on the data sets and a hand-worked
+"""The dashboard reports: plain SQL on DuckDB over the data sets and a hand-worked
 golden case with ties, window edges, NULLs, a zero denominator and orphans."""
 
 from __future__ import annotations
