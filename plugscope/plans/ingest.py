@@ -165,8 +165,7 @@ def insert_new_stations(spark: SparkSession, root: str, warehouse: str | None =
     known = stored
     if tables.warehouse_has(spark, wh, "station"):
         known = stored.select("sid").unionByName(tables.read_warehouse_table(spark, wh, "station").select("sid"))
-    tables.append_rows(added.join(known.select("sid").distinct(), "sid", "left_anti"),
-                       schemas.STATION_COLUMNS, target)
+    tables.append_rows(tables.not_stored(added, known, ["sid"]), schemas.STATION_COLUMNS, target)
     return added
 
 

@@ -58,8 +58,7 @@ def ingest_legacy(spark: SparkSession, pages: DataFrame, places: DataFrame, ware
     connectors = legacy_connectors(chosen)
     for name, df, key in (("legacy_station", stations, "sid"), ("connector", connectors, "cid")):
         if tables.warehouse_has(spark, wh, name):
-            known = tables.read_warehouse_table(spark, wh, name).select(key).distinct()
-            df = df.join(known, key, "left_anti")
+            df = tables.not_stored(df, tables.read_warehouse_table(spark, wh, name), [key])
         tables.append_rows(df, df.columns, f"{wh}/{name}")
     return stations
 

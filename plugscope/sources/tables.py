@@ -76,6 +76,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFr
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
+def not_stored(df: DataFrame, stored_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is not in ``stored_keys`` (NULL keys compare
+    equal, so a row with a NULL key is inserted once, not on every run)."""
+    other = stored_keys.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
+    cond = None
+    for i, k in enumerate(keys):
+        c = df[k].eqNullSafe(other[f"_k{i}"])
+        cond = c if cond is None else cond & c
+    return df.join(other, on=cond, how="left_anti")
+
+
 def insert_new(df: DataFrame, keys: Sequence[str], order: Sequence, stored: DataFrame | None,
                stored_keys: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``df`` whose key is not stored yet, the first per key by ``order``.
@@ -86,8 +97,8 @@ def insert_new(df: DataFrame, keys: Sequence[str], order: Sequence, stored: Data
     if stored is None:
         return first
     stored_keys = list(stored_keys or keys)
-    known = stored.select(*[F.col(s).alias(k) for s, k in zip(stored_keys, keys)]).distinct()
-    return first.join(known, on=list(keys), how="left_anti")
+    known = stored.select(*[F.col(s).alias(k) for s, k in zip(stored_keys, keys)])
+    return not_stored(first, known, list(keys))
 
 
 def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -231,3 +231,20 @@ def test_nearest_join_stays_an_equi_join(spark, sf001):
     found = spatial.nearest_station_per_place(spark, sf001)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_null_connector_id_inserted_once(spark):
+    # Made-up legacy landing: one station whose connector list holds a NULL id and a repeated id.
+    import datetime as _dt
+    fetched = _dt.datetime(2024, 2, 15, tzinfo=_dt.timezone.utc)
+    pages_df = spark.createDataFrame(
+        [(7, 0.5, 48.8, 9.2, [(None, "22kW", "AC"), (70, "50 kw", "dc"), (70, "50 kw", "dc")], 1, fetched, 1,
+          "landing", 0)],
+        schemas.LEGACY_PAGES_DDL + ", landing_file STRING, landing_row BIGINT")
+    places = spark.createDataFrame([(1, 48.78, 9.18, "Stuttgart", "BW", "DE")], schemas.PLACES_DDL)
+    wh = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    legacy.ingest_legacy(spark, pages_df, places, wh)
+    legacy.ingest_legacy(spark, pages_df, places, wh)
+    conn = sorted((r["cid"] is None, r["cid"]) for r in spark.read.parquet(f"{wh}/connector").collect())
+    assert conn == [(False, 70), (True, None)]
+    assert spark.read.parquet(f"{wh}/legacy_station").count() == 1
