@@ -19,8 +19,12 @@ from plugscope.sources.tables import read_table
 # exact while a sketch holds fewer distinct values.
 THETA_LG_ENTRIES = 14
 QUANTILE_ACCURACY = 10_000
-# Heavy hitters: report stations holding at least HEAVY_SHARE of readings.
-# The sketch's count error is at most about 3.5 / (0.75 * map size) * N.
+# Heavy hitters: report stations whose estimated count is at least
+# HEAVY_SHARE of all readings.  With 65,536 tracked items the sketch's count
+# error stays near 1e-4 * N, far inside 0.001 * N, so every station with
+# 1% of readings passes and none with 0.5% does.  At most
+# 1 / (HEAVY_SHARE - 0.001) < 154 stations can pass, so asking the sketch for
+# its top 256 never cuts a qualifying station off.
 HEAVY_SHARE = 0.0075
 TOP_K_ITEMS = 256
 TOP_K_TRACKED = 65_536

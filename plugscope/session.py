@@ -15,11 +15,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that persist intermediate tables, stream checkpoints or results
     write below it.  It must be set by the cluster (or by a test).
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = _configured_dir(spark)
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
@@ -56,8 +52,15 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None,
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.driver.memory", "8g")
     )
-    if checkpoint_dir:
-        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoint_dir and not _configured_dir(spark):
+        # Only where the session names no shared folder (local tests).
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def _configured_dir(spark: SparkSession) -> str | None:
+    return (spark.conf.get(CHECKPOINT_CONF, None)
+            or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+            or spark.sparkContext.getCheckpointDir())
