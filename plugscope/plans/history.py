@@ -29,7 +29,7 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "plug"), read_table(spark, root, "station")
 
 
-def readings_by_station(plug: DataFrame, keys: list) -> DataFrame:
+def readings_by_station(plug: DataFrame, keys: list[str]) -> DataFrame:
     """Per (station_id, keys...): readings and charging readings."""
     return plug.groupBy("station_id", *keys).agg(
         F.count(F.lit(1)).alias("readings"), count_status("plug_status", CHARGING).alias("charging"))
@@ -45,11 +45,12 @@ def charging_share(readings: str = "readings", charging: str = "charging"):
     return F.try_divide(F.col(charging).cast("double"), F.col(readings))
 
 
-def _region_counts(plug: DataFrame, station: DataFrame, region: str, keys: list) -> DataFrame:
+def _region_counts(plug: DataFrame, station: DataFrame, region: str, keys: list[str]) -> DataFrame:
+    """Readings and charging readings per (region, keys...): aggregated per
+    station first, then joined to the station rows, then summed per region."""
     per_station = readings_by_station(plug, keys)
-    key_names = [k if isinstance(k, str) else k._jc.toString() for k in keys]
     joined = to_stations(per_station, station, [region])
-    return joined.groupBy(region, *key_names).agg(
+    return joined.groupBy(region, *keys).agg(
         F.sum("readings").cast("long").alias("readings"), F.sum("charging").cast("long").alias("charging"))
 
 
