@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugscope.functions.calendar import in_utc_days, utc_date
+from plugscope.functions.geometry import GERMANY
 from plugscope.operators.flatten import (placed_zones, service_rows, station_occurrences,
                                          station_rows)
 from plugscope.session import ensure_checkpoint_dir, new_work_dir
@@ -78,18 +79,21 @@ def new_stations(snapshots: DataFrame, station: DataFrame | None) -> DataFrame:
 
 def ingest_zones(spark: SparkSession, pages: DataFrame, places: DataFrame, warehouse: str,
                  stored_station: DataFrame | None = None,
-                 index: DataFrame | None = None) -> dict[str, DataFrame]:
+                 index: DataFrame | None = None, country: str | None = "DE",
+                 bounds=GERMANY) -> dict[str, DataFrame]:
     """Loads pages into ``warehouse``: station (new ids only), station_history and plug.
 
-    Zones are materialised once (see ``placed_zones``); stations and plugs
-    both derive from them.  Also records
-    ``missing_pages`` (error bodies and absent pages) of the loaded sweeps.
+    Zones inside ``bounds`` whose nearest place lies in ``country`` are kept
+    (``country=None`` keeps every country).  Zones are materialised once
+    (see ``placed_zones``); stations and plugs both derive from them.  Also
+    records ``missing_pages`` (error bodies and absent pages) of the loaded
+    sweeps; ``index`` is the landing index used to choose page landings.
     """
     from plugscope.plans.pages import missing_zone_pages_of
 
     ensure_checkpoint_dir(spark)
     wh = warehouse.rstrip("/")
-    zones = placed_zones(usable_landings(pages, index), places).select(
+    zones = placed_zones(usable_landings(pages, index), places, bounds, country).select(
         "sweep_ts", "page", "zone_pos", "latitude", "longitude", "city", "state", "country",
         F.col("zone.stations").alias("stations"))
     occ = (zones.select("sweep_ts", "page", "zone_pos", "latitude", "longitude", "city", "state",
