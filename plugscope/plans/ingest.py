@@ -235,6 +235,23 @@ def current_status_summary(spark: SparkSession, root: str) -> DataFrame:
     return status_summary(latest)
 
 
+def _current_per_region(spark: SparkSession, root: str, region: str) -> DataFrame:
+    from plugscope.plans.reports import stations_per_region
+    pages, places, index = load_sources(spark, root)
+    return stations_per_region(latest_snapshots(station_snapshots(pages, places, index)), region)
+
+
+def current_stations_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """Stations per city over each landed station's latest snapshot: centroid,
+    available, charging and total stations and current utilization."""
+    return _current_per_region(spark, root, "city")
+
+
+def current_stations_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """Stations per state over each landed station's latest snapshot."""
+    return _current_per_region(spark, root, "state")
+
+
 def geocode_zone_points(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct zone point of every landing with its nearest place
     (no bounds or country filter)."""
@@ -395,3 +412,20 @@ SELECT status, CAST(count(*) AS BIGINT) AS station_number FROM latest GROUP BY s
 UNION ALL
 SELECT 'total' AS status, CAST(count(sid) AS BIGINT) AS station_number FROM latest
 """
+
+_CURRENT_PER_REGION_SQL = _SNAPSHOTS + """,
+latest AS (
+  SELECT * FROM (
+    SELECT st.id AS sid, st.status AS status, latitude, longitude, city, state,
+           row_number() OVER (PARTITION BY st.id ORDER BY sweep_ts DESC, page, zone_pos, station_pos) AS r
+    FROM occ) x WHERE r = 1
+)
+SELECT {region}, avg(latitude) AS latitude, avg(longitude) AS longitude,
+       CAST(count(*) FILTER (WHERE status = 'AVAILABLE') AS BIGINT) AS available_station,
+       CAST(count(*) FILTER (WHERE status = 'CHARGING') AS BIGINT) AS charging_station,
+       CAST(count(*) AS BIGINT) AS total_station,
+       CAST(count(*) FILTER (WHERE status = 'CHARGING') AS DOUBLE) / count(*) AS cur_utilization
+FROM latest GROUP BY {region}
+"""
+CURRENT_STATIONS_PER_CITY_SQL = _CURRENT_PER_REGION_SQL.format(region="city")
+CURRENT_STATIONS_PER_STATE_SQL = _CURRENT_PER_REGION_SQL.format(region="state")

@@ -19,6 +19,8 @@ CASES = [
     (ingest.station_table_drift, ingest.STATION_TABLE_DRIFT_SQL),
     (ingest.geocode_zone_points, ingest.GEOCODED_POINTS_SQL),
     (ingest.current_status_summary, ingest.CURRENT_STATUS_SUMMARY_SQL),
+    (ingest.current_stations_per_city, ingest.CURRENT_STATIONS_PER_CITY_SQL),
+    (ingest.current_stations_per_state, ingest.CURRENT_STATIONS_PER_STATE_SQL),
 ]
 
 
