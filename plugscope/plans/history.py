@@ -264,21 +264,21 @@ WITH j AS (
 """
 
 DAILY_UTILIZATION_SQL = _JOINED + """
-SELECT city, CAST(ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
+SELECT city, CAST(timezone('UTC', ts) AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
        CAST(count(*) FILTER (WHERE plug_status = 'CHARGING') AS BIGINT) AS charging,
        count(*) FILTER (WHERE plug_status = 'CHARGING') / count(*) AS charging_share
 FROM j GROUP BY ALL
 """
 
 HOURLY_PROFILE_SQL = _JOINED + """
-SELECT state, CAST(hour(ts) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS readings,
+SELECT state, CAST(hour(timezone('UTC', ts)) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS readings,
        CAST(count(*) FILTER (WHERE plug_status = 'CHARGING') AS BIGINT) AS charging,
        count(*) FILTER (WHERE plug_status = 'CHARGING') / count(*) AS charging_share
 FROM j GROUP BY ALL
 """
 
 BUSIEST_HOUR_SQL = _JOINED + """,
-h AS (SELECT city, CAST(hour(ts) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS readings,
+h AS (SELECT city, CAST(hour(timezone('UTC', ts)) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS readings,
              count(*) FILTER (WHERE plug_status = 'CHARGING') / count(*) AS share
       FROM j GROUP BY ALL)
 SELECT city, hour AS busiest_hour, share, readings FROM (
@@ -286,13 +286,13 @@ SELECT city, hour AS busiest_hour, share, readings FROM (
 """
 
 DAILY_ACTIVE_PLUGS_SQL = _JOINED + """
-SELECT state, CAST(ts AS DATE) AS day, CAST(count(DISTINCT pid) AS BIGINT) AS active_plugs,
+SELECT state, CAST(timezone('UTC', ts) AS DATE) AS day, CAST(count(DISTINCT pid) AS BIGINT) AS active_plugs,
        CAST(count(*) AS BIGINT) AS readings
 FROM j GROUP BY ALL
 """
 
 MOVING_AVG_SQL = _JOINED + """,
-d AS (SELECT city, CAST(ts AS DATE) AS day, count(*) AS readings,
+d AS (SELECT city, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS readings,
              count(*) FILTER (WHERE plug_status = 'CHARGING') AS charging FROM j GROUP BY ALL)
 SELECT a.city, a.day, CAST(sum(b.readings) AS BIGINT) AS readings_7d, CAST(sum(b.charging) AS BIGINT) AS charging_7d,
        sum(b.charging) / sum(b.readings) AS share_7d
@@ -302,11 +302,11 @@ GROUP BY a.city, a.day
 
 WEEK_OVER_WEEK_SQL = _JOINED + """,
 w AS (SELECT state,
-             count(*) FILTER (WHERE CAST(ts AS DATE) BETWEEN DATE '2024-02-01' AND DATE '2024-02-07') AS r1,
-             count(*) FILTER (WHERE CAST(ts AS DATE) BETWEEN DATE '2024-02-01' AND DATE '2024-02-07'
+             count(*) FILTER (WHERE CAST(timezone('UTC', ts) AS DATE) BETWEEN DATE '2024-02-01' AND DATE '2024-02-07') AS r1,
+             count(*) FILTER (WHERE CAST(timezone('UTC', ts) AS DATE) BETWEEN DATE '2024-02-01' AND DATE '2024-02-07'
                               AND plug_status = 'CHARGING') AS c1,
-             count(*) FILTER (WHERE CAST(ts AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-14') AS r2,
-             count(*) FILTER (WHERE CAST(ts AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-14'
+             count(*) FILTER (WHERE CAST(timezone('UTC', ts) AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-14') AS r2,
+             count(*) FILTER (WHERE CAST(timezone('UTC', ts) AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-14'
                               AND plug_status = 'CHARGING') AS c2
       FROM j GROUP BY state)
 SELECT state, c1 / nullif(r1, 0) AS share_prev, c2 / nullif(r2, 0) AS share_last,
@@ -330,7 +330,7 @@ FROM j GROUP BY ALL
 """
 
 STATION_UPTIME_SQL = """
-SELECT station_id, CAST(ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
+SELECT station_id, CAST(timezone('UTC', ts) AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
        CAST(count(*) FILTER (WHERE plug_status IS NULL OR plug_status IN ('OUT_OF_ORDER', 'UNKNOWN')) AS BIGINT) AS faulty,
        1 - count(*) FILTER (WHERE plug_status IS NULL OR plug_status IN ('OUT_OF_ORDER', 'UNKNOWN')) / count(*) AS uptime_share
 FROM plug GROUP BY ALL
@@ -341,7 +341,7 @@ SELECT CAST(r AS INTEGER) AS rank, station_id, charging, readings, charging / re
   SELECT station_id, CAST(count(*) FILTER (WHERE plug_status = 'CHARGING') AS BIGINT) AS charging,
          CAST(count(*) AS BIGINT) AS readings,
          row_number() OVER (ORDER BY count(*) FILTER (WHERE plug_status = 'CHARGING') DESC, station_id) AS r
-  FROM plug WHERE CAST(ts AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-14' GROUP BY station_id) x
+  FROM plug WHERE CAST(timezone('UTC', ts) AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-14' GROUP BY station_id) x
 WHERE r <= 20
 """
 

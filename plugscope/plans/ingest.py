@@ -333,7 +333,7 @@ CURRENT_STATIONS_SQL = _SNAPSHOTS + """
 SELECT sid, country, city, state, latitude, longitude, status, ts FROM (
   SELECT st.id AS sid, country, city, state, latitude, longitude, st.status AS status, sweep_ts AS ts,
          row_number() OVER (PARTITION BY st.id ORDER BY sweep_ts DESC, page, zone_pos, station_pos) AS r
-  FROM occ WHERE CAST(sweep_ts AS DATE) = DATE '2024-02-17') x
+  FROM occ WHERE CAST(timezone('UTC', sweep_ts) AS DATE) = DATE '2024-02-17') x
 WHERE r = 1
 """
 

@@ -68,7 +68,7 @@ FROM o WHERE plug_status = 'CHARGING' GROUP BY pid, run
 
 STUCK_PLUGS_SQL = """
 WITH d AS (SELECT DISTINCT pid, plug_status, current, power, format, station_id, ts FROM plug
-           WHERE CAST(ts AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-14')
+           WHERE CAST(timezone('UTC', ts) AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-14')
 SELECT pid, min(plug_status) AS status, CAST(count(*) AS BIGINT) AS readings, max(station_id) AS station_id
 FROM d GROUP BY pid
 HAVING count(*) >= 8 AND count(plug_status) = count(*) AND min(plug_status) = max(plug_status)
