@@ -29,10 +29,15 @@ def _order():
 
 
 def range_sorted(readings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Readings range-partitioned and sorted on the sequence order."""
-    spark = readings.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return readings.select(*SEQ_COLUMNS).repartitionByRange(n, *_order()).sortWithinPartitions(*_order())
+    """Readings range-partitioned and sorted on the sequence order.
+
+    Without an explicit count, adaptive execution sizes the range partitions
+    from the data (coalescing small ones).
+    """
+    cols = readings.select(*SEQ_COLUMNS)
+    parted = (cols.repartitionByRange(partitions, *_order()) if partitions
+              else cols.repartitionByRange(*_order()))
+    return parted.sortWithinPartitions(*_order())
 
 
 def _frames(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
