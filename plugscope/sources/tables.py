@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,11 +45,12 @@ def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> Data
 
 
 def warehouse_has(spark: SparkSession, warehouse: str, name: str) -> bool:
-    path = f"{warehouse.rstrip('/')}/{name}"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether the loaders have written table ``name`` into ``warehouse``."""
+    try:
+        spark.read.parquet(f"{warehouse.rstrip('/')}/{name}").schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def append_rows(df: DataFrame, columns: Sequence[str], path: str,
