@@ -248,3 +248,22 @@ def test_null_connector_id_inserted_once(spark):
     conn = sorted((r["cid"] is None, r["cid"]) for r in spark.read.parquet(f"{wh}/connector").collect())
     assert conn == [(False, 70), (True, None)]
     assert spark.read.parquet(f"{wh}/legacy_station").count() == 1
+
+
+def test_legacy_json_landing(spark):
+    # Made-up legacy pages: top-level arrays of stations, one file per page.
+    root = tempfile.mkdtemp(prefix="legacy-", dir="/tmp")
+    with open(f"{root}/page-1.json", "w") as f:
+        f.write('[{"id": 1, "utilization": 0.25, "latitude": 48.8, "longitude": 9.2, "connectors": ['
+                '{"id": 10, "speed": "22kW", "powerType": "AC"}, {"id": 11, "speed": "50kW", "powerType": "DC"}]},'
+                ' {"id": 2, "utilization": 1, "latitude": 48.58, "longitude": 7.74, "connectors": []}]')
+    from plugscope.sources.legacy_pages import first_occurrences, read_legacy_pages
+    pages_df = read_legacy_pages(spark, root, fmt="json")
+    assert pages_df.count() == 2
+    places = spark.createDataFrame([(1, 48.78, 9.18, "Stuttgart", "BW", "DE"), (2, 48.57, 7.81, "Kehl", "BW", "DE"),
+                                    (3, 48.58, 7.75, "Strasbourg", "Alsace", "FR")], schemas.PLACES_DDL)
+    chosen = first_occurrences(pages_df)
+    st = sorted(tuple(r) for r in legacy.legacy_stations(chosen, places).collect())
+    assert st == [(1, "DE", "Stuttgart", "BW", 0.25), (2, "FR", "Strasbourg", "Alsace", 1.0)]
+    conn = sorted(tuple(r) for r in legacy.legacy_connectors(chosen).collect())
+    assert conn == [(10, "22kW", "AC", 1), (11, "50kW", "DC", 1)]
