@@ -15,5 +15,14 @@ Layout:
   streaming/  Structured Streaming versions of the load and live reports
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+# Functions that run in Python workers (pandas UDFs, mapInPandas scans, the
+# streaming state function) are shipped with their code, so executors need
+# not have this package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -61,16 +61,23 @@ def _transition_scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     df = _frames(batches)
     if df.empty:
         return
-    same = df["pid"].eq(df["pid"].shift(1)).to_numpy()
-    prev = df["plug_status"].shift(1)
-    pairs = pd.DataFrame({"pid": df["pid"][same].to_numpy(),
-                          "from_status": prev[same].fillna("\x00").to_numpy(),
-                          "to_status": df["plug_status"][same].fillna("\x00").to_numpy()})
-    counts = pairs.groupby(["pid", "from_status", "to_status"], sort=False).size().reset_index(name="n")
-    counts = counts.replace({"from_status": {"\x00": None}, "to_status": {"\x00": None}})
-    out = pd.DataFrame({"kind": "pair", "part": part, "pid": counts["pid"],
-                        "from_status": _none(counts["from_status"]), "to_status": _none(counts["to_status"]),
-                        "n": counts["n"].astype("int64")})
+    # Integer codes: plugs and statuses (NULL is its own code) keep the
+    # counting in numpy.
+    pid_codes, pids = pd.factorize(df["pid"], use_na_sentinel=False)
+    status_codes, statuses = pd.factorize(df["plug_status"], use_na_sentinel=False)
+    n_status = max(len(statuses), 1)
+    same = pid_codes[1:] == pid_codes[:-1]
+    key = (pid_codes[1:][same].astype(np.int64) * n_status + status_codes[:-1][same]) * n_status \
+        + status_codes[1:][same]
+    keys, counts = np.unique(key, return_counts=True)
+    to_code = keys % n_status
+    from_code = (keys // n_status) % n_status
+    pid_code = keys // (n_status * n_status)
+    values = np.asarray(statuses, dtype=object)
+    out = pd.DataFrame({"kind": "pair", "part": part, "pid": np.asarray(pids, dtype=object)[pid_code],
+                        "from_status": _none(pd.Series(values[from_code], dtype=object)),
+                        "to_status": _none(pd.Series(values[to_code], dtype=object)),
+                        "n": counts.astype("int64")})
     first, last = df.iloc[0], df.iloc[-1]
     bounds = pd.DataFrame({"kind": ["head", "tail"], "part": [part, part], "pid": [first["pid"], last["pid"]],
                            "from_status": [None, last["plug_status"]],
@@ -109,34 +116,30 @@ def _run_scan(status: str):
         df = _frames(batches)
         if df.empty:
             return
+        n = len(df)
         hit = df["plug_status"].eq(status).fillna(False).to_numpy(dtype=bool)
-        new_pid = ~df["pid"].eq(df["pid"].shift(1)).to_numpy()
-        # A run starts at a hit whose predecessor is a miss or another plug.
+        pid_codes, _ = pd.factorize(df["pid"], use_na_sentinel=False)
+        same_as_prev = np.concatenate([[False], pid_codes[1:] == pid_codes[:-1]])
+        same_as_next = np.concatenate([pid_codes[:-1] == pid_codes[1:], [False]])
         prev_hit = np.concatenate([[False], hit[:-1]])
-        starts = hit & (new_pid | ~prev_hit)
-        run_id = np.cumsum(starts)
-        rows = pd.DataFrame({"pid": df["pid"][hit].to_numpy(), "ts": df["ts"][hit].to_numpy(),
-                             "run": run_id[hit], "idx": np.nonzero(hit)[0]})
-        n = len(df)
-        if len(rows):
-            runs = rows.groupby("run", sort=True).agg(pid=("pid", "first"), start_ts=("ts", "min"),
-                                                      end_ts=("ts", "max"), readings=("ts", "size"),
-                                                      first_idx=("idx", "min"), last_idx=("idx", "max"))
-            out = pd.DataFrame({"kind": "run", "part": part, "pos": runs["first_idx"].astype("int64").to_numpy(),
-                                "pid": runs["pid"].to_numpy(),
-                                "start_ts": runs["start_ts"].to_numpy(), "end_ts": runs["end_ts"].to_numpy(),
-                                "readings": runs["readings"].astype("int64").to_numpy(),
-                                "at_head": (runs["first_idx"] == 0).to_numpy(),
-                                "at_tail": (runs["last_idx"] == n - 1).to_numpy()})
-        else:
-            out = pd.DataFrame(columns=["kind", "part", "pos", "pid", "start_ts", "end_ts", "readings",
-                                        "at_head", "at_tail"])
+        next_hit = np.concatenate([hit[1:], [False]])
+        # Runs are maximal stretches of hits of one plug: they start at a hit
+        # not continuing a run and end at a hit not continued; both lists are
+        # in scan order, so the i-th start pairs with the i-th end.
+        starts = np.flatnonzero(hit & ~(prev_hit & same_as_prev))
+        ends = np.flatnonzero(hit & ~(next_hit & same_as_next))
+        ts = df["ts"]
+        out = pd.DataFrame({"kind": "run", "part": part, "pos": starts.astype("int64"),
+                            "pid": df["pid"].to_numpy(dtype=object)[starts],
+                            "start_ts": ts.iloc[starts].to_numpy(), "end_ts": ts.iloc[ends].to_numpy(),
+                            "readings": (ends - starts + 1).astype("int64"),
+                            "at_head": starts == 0, "at_tail": ends == n - 1})
         # Every non-empty partition marks its last row: plug and whether it is a hit.
         last = df.iloc[-1]
         marker = pd.DataFrame({"kind": ["tail"], "part": [part], "pos": [n], "pid": [last["pid"]],
                                "start_ts": [last["ts"]], "end_ts": [last["ts"]], "readings": [0],
                                "at_head": [False], "at_tail": [bool(hit[-1])]})
-        yield pd.concat([out, marker], ignore_index=True)
+        yield pd.concat([out, marker], ignore_index=True) if len(out) else marker
     return scan
 
 
