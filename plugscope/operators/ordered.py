@@ -2,8 +2,9 @@
 
 A window partitioned by ``pid`` sorts one plug's whole history in one task.
 Here the readings are instead range-partitioned on the full order (pid, ts,
-plug_status NULL first, station_id), so the history of a plug holding a
-large share of all readings is split over several tasks.  Each sorted
+plug_status NULL first, station_id, then the other columns), so the history
+of a plug holding a large share of all readings is split over several tasks,
+and exact repeats end up adjacent, where the scan drops them.  Each sorted
 partition is scanned once with ``mapInPandas``: it emits what it can decide
 alone (pair counts, complete runs) plus its boundary rows.  Pairs and runs
 that cross a partition boundary are then stitched from the boundary rows,
@@ -20,16 +21,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SEQ_COLUMNS = ["pid", "ts", "plug_status", "station_id"]
+SEQ_COLUMNS = ["pid", "ts", "plug_status", "station_id", "current", "power", "format"]
 
 
 def _order():
+    """The sequence order, then the remaining columns so that exact repeats
+    are adjacent (and always in the same range partition)."""
     return [F.col("pid").asc(), F.col("ts").asc(), F.col("plug_status").asc_nulls_first(),
-            F.col("station_id").asc()]
+            F.col("station_id").asc_nulls_first(), F.col("current").asc_nulls_first(),
+            F.col("power").asc_nulls_first(), F.col("format").asc_nulls_first()]
 
 
 def range_sorted(readings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Readings range-partitioned and sorted on the sequence order.
+    """Plug rows range-partitioned and sorted on the sequence order.
 
     Without an explicit count, adaptive execution sizes the range partitions
     from the data (coalescing small ones).
@@ -41,10 +45,18 @@ def range_sorted(readings: DataFrame, partitions: int | None = None) -> DataFram
 
 
 def _frames(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """The partition's rows in order, exact repeats (adjacent after the sort) dropped."""
     parts = [b for b in batches if len(b)]
     if not parts:
         return pd.DataFrame(columns=SEQ_COLUMNS)
-    return pd.concat(parts, ignore_index=True)
+    df = pd.concat(parts, ignore_index=True)
+    prev = df.shift(1)
+    repeat = np.ones(len(df), dtype=bool)
+    for col in SEQ_COLUMNS:
+        a, b = df[col], prev[col]
+        repeat &= ((a == b) | (a.isna() & b.isna())).to_numpy(dtype=bool)
+    repeat[0] = False
+    return df[~repeat].reset_index(drop=True)
 
 
 def _none(series: pd.Series) -> pd.Series:
@@ -88,7 +100,8 @@ def _transition_scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def transition_counts(readings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Per (pid, from_status, to_status): transitions between consecutive readings."""
+    """Per (pid, from_status, to_status): transitions between consecutive
+    distinct readings (exact repeats count once; no separate distinct pass)."""
     scanned = range_sorted(readings, partitions).mapInPandas(_transition_scan, TRANSITION_SCHEMA)
     scanned = scanned.checkpoint(eager=True) if _can_checkpoint(readings) else scanned
     inner = scanned.where(F.col("kind") == "pair").select("pid", "from_status", "to_status", "n")
@@ -144,8 +157,8 @@ def _run_scan(status: str):
 
 
 def status_runs(readings: DataFrame, status: str, partitions: int | None = None) -> DataFrame:
-    """Maximal runs of consecutive readings with ``status`` per pid:
-    pid, start_ts, end_ts, readings."""
+    """Maximal runs of consecutive distinct readings with ``status`` per pid:
+    pid, start_ts, end_ts, readings (exact repeats count once)."""
     scanned = range_sorted(readings, partitions).mapInPandas(_run_scan(status), RUN_SCHEMA)
     scanned = scanned.checkpoint(eager=True) if _can_checkpoint(readings) else scanned
     runs = scanned.where(F.col("kind") == "run")

@@ -19,14 +19,14 @@ STUCK_MIN_READINGS = 8
 def plug_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often plugs move from one raw status to another between consecutive
     readings (range-partitioned scan: a plug with many readings spans tasks)."""
-    per_plug = transition_counts(distinct_readings(read_table(spark, root, "plug")))
+    per_plug = transition_counts(read_table(spark, root, "plug"))
     return per_plug.groupBy("from_status", "to_status").agg(
         F.sum("n").cast("long").alias("transitions"), F.count(F.lit(1)).alias("plugs"))
 
 
 def charging_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive charging readings of each plug (range-partitioned scan)."""
-    return status_runs(distinct_readings(read_table(spark, root, "plug")), CHARGING)
+    return status_runs(read_table(spark, root, "plug"), CHARGING)
 
 
 def detect_stuck_plugs(spark: SparkSession, root: str) -> DataFrame:

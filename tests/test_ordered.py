@@ -7,6 +7,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from plugscope.operators.ordered import status_runs, transition_counts
 
@@ -47,7 +48,10 @@ def _brute(rows):
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_scans_match_brute_force(spark, seed):
     rows = _made_up_readings(seed)
-    df = spark.createDataFrame(rows, "pid STRING, ts TIMESTAMP, plug_status STRING, station_id STRING")
+    schema = "pid STRING, ts TIMESTAMP, plug_status STRING, station_id STRING"
+    # Exact repeats of some rows: the scans must count them once.
+    df = spark.createDataFrame(rows + rows[::5], schema).select(
+        "*", F.lit("AC").alias("current"), F.lit(22.0).alias("power"), F.lit(None).cast("string").alias("format"))
     want_pairs, want_runs = _brute(rows)
     got_pairs = {(r["pid"], r["from_status"], r["to_status"]): r["n"]
                  for r in transition_counts(df, partitions=7).collect()}
@@ -59,9 +63,9 @@ def test_scans_match_brute_force(spark, seed):
 
 def test_hot_plug_spans_partitions(spark):
     rows = _made_up_readings(4)
-    df = spark.createDataFrame(rows, "pid STRING, ts TIMESTAMP, plug_status STRING, station_id STRING")
+    df = spark.createDataFrame(rows, "pid STRING, ts TIMESTAMP, plug_status STRING, station_id STRING").select(
+        "*", F.lit("AC").alias("current"), F.lit(22.0).alias("power"), F.lit("CABLE").alias("format"))
     from plugscope.operators.ordered import range_sorted
-    from pyspark.sql import functions as F
     parts = (range_sorted(df, 7).where(F.col("pid") == "hot")
              .select(F.spark_partition_id().alias("p")).distinct().count())
     assert parts >= 3
