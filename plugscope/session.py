@@ -36,6 +36,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def cluster_settings(executors: int, cores_per_executor: int) -> dict[str, str]:
+    """Session settings the jobs are designed for on a large cluster.
+
+    * Adaptive execution sizes shuffles at run time (coalescing small
+      partitions, splitting skewed join partitions) from a generous initial
+      partition count (about three per core).
+    * Input splits of 256 MiB keep scan tasks few but not huge.
+    * Streaming state (exact de-duplication for charging sessions, windowed
+      counts) lives in RocksDB, so it can exceed executor memory.
+    """
+    shuffle = max(200, 3 * executors * cores_per_executor)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def local_session(cores: int = 8, checkpoint_dir: str | None = None,
                   app: str = "plugscope") -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE on, no UI)."""
