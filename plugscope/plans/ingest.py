@@ -107,7 +107,7 @@ def ingest_zones(spark: SparkSession, pages: DataFrame, places: DataFrame, wareh
         known = tables.read_warehouse_table(spark, wh, "station")
         stored = known if stored is None else stored.select("sid").unionByName(known.select("sid"))
     added = new_stations(history, stored)
-    tables.append_rows(added, schemas.STATION_COLUMNS, f"{wh}/station")
+    tables.save_rows(added, "station", wh)
 
     sweep_key = F.unix_seconds("ts")
     tables.write_partitions(history.withColumn("dt", utc_date("ts")).withColumn("sweep", sweep_key),
@@ -158,18 +158,18 @@ def current_station_status(spark: SparkSession, root: str,
 
 
 def insert_new_stations(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Station rows a zone load must add (ids the station table lacks), appended
-    to a copy of the station table; a second run adds nothing."""
+    """Station rows a zone load must add (ids the station table lacks), from
+    their first occurrence; they are appended to the warehouse's station
+    table, and a second run adds nothing."""
     pages, places, index = load_sources(spark, root)
     stored = read_table(spark, root, "station")
     ensure_checkpoint_dir(spark)
     added = new_stations(station_snapshots(pages, places, index), stored).checkpoint(eager=True)
     wh = warehouse or new_work_dir(spark, "station-insert")
-    target = f"{wh}/station"
     known = stored
     if tables.warehouse_has(spark, wh, "station"):
         known = stored.select("sid").unionByName(tables.read_warehouse_table(spark, wh, "station").select("sid"))
-    tables.append_rows(tables.not_stored(added, known, ["sid"]), schemas.STATION_COLUMNS, target)
+    tables.save_rows(tables.not_stored(added, known, ["sid"]), "station", wh)
     return added
 
 

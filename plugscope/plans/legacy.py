@@ -59,7 +59,7 @@ def ingest_legacy(spark: SparkSession, pages: DataFrame, places: DataFrame, ware
     for name, df, key in (("legacy_station", stations, "sid"), ("connector", connectors, "cid")):
         if tables.warehouse_has(spark, wh, name):
             df = tables.not_stored(df, tables.read_warehouse_table(spark, wh, name), [key])
-        tables.append_rows(df, df.columns, f"{wh}/{name}")
+        tables.save_rows(df, name, wh)
     return stations
 
 

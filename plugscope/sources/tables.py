@@ -65,6 +65,24 @@ def append_rows(df: DataFrame, columns: Sequence[str], path: str,
     writer.parquet(path)
 
 
+# Fixed column lists of the tables the loaders write.
+TABLE_COLUMNS = {
+    "station": schemas.STATION_COLUMNS,
+    "station_history": [*schemas.STATION_COLUMNS, "ts"],
+    "plug": schemas.PLUG_COLUMNS,
+    "legacy_station": schemas.LEGACY_STATION_COLUMNS,
+    "connector": schemas.CONNECTOR_COLUMNS,
+}
+
+
+def save_rows(df: DataFrame, table: str, warehouse: str, partition_by: Sequence[str] = ()) -> None:
+    """Appends ``df`` to a loader table in ``warehouse`` with the table's
+    fixed column list; an unknown table name raises ``ValueError``."""
+    if table not in TABLE_COLUMNS:
+        raise ValueError(f"unknown table {table!r}")
+    append_rows(df, TABLE_COLUMNS[table], f"{warehouse.rstrip('/')}/{table}", partition_by)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     """One row per key: the least by ``order`` (columns or expressions).
 

@@ -267,3 +267,10 @@ def test_legacy_json_landing(spark):
     assert st == [(1, "DE", "Stuttgart", "BW", 0.25), (2, "FR", "Strasbourg", "Alsace", 1.0)]
     conn = sorted(tuple(r) for r in legacy.legacy_connectors(chosen).collect())
     assert conn == [(10, "22kW", "AC", 1), (11, "50kW", "DC", 1)]
+
+
+def test_save_rows_rejects_unknown_tables(spark):
+    from plugscope.sources.tables import save_rows
+    df = spark.createDataFrame([(1,)], "x INT")
+    with pytest.raises(ValueError):
+        save_rows(df, "stations", tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
