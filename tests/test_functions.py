@@ -86,3 +86,12 @@ def test_within_radius_matches_brute_force(spark):
     want = sorted((p, t) for p, pl, pn in points for t, tl, tn in targets
                   if math.sqrt((pl - tl) ** 2 + (pn - tn) ** 2) <= 0.1)
     assert got == want
+
+
+def test_cluster_settings():
+    from plugscope.session import cluster_settings
+    conf = cluster_settings(1000, 8)
+    assert conf["spark.sql.adaptive.enabled"] == "true"
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(conf["spark.sql.shuffle.partitions"]) == 24000
+    assert conf["spark.sql.session.timeZone"] == "UTC"
