@@ -56,12 +56,21 @@ def stations_within_radius(spark: SparkSession, root: str, radius: float = WITHI
 
 def coverage_gaps(spark: SparkSession, root: str, radius: float = GAP_RADIUS) -> DataFrame:
     """German places without a stored station within ``radius``, with the
-    distance to the nearest one (NULL when there are no stations)."""
-    places = read_table(spark, root, "places")
-    found = _nearest_station(places, read_table(spark, root, "station"))
-    gaps = found.where(F.col("distance").isNull() | (F.col("distance") > F.lit(radius)))
-    return (german_places(places).select("place_id", "name", "admin1")
-            .join(gaps.select("place_id", F.col("distance").alias("nearest_distance")), "place_id", "inner"))
+    distance to the nearest one (NULL when there are no stations).
+
+    A radius join first rules out the covered places; the nearest-station
+    search then runs only for the gaps.
+    """
+    places = german_places(read_table(spark, root, "places"))
+    stations = stored_station_points(read_table(spark, root, "station"))
+    pts = places.select("place_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
+    covered = within_radius(pts, stations, radius, key=["place_id"], target_lat="latitude",
+                            target_lon="longitude").select("place_id").distinct()
+    gaps = pts.join(covered, "place_id", "left_anti")
+    found = nearest(gaps, stations, key=["place_id"], target_lat="latitude", target_lon="longitude",
+                    rank=["sid"])
+    return (places.select("place_id", "name", "admin1")
+            .join(found.select("place_id", F.col("distance").alias("nearest_distance")), "place_id", "inner"))
 
 
 def station_density_grid(spark: SparkSession, root: str, size: float = GRID_CELL) -> DataFrame:
