@@ -385,3 +385,16 @@ SELECT state, city, CAST(count(*) AS BIGINT) AS stations,
        CAST(dense_rank() OVER (PARTITION BY state ORDER BY count(*) DESC) AS INTEGER) AS rank
 FROM station GROUP BY state, city
 """
+
+# Brute force on purpose: every pair of stations sharing a plug, then the
+# transitive closure; the job itself propagates labels over (plug, station) edges.
+STATION_GROUPS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT a.station_id AS s, b.station_id AS t FROM plug a JOIN plug b ON a.pid = b.pid),
+reach(s, t) AS (
+  SELECT s, t FROM edges
+  UNION
+  SELECT r.s, e.t FROM reach r JOIN edges e ON r.t = e.s)
+SELECT s AS station_id, min(t) AS group_id, CAST(count(DISTINCT t) AS BIGINT) AS group_size
+FROM reach GROUP BY s
+"""

@@ -25,6 +25,7 @@ CASES = [
     (history.plug_station_moves, history.PLUG_MOVES_SQL),
     (history.city_name_collisions, history.CITY_COLLISIONS_SQL),
     (history.rank_cities_in_state, history.RANK_CITIES_SQL),
+    (history.station_groups_by_shared_plugs, history.STATION_GROUPS_SQL),
     (quality.dedupe_plug_readings, quality.DEDUPED_READINGS_SQL),
     (quality.quarantine_plug_readings, quality.QUARANTINED_READINGS_SQL),
     (quality.retain_plug_history, quality.RETAINED_READINGS_SQL),
