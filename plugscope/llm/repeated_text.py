@@ -30,7 +30,9 @@ GRAM = 32
 #: are counted one by one instead.
 TOGETHER = 50_000
 #: Bytes of runs sorted at a time, and bits of a place within a slice.
-SORTED_BYTES, PLACE_BITS = 1 << 20, 24
+SORTED_BYTES, PLACE_BITS = 1 << 19, 24
+#: Bytes hashed at a time; the hashes take many times as much.
+SLICE = 1 << 20
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -96,7 +98,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     """(id, text_hash, gram, whole, first, last) for all runs of all texts."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in text_slices(batch.column(2)):
+            for row, texts in text_slices(batch.column(2), SLICE):
                 owner, first, last, gram = window_runs(texts, length)
                 whole = [xxhash.xxh3_64_intdigest(texts[t][a:b + length]) for t, a, b in
                          zip(owner.tolist(), first.tolist(), last.tolist())]
