@@ -10,6 +10,8 @@ bounded however many readings a station or state holds:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,11 @@ QUANTILE_ACCURACY = 10_000
 # Heavy hitters: report stations whose estimated count is at least
 # HEAVY_SHARE of all readings.  With 65,536 tracked items the sketch's count
 # error stays near 1e-4 * N, far inside 0.001 * N, so every station with
-# 1% of readings passes and none with 0.5% does.  At most
-# 1 / (HEAVY_SHARE - 0.001) < 154 stations can pass, so asking the sketch for
-# its top 256 never cuts a qualifying station off.
+# 1% of readings passes and none with 0.5% does.  Smaller shares track more
+# items, and the sketch is asked for all stations that can hold such a share.
 HEAVY_SHARE = 0.0075
-TOP_K_ITEMS = 256
 TOP_K_TRACKED = 65_536
+MAX_TRACKED, MAX_ITEMS = 1_000_000, 100_000
 
 
 def approx_distinct_plugs_per_state(spark: SparkSession, root: str) -> DataFrame:
@@ -50,12 +51,19 @@ def approx_power_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_stations(spark: SparkSession, root: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """Heavy-hitter stations by readings, found in one bounded-memory pass."""
+    """Heavy-hitter stations by readings, found in one bounded-memory pass.
+
+    ``share``: least part of all readings, 0.00002 or more.
+    """
+    items = math.ceil(1.5 / share)
+    if items > MAX_ITEMS:
+        raise ValueError(f"share must be at least {1.5 / MAX_ITEMS}")
+    tracked = min(MAX_TRACKED, max(TOP_K_TRACKED, 100 * items))
     plug = read_table(spark, root, "plug")
-    sketch = F.expr(f"approx_top_k(station_id, {TOP_K_ITEMS}, {TOP_K_TRACKED})")
+    sketch = F.expr(f"approx_top_k(station_id, {items}, {tracked})")
     top = plug.agg(sketch.alias("top"), F.count(F.lit(1)).alias("n"))
-    items = top.select("n", F.explode("top").alias("t")).select(
+    found = top.select("n", F.explode("top").alias("t")).select(
         F.col("t.item").alias("station_id"), F.col("t.count").cast("long").alias("est_readings"), "n")
-    return (items.where(F.col("est_readings") >= F.col("n") * F.lit(share))
+    return (found.where(F.col("est_readings") >= F.col("n") * F.lit(share))
             .select("station_id", "est_readings",
                     (F.col("est_readings") / F.col("n")).alias("est_share")))

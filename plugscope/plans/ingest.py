@@ -115,8 +115,7 @@ def ingest_zones(spark: SparkSession, pages: DataFrame, places: DataFrame, wareh
     tables.write_partitions(plugs.withColumn("dt", utc_date("ts")).withColumn("sweep", sweep_key),
                             f"{wh}/plug", ["dt", "sweep"])
     missing = missing_zone_pages_of(index if index is not None else pages)
-    tables.write_partitions(missing.withColumn("sweep", F.unix_seconds("sweep_ts")),
-                            f"{wh}/missing_pages", ["sweep"])
+    _replace_missing(spark, missing, index if index is not None else pages, f"{wh}/missing_pages")
     return {
         "station": added,
         "station_history": tables.read_warehouse_table(spark, wh, "station_history"),
@@ -124,6 +123,16 @@ def ingest_zones(spark: SparkSession, pages: DataFrame, places: DataFrame, wareh
     }
 
 
+def _replace_missing(spark: SparkSession, missing: DataFrame, loaded: DataFrame, path: str) -> None:
+    """Stores the missing pages of the loaded sweeps, of which there may be none
+    left, beside those of other sweeps."""
+    sweep = F.unix_seconds("sweep_ts").alias("sweep")
+    rows = missing.select("*", sweep)
+    stored = tables.read_written(spark, path, ", ".join(f"`{n}` {t}" for n, t in rows.dtypes))
+    others = stored.join(loaded.select(sweep).distinct(), "sweep", "left_anti").select(*rows.columns)
+    tables.replace_table(others.unionByName(rows).checkpoint(), path, ["sweep"])
+
+
 # ---------------------------------------------------------------- jobs of (spark, root)
 
 def ingest_zone_sweeps(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -145,7 +154,7 @@ def zone_station_snapshots(spark: SparkSession, root: str, warehouse: str | None
     snaps = station_snapshots(pages, places, index)
     out = new_work_dir(spark, "station-history") if warehouse is None else f"{warehouse}/station_history"
     tables.write_partitions(snaps.withColumn("dt", utc_date("ts")), out, ["dt"])
-    return spark.read.parquet(out).select(*schemas.STATION_COLUMNS, "ts")
+    return tables.read_written(spark, out, f"{schemas.STATION_TABLE_DDL}, ts TIMESTAMP")
 
 
 def current_station_status(spark: SparkSession, root: str,
@@ -266,6 +275,19 @@ def geocode_zone_points(spark: SparkSession, root: str) -> DataFrame:
     return geocode_points(zones.select(lat.alias("latitude"), lon.alias("longitude")), places)
 
 
+def utilization_per_city_current(spark: SparkSession, root: str,
+                                 as_of: dt.date | str = CURRENT_AS_OF) -> DataFrame:
+    """Trailing-day plug usage per city from fresh data: stored and landed
+    readings, joined to each landed station's latest snapshot."""
+    from plugscope.plans.reports import average_utilization
+
+    pages, places, index = load_sources(spark, root)
+    stations = latest_snapshots(station_snapshots(pages, places, index)).select(*schemas.STATION_COLUMNS)
+    landed = plug_readings(pages, places, index).select(*schemas.PLUG_COLUMNS)
+    readings = read_table(spark, root, "plug").select(*schemas.PLUG_COLUMNS).unionByName(landed)
+    return average_utilization(stations, readings, "city", 1, as_of)
+
+
 # ---------------------------------------------------------------- the same results in plain SQL (brute force)
 # The SQL below states the same results without the grid join: every point is
 # compared with every place.  Tests run it on DuckDB over the same tables.

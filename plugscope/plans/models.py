@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plugscope.functions.calendar import in_utc_days, utc_date, utc_hour
 from plugscope.functions.status import CHARGING, is_status
 from plugscope.plans.history import LAST_WEEK, _region_counts
+from plugscope.plans.reports import REPORT_AS_OF
 from plugscope.plans.spatial import stored_station_points
 from plugscope.sources.tables import read_table
 
@@ -136,27 +137,26 @@ def station_clusters_kmeans(spark: SparkSession, root: str, k: int = CLUSTERS) -
 # ---------------------------------------------------------------- forecast
 
 def forecast_city_utilization(spark: SparkSession, root: str, horizon: int = FORECAST_DAYS,
-                              lookback: int = FORECAST_LOOKBACK) -> DataFrame:
+                              lookback: int = FORECAST_LOOKBACK, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Next ``horizon`` days of each city's daily charging share.
 
     Seasonal-naive by weekday: the forecast for a day is the city's charging
-    share on the same weekday over the ``lookback`` days before its last
-    day, falling back to its share over the whole lookback.
+    share on the same weekday over the ``lookback`` days up to ``as_of``,
+    falling back to its share over them all.  Every city with readings in that
+    time gets the same days; later, misdated readings are left out.
     """
     plug, station = read_table(spark, root, "plug"), read_table(spark, root, "station")
-    daily = _region_counts(plug.withColumn("day", utc_date("ts")), station, "city", ["day"])
-    last = daily.groupBy("city").agg(F.max("day").alias("last_day"))
-    recent = (daily.join(last, "city", "left")
-              .where(F.col("day") > F.date_sub("last_day", lookback))
+    plug = plug.where(in_utc_days("ts", as_of - dt.timedelta(days=lookback - 1), as_of))
+    recent = (_region_counts(plug.withColumn("day", utc_date("ts")), station, "city", ["day"])
               .withColumn("dow", F.dayofweek("day")))
     by_dow = recent.groupBy("city", "dow").agg(
         F.try_divide(F.sum("charging").cast("double"), F.sum("readings")).alias("dow_share"))
     overall = recent.groupBy("city").agg(
         F.try_divide(F.sum("charging").cast("double"), F.sum("readings")).alias("overall_share"),
         F.count(F.lit(1)).alias("basis_days"))
-    targets = last.select("city", F.explode(F.sequence(F.date_add("last_day", 1),
-                                                      F.date_add("last_day", horizon))).alias("day"))
-    targets = targets.withColumn("dow", F.dayofweek("day"))
-    return (targets.join(by_dow, ["city", "dow"], "left").join(overall, "city", "left")
-            .select("city", "day", F.coalesce("dow_share", "overall_share").alias("forecast_share"),
+    day = F.explode(F.sequence(F.lit(as_of + dt.timedelta(days=1)), F.lit(as_of + dt.timedelta(days=horizon)))).alias("day")
+    targets = overall.select("city", "overall_share", "basis_days", day).withColumn("dow", F.dayofweek("day")).alias("t")
+    same_day = F.col("t.city").eqNullSafe(F.col("w.city")) & (F.col("t.dow") == F.col("w.dow"))
+    return (targets.join(by_dow.alias("w"), same_day, "left")
+            .select("t.city", "day", F.coalesce("dow_share", "overall_share").alias("forecast_share"),
                     "basis_days"))

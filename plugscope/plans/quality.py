@@ -34,7 +34,7 @@ def dedupe_plug_readings(spark: SparkSession, root: str, out: str | None = None)
     out = out or new_work_dir(spark, "plug-dedup")
     tables.write_partitions(dedupe(read_table(spark, root, "plug")).withColumn("dt", utc_date("ts")),
                             out, ["dt"])
-    return spark.read.parquet(out).select(*schemas.PLUG_COLUMNS)
+    return tables.read_written(spark, out, schemas.PLUG_TABLE_DDL)
 
 
 def quarantine_reason(as_of: dt.date = QUARANTINE_AS_OF):
@@ -60,7 +60,8 @@ def quarantine_plug_readings(spark: SparkSession, root: str, out: str | None = N
     # One pass over the history writes both tables: kind=clean and kind=quarantine.
     (tables.rebalanced(marked.withColumn("kind", kind), ["kind", "dt"])
      .write.mode("overwrite").partitionBy("kind", "dt").parquet(out))
-    return spark.read.parquet(f"{out}/kind=quarantine").select(*schemas.PLUG_COLUMNS, "reason")
+    written = tables.read_written(spark, out, f"{schemas.PLUG_TABLE_DDL}, reason STRING, kind STRING")
+    return written.where("kind = 'quarantine'").select(*schemas.PLUG_COLUMNS, "reason")
 
 
 def retain_days(plug: DataFrame, days: int = RETAIN_DAYS, as_of: dt.date | str | None = None) -> DataFrame:
@@ -70,12 +71,12 @@ def retain_days(plug: DataFrame, days: int = RETAIN_DAYS, as_of: dt.date | str |
 
 def retain_plug_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keeps the last 30 days of plug history and writes them as the retained
-    table (partitioned by date, so older dates have no partitions)."""
+    table partitioned by date.  ``out`` may hold an earlier history: its older
+    dates are removed."""
     out = out or new_work_dir(spark, "plug-retained")
     kept = retain_days(read_table(spark, root, "plug"), RETAIN_DAYS, RETAIN_AS_OF)
-    (tables.rebalanced(kept.withColumn("dt", utc_date("ts")), ["dt"])
-     .write.mode("overwrite").partitionBy("dt").parquet(out))
-    return spark.read.parquet(out).select(*schemas.PLUG_COLUMNS)
+    tables.replace_table(kept.withColumn("dt", utc_date("ts")), out, ["dt"])
+    return tables.read_written(spark, out, schemas.PLUG_TABLE_DDL)
 
 
 def status_spellings(spark: SparkSession, root: str) -> DataFrame:

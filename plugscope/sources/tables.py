@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plugscope import schemas
 
@@ -41,7 +42,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Scan a table written by the loaders into ``warehouse``."""
-    return spark.read.parquet(f"{warehouse.rstrip('/')}/{name}")
+    path = f"{warehouse.rstrip('/')}/{name}"
+    if name == "station_history":
+        return read_written(spark, path, f"{schemas.STATION_TABLE_DDL}, ts TIMESTAMP, page BIGINT, zone_pos INT, "
+                                         "station_pos INT, dt DATE, sweep BIGINT")
+    if name == "plug":
+        return read_written(spark, path, f"{schemas.PLUG_TABLE_DDL}, dt DATE, sweep BIGINT")
+    return spark.read.parquet(path)
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a table that a job has written to ``path``, none if the job had
+    none to write: such a write leaves no files, or not even the folder."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def warehouse_has(spark: SparkSession, warehouse: str, name: str) -> bool:
@@ -131,6 +149,13 @@ def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replaces a whole partitioned table: partitions that ``df`` lacks go,
+    whatever overwrite mode the session has."""
+    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).parquet(path))
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Dynamic partition overwrite: replaces only the partitions ``df`` holds.
 
