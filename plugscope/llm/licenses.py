@@ -140,9 +140,11 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train_on(docs: DataFrame, text_col: str = "text") -> NoticeModel:
-    """A model that has seen up to ORDINARY paragraphs of the corpus, chosen by hash."""
+    """A model that has seen about ORDINARY paragraphs of the corpus at most, chosen by hash."""
     lines = docs.select(F.explode(F.split(F.col(text_col), "\n")).alias("line")).where(F.length("line").between(1, 2_000))
-    chosen = lines.select(utf8("line").alias("line"), F.xxhash64("line").alias("h")).distinct().orderBy("h").limit(ORDINARY)
+    share = ORDINARY / max(ORDINARY, lines.count())
+    some = F.pmod(F.xxhash64("line"), F.lit(1 << 40)) < int(share * (1 << 40))
+    chosen = lines.where(some).select(utf8("line").alias("line")).distinct().orderBy("line")
     return NoticeModel([words[:PIECE] for r in chosen.collect() if (words := words_of(bytes(r["line"])))])
 
 
