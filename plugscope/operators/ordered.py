@@ -1,184 +1,74 @@
-"""Skew-proof sequence scans: transitions and runs over each plug's readings.
+"""Sequence scans: status transitions and runs over each plug's readings.
 
-A window partitioned by ``pid`` sorts one plug's whole history in one task.
-Here the readings are instead range-partitioned on the full order (pid, ts,
-plug_status NULL first, station_id, then the other columns), so the history
-of a plug holding a large share of all readings is split over several tasks,
-and exact repeats end up adjacent, where the scan drops them.  Each sorted
-partition is scanned once with ``mapInPandas``: it emits what it can decide
-alone (pair counts, complete runs) plus its boundary rows.  Pairs and runs
-that cross a partition boundary are then stitched from the boundary rows,
-at most a few per partition, in one small ordered pass.
+A window over a plug sorts its whole history in one task.  Here the readings
+are dealt by plug and day: windows see one day of one plug, and only the ends
+of the days are then joined up along the plug.  The history of a plug with a
+large share of all readings is so spread over many tasks, and exact repeats
+fall on the same day, where they are dropped without a shuffle of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plugscope.functions.calendar import utc_date
+
 SEQ_COLUMNS = ["pid", "ts", "plug_status", "station_id", "current", "power", "format"]
 
 
 def _order():
-    """The sequence order, then the remaining columns so that exact repeats
-    are adjacent (and always in the same range partition)."""
-    return [F.col("pid").asc(), F.col("ts").asc(), F.col("plug_status").asc_nulls_first(),
-            F.col("station_id").asc_nulls_first(), F.col("current").asc_nulls_first(),
-            F.col("power").asc_nulls_first(), F.col("format").asc_nulls_first()]
-
-
-def range_sorted(readings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Plug rows range-partitioned and sorted on the sequence order.
-
-    Without an explicit count, adaptive execution sizes the range partitions
-    from the data (coalescing small ones).
-    """
-    cols = readings.select(*SEQ_COLUMNS)
-    parted = (cols.repartitionByRange(partitions, *_order()) if partitions
-              else cols.repartitionByRange(*_order()))
-    return parted.sortWithinPartitions(*_order())
-
-
-def _frames(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """The partition's rows in order, exact repeats (adjacent after the sort) dropped."""
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return pd.DataFrame(columns=SEQ_COLUMNS)
-    df = pd.concat(parts, ignore_index=True)
-    prev = df.shift(1)
-    repeat = np.ones(len(df), dtype=bool)
-    for col in SEQ_COLUMNS:
-        a, b = df[col], prev[col]
-        repeat &= ((a == b) | (a.isna() & b.isna())).to_numpy(dtype=bool)
-    repeat[0] = False
-    return df[~repeat].reset_index(drop=True)
-
-
-def _none(series: pd.Series) -> pd.Series:
-    return series.astype(object).where(series.notna(), None)
+    """The sequence order, then the remaining columns to make it complete."""
+    return [F.col("ts").asc(), *(F.col(c).asc_nulls_first() for c in SEQ_COLUMNS[2:])]
 
 
-# ---------------------------------------------------------------- transitions
+def daily_sequences(readings: DataFrame) -> DataFrame:
+    """Distinct readings with their UTC ``day``, dealt to tasks by plug and day."""
+    return readings.select(*SEQ_COLUMNS, utc_date("ts").alias("day")).repartition("pid", "day").distinct()
 
-TRANSITION_SCHEMA = "kind STRING, part INT, pid STRING, from_status STRING, to_status STRING, n BIGINT"
 
+def _along_plug(edge: str):
+    """Windows over a plug's rows marked ``edge``; its other rows stay by day."""
+    return Window.partitionBy("pid", edge, F.when(~F.col(edge), F.col("day")))
 
-def _transition_scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    part = TaskContext.get().partitionId()
-    df = _frames(batches)
-    if df.empty:
-        return
-    # Integer codes: plugs and statuses (NULL is its own code) keep the
-    # counting in numpy.
-    pid_codes, pids = pd.factorize(df["pid"], use_na_sentinel=False)
-    status_codes, statuses = pd.factorize(df["plug_status"], use_na_sentinel=False)
-    n_status = max(len(statuses), 1)
-    same = pid_codes[1:] == pid_codes[:-1]
-    key = (pid_codes[1:][same].astype(np.int64) * n_status + status_codes[:-1][same]) * n_status \
-        + status_codes[1:][same]
-    keys, counts = np.unique(key, return_counts=True)
-    to_code = keys % n_status
-    from_code = (keys // n_status) % n_status
-    pid_code = keys // (n_status * n_status)
-    values = np.asarray(statuses, dtype=object)
-    out = pd.DataFrame({"kind": "pair", "part": part, "pid": np.asarray(pids, dtype=object)[pid_code],
-                        "from_status": _none(pd.Series(values[from_code], dtype=object)),
-                        "to_status": _none(pd.Series(values[to_code], dtype=object)),
-                        "n": counts.astype("int64")})
-    first, last = df.iloc[0], df.iloc[-1]
-    bounds = pd.DataFrame({"kind": ["head", "tail"], "part": [part, part], "pid": [first["pid"], last["pid"]],
-                           "from_status": [None, last["plug_status"]],
-                           "to_status": [first["plug_status"], None], "n": [0, 0]})
-    for col in ("from_status", "to_status"):
-        bounds[col] = _none(bounds[col])
-    yield pd.concat([out, bounds], ignore_index=True)
 
+def transition_counts(readings: DataFrame) -> DataFrame:
+    """Per (pid, from_status, to_status): transitions ``n`` between consecutive
+    distinct readings (exact repeats count once)."""
+    day = Window.partitionBy("pid", "day").orderBy(*_order())
+    seen = daily_sequences(readings).select(
+        "pid", "day", F.lag("plug_status").over(day).alias("from_status"), F.col("plug_status").alias("to_status"),
+        (F.row_number().over(day) == 1).alias("opens"), F.lead(F.lit(1)).over(day).isNull().alias("closes"))
+    counts = (seen.groupBy(*seen.columns).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("edge", F.col("opens") | F.col("closes")))
+    # The row before a day's first is the last of the plug's day before.
+    before = F.lag(F.struct("to_status")).over(_along_plug("edge").orderBy("day", "closes"))
+    joined = counts.withColumn("before", before).where(~F.col("opens") | F.col("before").isNotNull())
+    start = F.when(F.col("opens"), F.col("before.to_status")).otherwise(F.col("from_status"))
+    return joined.groupBy("pid", start.alias("from_status"), "to_status").agg(F.sum("n").cast("long").alias("n"))
 
-def transition_counts(readings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Per (pid, from_status, to_status): transitions between consecutive
-    distinct readings (exact repeats count once; no separate distinct pass)."""
-    scanned = range_sorted(readings, partitions).mapInPandas(_transition_scan, TRANSITION_SCHEMA)
-    scanned = scanned.checkpoint(eager=True) if _can_checkpoint(readings) else scanned
-    inner = scanned.where(F.col("kind") == "pair").select("pid", "from_status", "to_status", "n")
-    # Boundary rows, ordered: each non-empty partition contributes its head then its tail.
-    bounds = scanned.where(F.col("kind") != "pair")
-    w = Window.orderBy("part", F.col("kind").asc())   # 'head' < 'tail'; few rows: 2 per partition
-    prev_kind, prev_pid, prev_status = (F.lag(c).over(w) for c in ("kind", "pid", "from_status"))
-    crossing = (bounds.select("kind", "pid", "to_status", prev_kind.alias("pk"), prev_pid.alias("pp"),
-                              prev_status.alias("ps"))
-                .where((F.col("kind") == "head") & (F.col("pk") == "tail") & (F.col("pp") == F.col("pid")))
-                .select("pid", F.col("ps").alias("from_status"), "to_status", F.lit(1).cast("long").alias("n")))
-    return (inner.unionByName(crossing).groupBy("pid", "from_status", "to_status")
-            .agg(F.sum("n").cast("long").alias("n")))
 
-
-# ---------------------------------------------------------------- runs
-
-RUN_SCHEMA = ("kind STRING, part INT, pos BIGINT, pid STRING, start_ts TIMESTAMP, end_ts TIMESTAMP, "
-              "readings BIGINT, at_head BOOLEAN, at_tail BOOLEAN")
-
-
-def _run_scan(status: str):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        df = _frames(batches)
-        if df.empty:
-            return
-        n = len(df)
-        hit = df["plug_status"].eq(status).fillna(False).to_numpy(dtype=bool)
-        pid_codes, _ = pd.factorize(df["pid"], use_na_sentinel=False)
-        same_as_prev = np.concatenate([[False], pid_codes[1:] == pid_codes[:-1]])
-        same_as_next = np.concatenate([pid_codes[:-1] == pid_codes[1:], [False]])
-        prev_hit = np.concatenate([[False], hit[:-1]])
-        next_hit = np.concatenate([hit[1:], [False]])
-        # Runs are maximal stretches of hits of one plug: they start at a hit
-        # not continuing a run and end at a hit not continued; both lists are
-        # in scan order, so the i-th start pairs with the i-th end.
-        starts = np.flatnonzero(hit & ~(prev_hit & same_as_prev))
-        ends = np.flatnonzero(hit & ~(next_hit & same_as_next))
-        ts = df["ts"]
-        out = pd.DataFrame({"kind": "run", "part": part, "pos": starts.astype("int64"),
-                            "pid": df["pid"].to_numpy(dtype=object)[starts],
-                            "start_ts": ts.iloc[starts].to_numpy(), "end_ts": ts.iloc[ends].to_numpy(),
-                            "readings": (ends - starts + 1).astype("int64"),
-                            "at_head": starts == 0, "at_tail": ends == n - 1})
-        # Every non-empty partition marks its last row: plug and whether it is a hit.
-        last = df.iloc[-1]
-        marker = pd.DataFrame({"kind": ["tail"], "part": [part], "pos": [n], "pid": [last["pid"]],
-                               "start_ts": [last["ts"]], "end_ts": [last["ts"]], "readings": [0],
-                               "at_head": [False], "at_tail": [bool(hit[-1])]})
-        yield pd.concat([out, marker], ignore_index=True) if len(out) else marker
-    return scan
-
-
-def status_runs(readings: DataFrame, status: str, partitions: int | None = None) -> DataFrame:
+def status_runs(readings: DataFrame, status: str) -> DataFrame:
     """Maximal runs of consecutive distinct readings with ``status`` per pid:
     pid, start_ts, end_ts, readings (exact repeats count once)."""
-    scanned = range_sorted(readings, partitions).mapInPandas(_run_scan(status), RUN_SCHEMA)
-    scanned = scanned.checkpoint(eager=True) if _can_checkpoint(readings) else scanned
-    runs = scanned.where(F.col("kind") == "run")
-    inside = runs.where(~F.col("at_head") & ~F.col("at_tail")).select("pid", "start_ts", "end_ts", "readings")
-    # Runs touching a partition edge and every partition's tail marker, in scan
-    # order: few rows (at most three per partition), ordered in one task.
-    edge = scanned.where((F.col("kind") == "tail") | F.col("at_head") | F.col("at_tail"))
-    w = Window.orderBy("part", "pos")
-    prev_kind, prev_pid, prev_tail = (F.lag(c).over(w) for c in ("kind", "pid", "at_tail"))
-    # A head run continues the previous partition's last run when that
-    # partition ended on a hit of the same plug.
-    continues = F.col("at_head") & (prev_kind == "tail") & (prev_pid == F.col("pid")) & prev_tail
-    marked = edge.select("*", F.coalesce(continues, F.lit(False)).alias("cont")).where(F.col("kind") == "run")
-    running = Window.orderBy("part", "pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    grouped = marked.withColumn("grp", F.sum((~F.col("cont")).cast("long")).over(running))
-    joined = grouped.groupBy("grp").agg(F.first("pid").alias("pid"), F.min("start_ts").alias("start_ts"),
-                                        F.max("end_ts").alias("end_ts"),
-                                        F.sum("readings").cast("long").alias("readings"))
-    return inside.unionByName(joined.drop("grp"))
-
-
-def _can_checkpoint(df: DataFrame) -> bool:
-    return bool(df.sparkSession.sparkContext.getCheckpointDir())
+    hit = F.coalesce(F.col("plug_status") == status, F.lit(False))
+    whole_day = Window.partitionBy("pid", "day")
+    so_far = whole_day.orderBy(*_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    other = (~hit).cast("long")
+    seen = daily_sequences(readings).select(
+        "pid", "day", F.when(hit, F.col("ts")).alias("ts"), hit.alias("hit"),
+        F.sum(other).over(so_far).alias("breaks"), F.sum(other).over(whole_day).alias("day_breaks"))
+    # One row for each run of a day, and one for the day's end.
+    closes = F.col("breaks") == F.col("day_breaks")
+    parts = (seen.groupBy("pid", "day", "breaks", "day_breaks")
+             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count_if("hit").alias("readings"))
+             .where((F.col("readings") > 0) | closes)
+             .withColumn("edge", (F.col("breaks") == 0) | closes))
+    along = _along_plug("edge").orderBy("day", "breaks")
+    goes_on = (F.col("breaks") == 0) & (F.lag("readings", 1, 0).over(along) > 0)
+    numbered = parts.withColumn("new", (~goes_on).cast("long")).withColumn(
+        "run", F.sum("new").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy("pid", "edge", F.when(~F.col("edge"), F.col("day")).alias("inside"), "run")
+            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+                 F.sum("readings").cast("long").alias("readings"))
+            .where(F.col("readings") > 0).select("pid", "start_ts", "end_ts", "readings"))

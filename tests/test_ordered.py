@@ -1,5 +1,5 @@
-"""Range-partitioned sequence scans against a brute-force scan, with one plug
-holding most rows so that its history spans many partitions."""
+"""Sequence scans against a brute-force scan, with one plug holding most rows
+so that its history spans many partitions."""
 
 from __future__ import annotations
 
@@ -54,10 +54,10 @@ def test_scans_match_brute_force(spark, seed):
         "*", F.lit("AC").alias("current"), F.lit(22.0).alias("power"), F.lit(None).cast("string").alias("format"))
     want_pairs, want_runs = _brute(rows)
     got_pairs = {(r["pid"], r["from_status"], r["to_status"]): r["n"]
-                 for r in transition_counts(df, partitions=7).collect()}
+                 for r in transition_counts(df).collect()}
     assert got_pairs == want_pairs
     got_runs = sorted((r["pid"], r["start_ts"].astimezone(dt.timezone.utc), r["end_ts"].astimezone(dt.timezone.utc),
-                       r["readings"]) for r in status_runs(df, "CHARGING", partitions=7).collect())
+                       r["readings"]) for r in status_runs(df, "CHARGING").collect())
     assert got_runs == want_runs
 
 
@@ -65,9 +65,13 @@ def test_hot_plug_spans_partitions(spark):
     rows = _made_up_readings(4)
     df = spark.createDataFrame(rows, "pid STRING, ts TIMESTAMP, plug_status STRING, station_id STRING").select(
         "*", F.lit("AC").alias("current"), F.lit(22.0).alias("power"), F.lit("CABLE").alias("format"))
-    from plugscope.operators.ordered import range_sorted
-    parts = (range_sorted(df, 7).where(F.col("pid") == "hot")
-             .select(F.spark_partition_id().alias("p")).distinct().count())
+    from plugscope.operators.ordered import daily_sequences
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would be put together
+    try:
+        parts = (daily_sequences(df).where(F.col("pid") == "hot")
+                 .select(F.spark_partition_id().alias("p")).distinct().count())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert parts >= 3
 
 
