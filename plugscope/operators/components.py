@@ -1,12 +1,7 @@
 """Connected components of stations linked through shared plugs.
 
-The graph is bipartite: stations and plugs, with an edge when a plug was
-reported under a station.  Labels (the least station id of a component)
-are propagated by alternating min-aggregations over the edges until no
-label changes.  Only plugs seen under two or more stations can link
-stations, so the iteration runs on that (small) edge set; every other
-station is its own component.  Each round's labels are checkpointed to the
-shared folder, so lineage stays short and a lost executor costs one round.
+A plug reported under several stations links each of them to the least one,
+so a plug seen everywhere adds as many links as stations, not all pairs.
 """
 
 from __future__ import annotations
@@ -14,40 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugscope.session import ensure_checkpoint_dir
-
-
-def linking_edges(pairs: DataFrame) -> DataFrame:
-    """(pid, station_id) pairs of plugs seen under two or more stations."""
-    multi = pairs.groupBy("pid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("pid")
-    return pairs.join(multi, "pid", "left_semi")
-
-
-def component_labels(edges: DataFrame) -> DataFrame:
-    """station_id -> label (least station id reachable), by min-label propagation."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("station_id").distinct().withColumn("label", F.col("station_id"))
-    labels = labels.checkpoint(eager=True)
-    while True:
-        plug_label = (edges.join(labels, "station_id").groupBy("pid")
-                      .agg(F.min("label").alias("plabel")))
-        new = (edges.join(plug_label, "pid").groupBy("station_id")
-               .agg(F.min("plabel").alias("label"))).checkpoint(eager=True)
-        changed = (new.alias("n").join(labels.alias("o"), "station_id")
-                   .where(F.col("n.label") < F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
+from plugscope.operators.graph import connected_components
 
 
 def station_components(pairs: DataFrame) -> DataFrame:
     """station_id, group_id (least station id of its component), group_size."""
     pairs = pairs.select("pid", "station_id").distinct()
-    stations = pairs.select("station_id").distinct()
-    labels = component_labels(linking_edges(pairs))
-    all_labels = (stations.join(labels, "station_id", "left")
-                  .select("station_id", F.coalesce("label", "station_id").alias("group_id")))
-    sizes = all_labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return all_labels.join(sizes, "group_id").select("station_id", "group_id", "group_size")
+    least = pairs.groupBy("pid").agg(F.min("station_id").alias("least"))
+    roots = connected_components(pairs.join(least, "pid"), "station_id", "least")
+    groups = (pairs.select("station_id").distinct().join(roots, F.col("station_id") == F.col("node"), "left")
+              .select("station_id", F.coalesce("root", "station_id").alias("group_id")))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("station_id", "group_id", "group_size")

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugscope.functions.geometry import GERMANY, within_bounds, zone_point
-from plugscope.operators.geocode import attach_places
-from plugscope.session import ensure_checkpoint_dir
+from plugscope.operators.geocode import geocode_points, join_places
 from plugscope.sources.zone_pages import ZONES
 
 
@@ -34,18 +33,18 @@ def placed_zones(landings: DataFrame, places: DataFrame, bounds=GERMANY,
 
     The bounding-box filter runs before the nearest-place join, as the feed
     query's own bounds did, so the join sees only candidate points.  The
-    zones are reduced to the columns the loads need and checkpointed once:
-    the nearest-place join reads its distinct points from them and joins its
-    answer back, without decoding the pages twice.
+    points come from a scan of the coordinates alone; their places are small
+    and join one scan of the zones, which are never copied.
     """
-    zones = with_point(zone_occurrences(landings))
-    zones = (zones.where(F.col("latitude").isNotNull() & within_bounds("latitude", "longitude", bounds))
+    inside = F.col("latitude").isNotNull() & within_bounds("latitude", "longitude", bounds)
+    lat, lon = zone_point(F.col("coordinates"))
+    points = (landings.select(F.explode(f"{ZONES}.coordinates").alias("coordinates"))
+              .select(lat.alias("latitude"), lon.alias("longitude")).where(inside))
+    zones = (with_point(zone_occurrences(landings)).where(inside)
              .select("sweep_ts", "page", "fetched_at", "zone_pos", "latitude", "longitude",
                      F.struct(F.col("zone.id").alias("id"), F.col("zone.stations").alias("stations"))
                      .alias("zone")))
-    ensure_checkpoint_dir(zones.sparkSession)
-    zones = zones.checkpoint(eager=True)
-    placed = attach_places(zones, places)
+    placed = join_places(zones, geocode_points(points, places))
     if country is not None:
         placed = placed.where(F.col("country") == F.lit(country))
     return placed

@@ -36,7 +36,12 @@ def geocode_points(points: DataFrame, places: DataFrame, lat: str = "latitude",
 def attach_places(df: DataFrame, places: DataFrame, lat: str = "latitude",
                   lon: str = "longitude") -> DataFrame:
     """Adds city, state, country of the nearest place; NULL coordinates give NULLs."""
-    found = geocode_points(df, places, lat, lon).select(
+    return join_places(df, geocode_points(df, places, lat, lon), lat, lon)
+
+
+def join_places(df: DataFrame, geocoded: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Adds city, state, country from the result of :func:`geocode_points`."""
+    found = geocoded.select(
         F.col("latitude").alias("_glat"), F.col("longitude").alias("_glon"),
         "city", "state", "country")
     cond = (F.col(lat) == F.col("_glat")) & (F.col(lon) == F.col("_glon"))

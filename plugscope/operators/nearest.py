@@ -13,9 +13,8 @@ Each level is checkpointed and the loop ends once every point is resolved,
 so no level re-runs an earlier one.
 
 Ties are broken by caller-given rank columns (for example the lowest
-``place_id``).  Targets are broadcast only after counting them against a
-limit; otherwise the cell join shuffles, and adaptive execution splits a
-hot cell.
+``place_id``).  Adaptive execution chooses the cell join by the size of its
+sides and splits a hot cell.
 """
 
 from __future__ import annotations
@@ -36,8 +35,6 @@ from plugscope.session import ensure_checkpoint_dir
 GROWTH = 8.0
 FINAL_LEVEL = 512.0
 TARGETS_PER_CELL = 8.0
-# Targets broadcast when (count x 9 copies) stays below this many rows.
-BROADCAST_ROWS = 2_000_000
 _MARGIN = 1.0 - 1e-12
 
 
@@ -52,10 +49,6 @@ def _block(targets: DataFrame, lat: str, lon: str, h: float) -> DataFrame:
             .drop("_d"))
 
 
-def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
-
 def target_stats(targets: DataFrame, lat: str, lon: str) -> tuple[int, float]:
     """(row count, area in square degrees of the targets' bounding box): one small job."""
     row = targets.agg(F.count(F.lit(1)).alias("n"), F.min(lat).alias("a"), F.max(lat).alias("b"),
@@ -78,16 +71,11 @@ def grid_levels(count: int, area: float) -> list[float]:
     return [*levels, FINAL_LEVEL]
 
 
-def targets_are_small(targets: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
-    """Size check before broadcasting: 9 copies of every target must fit."""
-    return targets.limit(limit // 9 + 1).count() * 9 <= limit
-
-
 def nearest(points: DataFrame, targets: DataFrame, *, key: Sequence[str],
             lat: str = "latitude", lon: str = "longitude",
             target_lat: str = "lat", target_lon: str = "lon",
             rank: Sequence[str] = (), carry: Sequence[str] = (),
-            levels: Sequence[float] | None = None, broadcast: bool | None = None) -> DataFrame:
+            levels: Sequence[float] | None = None) -> DataFrame:
     """For each point (unique by ``key``) its nearest target.
 
     Returns ``key``, the ``rank`` and ``carry`` columns of the nearest target
@@ -104,16 +92,12 @@ def nearest(points: DataFrame, targets: DataFrame, *, key: Sequence[str],
     tcols = [*rank, *[c for c in carry if c not in rank]]
     tgt = (targets.where(F.col(target_lat).isNotNull() & F.col(target_lon).isNotNull())
            .select(F.col(target_lat).alias("_tlat"), F.col(target_lon).alias("_tlon"), *tcols))
-    if levels is None or broadcast is None:
-        count, area = target_stats(tgt, "_tlat", "_tlon")
-        levels = levels or grid_levels(count, area)
-        if broadcast is None:
-            broadcast = count * 9 <= BROADCAST_ROWS
+    levels = levels or grid_levels(*target_stats(tgt, "_tlat", "_tlon"))
     pending = points.select(*key, F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
     resolved: list[DataFrame] = []
     for i, h in enumerate(levels):
         last = i == len(levels) - 1
-        block = _maybe_broadcast(_block(tgt, "_tlat", "_tlon", h), broadcast)
+        block = _block(tgt, "_tlat", "_tlon", h)
         cand = (pending.withColumn("_cx", cell("_plat", h)).withColumn("_cy", cell("_plon", h))
                 .join(block, on=["_cx", "_cy"], how="left"))
         d2 = squared_distance("_plat", "_plon", "_tlat", "_tlon")
@@ -140,7 +124,7 @@ def nearest(points: DataFrame, targets: DataFrame, *, key: Sequence[str],
 def within_radius(points: DataFrame, targets: DataFrame, radius: float, *,
                   key: Sequence[str], lat: str = "latitude", lon: str = "longitude",
                   target_lat: str = "lat", target_lon: str = "lon",
-                  carry: Sequence[str] = (), broadcast: bool | None = None) -> DataFrame:
+                  carry: Sequence[str] = ()) -> DataFrame:
     """All (point, target) pairs at distance <= ``radius`` (inclusive).
 
     Cells are slightly larger than the radius so that every pair within the
@@ -150,9 +134,7 @@ def within_radius(points: DataFrame, targets: DataFrame, radius: float, *,
     h = radius * (1.0 + 1e-6)
     tgt = (targets.where(F.col(target_lat).isNotNull() & F.col(target_lon).isNotNull())
            .select(F.col(target_lat).alias("_tlat"), F.col(target_lon).alias("_tlon"), *carry))
-    if broadcast is None:
-        broadcast = targets_are_small(tgt)
-    block = _maybe_broadcast(_block(tgt, "_tlat", "_tlon", h), broadcast)
+    block = _block(tgt, "_tlat", "_tlon", h)
     pts = (points.select(*key, F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
            .where(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
            .withColumn("_cx", cell("_plat", h)).withColumn("_cy", cell("_plon", h)))

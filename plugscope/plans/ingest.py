@@ -39,10 +39,11 @@ STATION_ORDER = ["ts", "page", "zone_pos", "station_pos"]
 CURRENT_AS_OF = dt.date(2024, 2, 17)
 
 
-def load_sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Landed pages (only the fields loads use), the gazetteer and the landing index."""
+def load_sources(spark: SparkSession, root: str,
+                 fields: str = schemas.ZONE_LOAD_FIELDS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Landed pages (only the given zone fields), the gazetteer and the landing index."""
     path = tables.table_path(root, "zone_pages")
-    return (read_zone_pages(spark, path, zone_fields=schemas.ZONE_LOAD_FIELDS, errors=False),
+    return (read_zone_pages(spark, path, zone_fields=fields, errors=False),
             read_table(spark, root, "places"), landing_index(spark, path))
 
 
@@ -150,7 +151,7 @@ def ingest_zone_sweeps(spark: SparkSession, root: str, warehouse: str | None = N
 def zone_station_snapshots(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Flattens landed zone pages into one geocoded station row per station
     occurrence (the station history), written partitioned by sweep date."""
-    pages, places, index = load_sources(spark, root)
+    pages, places, index = load_sources(spark, root, schemas.ZONE_STATION_FIELDS)
     snaps = station_snapshots(pages, places, index)
     out = new_work_dir(spark, "station-history") if warehouse is None else f"{warehouse}/station_history"
     tables.write_partitions(snaps.withColumn("dt", utc_date("ts")), out, ["dt"])
@@ -160,7 +161,7 @@ def zone_station_snapshots(spark: SparkSession, root: str, warehouse: str | None
 def current_station_status(spark: SparkSession, root: str,
                            as_of: dt.date | str = CURRENT_AS_OF) -> DataFrame:
     """Current stations: the latest geocoded snapshot of each station seen on ``as_of``."""
-    pages, places, index = load_sources(spark, root)
+    pages, places, index = load_sources(spark, root, schemas.ZONE_STATION_FIELDS)
     day = in_utc_days("sweep_ts", as_of, as_of)
     snaps = station_snapshots(pages.where(day), places, index.where(day))
     return latest_snapshots(snaps).select(*schemas.STATION_COLUMNS, "ts")
@@ -170,7 +171,7 @@ def insert_new_stations(spark: SparkSession, root: str, warehouse: str | None =
     """Station rows a zone load must add (ids the station table lacks), from
     their first occurrence; they are appended to the warehouse's station
     table, and a second run adds nothing."""
-    pages, places, index = load_sources(spark, root)
+    pages, places, index = load_sources(spark, root, schemas.ZONE_STATION_FIELDS)
     stored = read_table(spark, root, "station")
     ensure_checkpoint_dir(spark)
     added = new_stations(station_snapshots(pages, places, index), stored).checkpoint(eager=True)
@@ -191,7 +192,7 @@ def resume_zone_ingest(spark: SparkSession, root: str, resume: int = 2) -> DataF
 def station_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """When each landed station was first and last seen, in how many sweeps,
     and whether the station table already holds it."""
-    pages, places, index = load_sources(spark, root)
+    pages, places, index = load_sources(spark, root, schemas.ZONE_STATION_FIELDS)
     snaps = per_sweep_snapshots(station_snapshots(pages, places, index))
     seen = snaps.groupBy("sid").agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
                                     F.count(F.lit(1)).alias("sweeps_seen"))
@@ -205,7 +206,7 @@ def station_status_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per station: landed sweeps, status changes between consecutive sweeps
     (NULL equals NULL) and the latest status."""
     from pyspark.sql import Window
-    pages, places, index = load_sources(spark, root)
+    pages, places, index = load_sources(spark, root, schemas.ZONE_STATION_FIELDS)
     snaps = per_sweep_snapshots(station_snapshots(pages, places, index)).select("sid", "ts", "status")
     w = Window.partitionBy("sid").orderBy("ts")
     prev = F.lag("status").over(w)
@@ -220,7 +221,7 @@ def station_status_changes(spark: SparkSession, root: str) -> DataFrame:
 def station_table_drift(spark: SparkSession, root: str) -> DataFrame:
     """Stored stations against their latest landed snapshot: status, position
     and geocoded city changes."""
-    pages, places, index = load_sources(spark, root)
+    pages, places, index = load_sources(spark, root, schemas.ZONE_STATION_FIELDS)
     latest = latest_snapshots(station_snapshots(pages, places, index)).select(
         "sid", F.col("status").alias("current_status"), F.col("latitude").alias("cur_lat"),
         F.col("longitude").alias("cur_lon"), F.col("city").alias("cur_city"))
@@ -239,14 +240,14 @@ def current_status_summary(spark: SparkSession, root: str) -> DataFrame:
     zone and station position), plus a 'total' row.  The stored station table
     keeps the status of a station's first load; this report does not."""
     from plugscope.plans.reports import status_summary
-    pages, places, index = load_sources(spark, root)
+    pages, places, index = load_sources(spark, root, schemas.ZONE_STATION_FIELDS)
     latest = latest_snapshots(station_snapshots(pages, places, index))
     return status_summary(latest)
 
 
 def _current_per_region(spark: SparkSession, root: str, region: str) -> DataFrame:
     from plugscope.plans.reports import stations_per_region
-    pages, places, index = load_sources(spark, root)
+    pages, places, index = load_sources(spark, root, schemas.ZONE_STATION_FIELDS)
     return stations_per_region(latest_snapshots(station_snapshots(pages, places, index)), region)
 
 

@@ -35,6 +35,9 @@ ZONE_LOAD_FIELDS = (
     "services: ARRAY<STRUCT<id: STRING, status: STRING, "
     "plugs: ARRAY<STRUCT<current: STRING, power: DOUBLE, plugFormat: STRING>>>>>>"
 )
+ZONE_STATION_FIELDS = (
+    "id STRING, coordinates ARRAY<DOUBLE>, stations ARRAY<STRUCT<id: STRING, status: STRING>>"
+)
 ZONE_ID_FIELDS = "id STRING"
 ZONE_POINT_FIELDS = "id STRING, coordinates ARRAY<DOUBLE>"
 ZONE_REVIEW_FIELDS = (

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ def read_zone_pages(spark: SparkSession, path: str, fmt: str = "parquet",
     ``fmt="parquet"`` reads a table of landed pages; ``fmt="json"`` reads the
     landing folder directly, deriving ``sweep_ts`` and ``page`` from the file
     name and ``fetched_at`` from the file's modification time.  The read
-    fails on malformed input or a type mismatch instead of guessing types.
+    fails on malformed input, a type mismatch or a table that lacks a declared
+    column instead of guessing.
 
     ``zone_fields`` declares which zone fields to decode (default: all of
     them); jobs pass the few they use so the scan skips the rest, and
@@ -39,6 +41,7 @@ def read_zone_pages(spark: SparkSession, path: str, fmt: str = "parquet",
     """
     body = schemas.zone_page_body_ddl(zone_fields, errors)
     if fmt == "parquet":
+        _require_columns(spark, path, schemas.schema(f"{schemas.LANDING_DDL}, {body}").names)
         df = (spark.read.schema(f"{schemas.LANDING_DDL}, {body}").parquet(path)
               .withColumn("landing_file", F.col("_metadata.file_path"))
               .withColumn("landing_row", F.col("_metadata.row_index")))
@@ -51,6 +54,19 @@ def read_zone_pages(spark: SparkSession, path: str, fmt: str = "parquet",
     return df
 
 
+def _require_columns(spark: SparkSession, path: str, names: list[str]) -> None:
+    """Raises ValueError when landed files lack a column, which a read with a
+    declared schema would fill with NULLs."""
+    try:
+        stored = spark.read.parquet(path).columns
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return  # no file has landed yet
+    if missing := [n for n in names if n not in stored]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+
+
 def from_json_landing(raw: DataFrame) -> DataFrame:
     """Landing columns of JSON pages read from ``<root>/sweep=<epoch>/page-<n>.json``.
 

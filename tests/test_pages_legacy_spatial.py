@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from plugscope.plans import legacy, pages, spatial
+from plugscope.plans import ingest, legacy, pages, spatial
+from plugscope.sources.zone_pages import read_zone_pages
 from tests.compare import check_against_sql
 from tests.conftest import duck
 
@@ -36,3 +37,15 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     check_against_sql(job(spark, root), duck(root), sql)
+
+
+def test_landing_without_its_body_is_refused(spark, sf0001, tmp_path):
+    landed = spark.read.parquet(f"{sf0001}/zone_pages.parquet")
+    landed.drop("data").write.parquet(f"{tmp_path}/pages")
+    with pytest.raises(ValueError, match="data"):
+        read_zone_pages(spark, f"{tmp_path}/pages")
+
+
+def test_station_reports_read_no_services(spark, sf0001):
+    plan = ingest.current_status_summary(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "stations" in plan and "services" not in plan
