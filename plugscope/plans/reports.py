@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plugscope.functions.status import AVAILABLE, CHARGING, count_status
 from plugscope.operators.votes import plug_usage, plug_votes, trailing_days
+from plugscope.session import new_work_dir
 from plugscope.sources.tables import read_table
 
 REGIONS = ("city", "state")
@@ -211,11 +212,14 @@ def publish_views(spark: SparkSession, station: DataFrame, plug: DataFrame, days
     return views
 
 
-def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
-    """Publishes the six report views and returns, per view, its name and row count."""
+def publish_report_views(spark: SparkSession, root: str, save_to: str | None = None) -> DataFrame:
+    """Publishes the six reports, as views and as Parquet tables below ``save_to``
+    (by default a new folder below the shared folder), where dashboards in
+    other sessions read them; returns, per report, its name and row count."""
+    save_to = save_to or new_work_dir(spark, "reports")
     views = publish_views(spark, read_table(spark, root, "station"), read_table(spark, root, "plug"),
-                          REPORT_DAYS, REPORT_AS_OF)
-    counts = [spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
+                          REPORT_DAYS, REPORT_AS_OF, save_to)
+    counts = [spark.read.parquet(f"{save_to.rstrip('/')}/{name}").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("view"), "rows") for name in views]
     out = counts[0]
     for c in counts[1:]:

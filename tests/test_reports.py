@@ -150,3 +150,10 @@ def test_publish_views_saves_tables(spark, golden, tmp_path):
     views = reports.publish_views(spark, station, plug, 1, dt.date(2024, 1, 30), save_to=str(tmp_path))
     for name, df in views.items():
         assert spark.read.parquet(str(tmp_path / name)).count() == df.count()
+
+
+def test_published_reports_outlive_the_session(spark, sf0001, tmp_path):
+    published = {r["view"]: r["rows"] for r in reports.publish_report_views(spark, sf0001, str(tmp_path)).collect()}
+    other = spark.newSession()
+    assert len(published) == 6
+    assert published == {name: other.read.parquet(f"{tmp_path}/{name}").count() for name in published}
