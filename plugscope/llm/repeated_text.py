@@ -28,10 +28,10 @@ from plugscope.llm.common import annotated, read_corpus, stored, text_slices, ut
 GRAM = 32
 #: Runs under one anchor that a task compares; the windows of larger groups
 #: are counted one by one instead.
-TOGETHER = 50_000
+TOGETHER = 10_000
 #: Bytes of runs sorted at a time, and bits of a place within a slice.
 SORTED_BYTES, PLACE_BITS = 1 << 19, 24
-#: Bytes hashed at a time; the hashes take many times as much.
+#: Bytes hashed at a time, also of a single text; the hashes take many times as much.
 SLICE = 1 << 20
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -96,17 +96,26 @@ def window_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
     """(id, text_hash, gram, whole, first, last) for all runs of all texts."""
+    def runs_of(texts: list[bytes], batch: pa.RecordBatch, row: int, offset: int) -> pa.RecordBatch:
+        """The runs of ``texts``, which stand from ``row`` on and from ``offset`` on in their rows."""
+        owner, first, last, gram = window_runs(texts, length)
+        whole = [xxhash.xxh3_64_intdigest(texts[t][a:b + length]) for t, a, b in
+                 zip(owner.tolist(), first.tolist(), last.tolist())]
+        at = pa.array(owner + row)
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0).take(at), batch.column(1).take(at), pa.array(gram),
+             pa.array(np.array(whole, np.uint64).view(np.int64)), pa.array(first + offset, pa.int32()),
+             pa.array(last + offset, pa.int32())],
+            ["id", "text_hash", "gram", "whole", "first", "last"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = SLICE + length - 1  # holds the windows that start in one slice
         for batch in batches:
             for row, texts in text_slices(batch.column(2), SLICE):
-                owner, first, last, gram = window_runs(texts, length)
-                whole = [xxhash.xxh3_64_intdigest(texts[t][a:b + length]) for t, a, b in
-                         zip(owner.tolist(), first.tolist(), last.tolist())]
-                at = pa.array(owner + row)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(gram),
-                     pa.array(np.array(whole, np.uint64).view(np.int64)), pa.array(first, pa.int32()), pa.array(last, pa.int32())],
-                    ["id", "text_hash", "gram", "whole", "first", "last"])
+                yield runs_of([t[:piece] for t in texts], batch, row, 0)
+                # Only the last text of a slice can be longer than one.
+                for at in range(SLICE, len(texts[-1]) - length + 1, SLICE):
+                    yield runs_of([texts[-1][at:at + piece]], batch, row + len(texts) - 1, at)
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text_hash", "text").mapInArrow(

@@ -105,9 +105,10 @@ def test_benchmark_passages(spark, docs):
     assert empty.where("size(items) > 0").count() == 0 and "score" in empty.columns
 
 
-@pytest.mark.parametrize("together", [repeated_text.TOGETHER, 0])
-def test_repeated_passages(docs, monkeypatch, together):
+@pytest.mark.parametrize("together,size", [(repeated_text.TOGETHER, repeated_text.SLICE), (0, 300)])
+def test_repeated_passages(docs, monkeypatch, together, size):
     monkeypatch.setattr(repeated_text, "TOGETHER", together)
+    monkeypatch.setattr(repeated_text, "SLICE", size)
     data = [(r[0], (r[1] or "").encode()) for r in rows()]
     seen = Counter(t[i:i + 100] for _, t in data for i in range(len(t) - 99))
     want = Counter()
