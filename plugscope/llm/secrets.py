@@ -10,6 +10,7 @@ built-in functions throughout.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 #: Least length of a token that is judged; the shorter ones only train.
 JUDGED = 20
 STATES = len(ALPHABET) + 1
+#: Matches of a text handled together, lest the work grow with the square of their number.
+CHUNK = 256
+PLACED = "array<struct<start:int,text:string,counted:string>>"
 
 
 def _matches(text: Column, kind: str, group: int) -> Column:
@@ -46,20 +50,49 @@ def _matches(text: Column, kind: str, group: int) -> Column:
     return F.when(some, found).otherwise(F.array().cast("array<string>"))
 
 
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once for all its mentions."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunks(items: Column) -> Column:
+    """An array cut into arrays of CHUNK elements."""
+    return F.when(F.size(items) > 0, F.transform(
+        F.sequence(F.lit(1), F.size(items), F.lit(CHUNK)), lambda at: F.slice(items, at, CHUNK))).otherwise(F.array(items))
+
+
 def _placed(text: Column, pattern: str, found: Column, counted: Column) -> Column:
     """(start, text, counted) of each match: what lies between the matches gives
     their places."""
     between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    none = F.array().cast("array<struct<start:int,text:string,counted:string>>")
+    none = F.array().cast(PLACED)
 
     def step(done: Column, m: Column) -> Column:
         start = done["at"] + F.length(m["between"])
         here = F.struct(start.alias("start"), m["found"].alias("text"), m["counted"].alias("counted"))
         return F.struct((start + F.length(m["found"])).alias("at"), F.concat(done["all"], F.array(here)).alias("all"))
 
+    def chunk_step(done: Column, chunk: Column) -> Column:
+        return F.aggregate(chunk, F.struct(done["at"].alias("at"), none.alias("all")), step, lambda part: F.struct(
+            part["at"].alias("at"), F.concat(done["all"], F.array(part["all"])).alias("all")))
+
+    def placed(matches: Column) -> Column:
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{PLACED}>").alias("all"))
+        return F.aggregate(_chunks(matches), begin, chunk_step, lambda done: F.flatten(done["all"]))
+
     zipped = F.arrays_zip(between.alias("between"), found.alias("found"), counted.alias("counted"))
-    return F.when(F.size(found) > 0, F.aggregate(zipped, F.struct(F.lit(0).alias("at"), none.alias("all")), step,
-                                                 lambda done: done["all"])).otherwise(none)
+    return F.when(F.size(found) > 0, _using(zipped, placed)).otherwise(none)
+
+
+def _apart(tokens: Column, base: Column) -> Column:
+    """The tokens that overlap no pattern match; both are in order of their starts."""
+    def overlap(b: Column, first: Column, last: Column) -> Column:
+        return (b["start"] < last["start"] + F.length(last["text"])) & (first["start"] < b["end"])
+
+    near = F.transform(_chunks(tokens), lambda chunk: F.struct(chunk.alias("tokens"), F.filter(
+        base, lambda b: overlap(b, F.get(chunk, F.lit(0)), F.get(chunk, F.size(chunk) - 1))).alias("base")))
+    return F.flatten(F.transform(near, lambda c: F.filter(
+        c["tokens"], lambda t: ~F.exists(c["base"], lambda b: overlap(b, t, t)))))
 
 
 def _spans(text: Column, number: int, kind: str) -> Column:
@@ -82,8 +115,7 @@ def pattern_matches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     places = [_spans(text, number, kind) for number, kind in enumerate(PATTERNS)]
     rows = rows.select("id", F.array_sort(F.concat(*places)).alias("base"),
                        _placed(text, TOKEN, F.col("token"), F.col("token")).alias("tokens"))
-    apart = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["start"] + F.length(t["text"]))
-                                                   & (t["start"] < b["end"])))
+    apart = _apart(F.col("tokens"), F.col("base"))
     return rows.select("id", "base", F.transform(apart, lambda t: F.struct(t["start"], t["text"])).alias("tokens"))
 
 

@@ -122,6 +122,17 @@ def test_secrets(spark):
     assert not any(got[10 + i] for i in range(400))
 
 
+def test_secrets_in_a_long_text(spark):
+    # Many made-up credentials in one text: every place must be right beyond the first few hundred.
+    parts = [f"token={i:06d}abcdef" if i % 3 else f"qZ8vT3xKp9LmW2rYb6Nc{i:04d}" for i in range(700)]
+    text = " é ".join(parts)
+    want = [(m.start(), 0 if m[0].startswith("token") else 3, m.end()) for m in re.finditer(r"[^ é]+", text)]
+    docs = spark.createDataFrame([(1, text)], "doc_id BIGINT, text STRING")
+    samples = spark.createDataFrame([(p, True) for p in parts[::3]] + [(words(i, 9).replace(" ", ""), False) for i in range(200)],
+                                    "text STRING, is_random BOOLEAN")
+    assert [tuple(s) for s in secrets.find_secrets(docs, samples=samples).first()["spans"]] == want
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(3, "http://a/3", "<p>é</p>"), (1, "http://a/1", "WARC/1.1\r\n\r\n"), (5, None, "<p>é</p>"), (7, "u\r\nX: y", None), (8, "", ""),
              (None, "n", "lone")]
