@@ -14,9 +14,11 @@ from plugscope.functions.status import CHARGING, is_status
 from plugscope.plans.history import LAST_WEEK, _region_counts
 from plugscope.plans.reports import REPORT_AS_OF
 from plugscope.plans.spatial import stored_station_points
+from plugscope.session import ensure_checkpoint_dir
 from plugscope.sources.tables import read_table
 
 TRAIN_END = LAST_WEEK[0]          # training readings are dated before this day
+RECENT = dt.timedelta(days=3)     # the newest readings, which weigh more
 CLUSTERS = 8
 CLUSTER_SEED = 7
 FORECAST_DAYS = 7
@@ -25,26 +27,42 @@ FORECAST_LOOKBACK = 28
 
 # ---------------------------------------------------------------- charging probability
 
-def _features(history: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Charging statistics of ``history`` per plug, plug and hour, station and hour.
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
-    Plug features: charging count and readings overall and over the last
-    three days before ``cutoff``, and whether the last reading was charging.
+
+def _reading_counts(plug: DataFrame, fit_end: dt.date, train_end: dt.date) -> DataFrame:
+    """Distinct readings before ``train_end`` counted by plug, station, UTC hour and period.
+
+    The periods end three days before ``fit_end``, at ``fit_end``, three days
+    before ``train_end`` and at ``train_end``.  ``latest`` holds the time of the
+    newest reading in microseconds, doubled, plus one if it was charging.
+    """
+    charging = is_status("plug_status", CHARGING).cast("int")
+    starts = [fit_end - RECENT, fit_end, train_end - RECENT]
+    period = sum(((F.col("ts") >= F.lit(_midnight(day))).cast("int") for day in starts), F.lit(0))
+    return (plug.where(F.col("ts") < F.lit(_midnight(train_end))).select("pid", "plug_status", "station_id", "ts").distinct()
+            .groupBy("pid", "station_id", utc_hour("ts").alias("hour"), period.alias("period"))
+            .agg(F.sum(charging).alias("charging"), F.count(F.lit(1)).alias("readings"),
+                 F.max(F.unix_micros("ts") * 2 + charging).alias("latest")))
+
+
+def _features(counts: DataFrame, last: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Charging statistics up to period ``last`` per plug, plug and hour, station, and hour.
+
+    Plug features: charging count and readings overall and in period ``last``,
+    and whether the last reading was charging.
     """
-    lab = history.withColumn("y", is_status("plug_status", CHARGING).cast("double"))
-    recent_start = F.lit(dt.datetime(cutoff.year, cutoff.month, cutoff.day, tzinfo=dt.timezone.utc)
-                         - dt.timedelta(days=3))
-    per_plug = lab.groupBy("pid").agg(
-        F.sum("y").alias("c"), F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("ts") >= recent_start, F.col("y"))).alias("rc"),
-        F.count(F.when(F.col("ts") >= recent_start, F.lit(1))).alias("rn"),
-        F.max(F.struct("ts", "y")).getField("y").alias("last_y"))
-    per_plug_hour = lab.groupBy("pid", utc_hour("ts").alias("hour")).agg(
-        F.sum("y").alias("hc"), F.count(F.lit(1)).alias("hn"))
-    per_station = lab.groupBy("station_id").agg(F.sum("y").alias("sc"), F.count(F.lit(1)).alias("sn"))
-    per_hour = lab.groupBy(utc_hour("ts").alias("hour")).agg(F.avg("y").alias("hour_rate"))
+    known = counts.where(F.col("period") <= last)
+    c, n, recent = F.col("charging"), F.col("readings"), F.col("period") == last
+    per_plug = known.groupBy("pid").agg(
+        F.sum(c).alias("c"), F.sum(n).alias("n"), F.sum(F.when(recent, c)).alias("rc"),
+        F.sum(F.when(recent, n)).alias("rn"), F.pmod(F.max("latest"), F.lit(2)).alias("last_y"))
+    per_plug_hour = known.groupBy("pid", "hour").agg(F.sum(c).alias("hc"), F.sum(n).alias("hn"))
+    per_station = known.groupBy("station_id").agg(F.sum(c).alias("sc"), F.sum(n).alias("sn"))
+    per_hour = known.groupBy("hour").agg((F.sum(c) / F.sum(n)).alias("hour_rate"))
     overall = F.avg("hour_rate").over(Window.partitionBy())
-    per_hour = per_hour.select("hour", (F.col("hour_rate") / overall).alias("lift"))
+    per_hour = per_hour.select("hour", F.try_divide("hour_rate", overall).alias("lift"))
     return per_plug, per_plug_hour, per_station, per_hour
 
 
@@ -52,7 +70,7 @@ RATE_BINS = 20
 
 
 def _cells(rows: DataFrame, feats, prior: float) -> DataFrame:
-    """Each row's feature cell: binned hour-adjusted plug rate and last status.
+    """Each row's feature cell (from its pid, station_id and hour): binned hour-adjusted plug rate and last status.
 
     The plug's rate at the row's hour of day is smoothed towards its overall
     rate times the hour's lift, which is smoothed towards the station's rate,
@@ -60,9 +78,7 @@ def _cells(rows: DataFrame, feats, prior: float) -> DataFrame:
     in sensible bins.
     """
     per_plug, per_plug_hour, per_station, per_hour = feats
-    hour = utc_hour("ts")
-    j = (rows.withColumn("hour", hour)
-         .join(per_plug, "pid", "left").join(per_plug_hour, ["pid", "hour"], "left")
+    j = (rows.join(per_plug, "pid", "left").join(per_plug_hour, ["pid", "hour"], "left")
          .join(per_station, "station_id", "left")
          .join(F.broadcast(per_hour), "hour", "left"))
     k = 5.0
@@ -73,7 +89,7 @@ def _cells(rows: DataFrame, feats, prior: float) -> DataFrame:
     hour_rate = (F.coalesce("hc", F.lit(0.0)) + k * recent_rate * lift) / (F.coalesce("hn", F.lit(0)) + k)
     binned = F.least(F.floor(hour_rate * RATE_BINS), F.lit(RATE_BINS - 1)).cast("int")
     return j.select("*", binned.alias("b_rate"),
-                    F.coalesce(F.col("last_y"), F.lit(-1.0)).cast("int").alias("b_last"))
+                    F.coalesce(F.col("last_y"), F.lit(-1)).cast("int").alias("b_last"))
 
 
 CELL = ["b_rate", "b_last"]
@@ -88,31 +104,27 @@ def predict_next_charging(spark: SparkSession, root: str) -> DataFrame:
     status, and each cell's charging share is learned out of time:
     features from readings before the week preceding the cut-off, labels
     from that week.  The test week is then scored with features from all
-    readings before the cut-off.  Test statuses are never read.  Learning is
-    one aggregation; the cell table has at most 20 x 3 rows, so it is
-    broadcast.
+    readings before the cut-off.  Test statuses are never read.  The history
+    is read once, into counts from which all features and labels follow; the
+    cell table has at most 20 x 3 rows, so it is broadcast.
     """
-    plug = read_table(spark, root, "plug").select("pid", "plug_status", "station_id", "ts").distinct()
-    cutoff = F.lit(dt.datetime(TRAIN_END.year, TRAIN_END.month, TRAIN_END.day, tzinfo=dt.timezone.utc))
-    train = plug.where(F.col("ts") < cutoff)
-    fit_end = TRAIN_END - dt.timedelta(days=7)
-    fit_cut = F.lit(dt.datetime(fit_end.year, fit_end.month, fit_end.day, tzinfo=dt.timezone.utc))
+    ensure_checkpoint_dir(spark)
+    plug = read_table(spark, root, "plug")
+    counts = _reading_counts(plug, TRAIN_END - dt.timedelta(days=7), TRAIN_END).checkpoint()
     prior = 0.25
 
-    feat_hist = train.where(F.col("ts") < fit_cut)
-    label_rows = train.where(F.col("ts") >= fit_cut).withColumn(
-        "y", is_status("plug_status", CHARGING).cast("double"))
-    cells = (_cells(label_rows, _features(feat_hist, fit_end), prior).groupBy(*CELL)
-             .agg(F.sum("y").alias("cy"), F.count(F.lit(1)).alias("cn")))
+    cells = (_cells(counts.where(F.col("period") > 1), _features(counts, 1), prior).groupBy(*CELL)
+             .agg(F.sum("charging").alias("cy"), F.sum("readings").alias("cn")))
     # The overall share (over at most 300 cells) smooths sparsely filled cells.
     everything = Window.partitionBy()
     overall = F.sum("cy").over(everything) / F.sum("cn").over(everything)
     model = cells.select(*CELL, ((F.col("cy") + 2.0 * overall) / (F.col("cn") + 2.0)).alias("p_cell"))
 
-    test = (read_table(spark, root, "plug").where(in_utc_days("ts", *LAST_WEEK))
+    test = (plug.where(in_utc_days("ts", *LAST_WEEK))
             .where(F.col("plug_status").isNotNull())
-            .groupBy("pid", "ts").agg(F.max("station_id").alias("station_id")))
-    scored = _cells(test, _features(train, TRAIN_END), prior).join(F.broadcast(model), CELL, "left")
+            .groupBy("pid", "ts").agg(F.max("station_id").alias("station_id"))
+            .withColumn("hour", utc_hour("ts")))
+    scored = _cells(test, _features(counts, 3), prior).join(F.broadcast(model), CELL, "left")
     return scored.select("pid", "ts", F.coalesce("p_cell", F.lit(prior)).alias("p_charging"))
 
 
