@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugscope.llm.common import annotated, read_corpus, text_slices, utf8
+from plugscope.llm.common import annotated, read_corpus, stored, text_slices, utf8
 
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = """
@@ -113,8 +113,9 @@ def language_references(docs: DataFrame, text_col: str, lang_col: str,
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in flat], t) for k, t in
                                           enumerate((pa.string(), pa.int32(), pa.float64()))], ["lang", "bin", "v"])
 
-    parts = (docs.select(utf8(text_col).alias("t"), F.col(f"`{lang_col}`").cast("string").alias("l"))
-             .mapInArrow(scan, "lang STRING, bin INT, v DOUBLE").groupBy("lang", "bin").agg(F.sum("v").alias("v")))
+    parts = stored(docs.select(utf8(text_col).alias("t"), F.col(f"`{lang_col}`").cast("string").alias("l"))
+                   .mapInArrow(scan, "lang STRING, bin INT, v DOUBLE").groupBy("lang", "bin").agg(F.sum("v").alias("v")),
+                   "quality-references")
     bins = parts.groupBy("lang").agg(F.collect_list(F.struct("bin", "v")).alias("bins"),
                                      F.sum(F.when(F.col("bin") == 0, F.col("v"))).alias("n"))
     whole = {r["bin"]: r["v"] for r in parts.groupBy("bin").agg(F.sum("v").alias("v")).collect()}
