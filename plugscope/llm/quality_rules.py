@@ -52,6 +52,8 @@ def _classes() -> np.ndarray:
 CLASSES = _classes()
 _WORD_NUMBER = {w.encode(): i for i, w in enumerate(dict.fromkeys(COMMON_WORDS), 1)}
 N_WORDS = len(_WORD_NUMBER) + 1
+#: Languages whose sums a task holds before it hands them on.
+HELD_LANGUAGES = 10_000
 
 
 def histograms(text: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,43 +94,42 @@ def shannon_distance(counts: np.ndarray, reference: np.ndarray) -> float:
     return float(np.sqrt(max(0.0, sum(part) / 2)))
 
 
-def language_references(docs: DataFrame, text_col: str, lang_col: str,
-                        least_share: float = 0.001) -> dict[str | None, tuple[np.ndarray, np.ndarray]]:
-    """Mean histograms by language; under None those of all documents.
+def language_references(docs: DataFrame, text_col: str, lang_col: str, least_docs: int = 10) -> DataFrame:
+    """(language, reference) of every language with ``least_docs`` documents or more.
 
-    Languages with less than ``least_share`` of the documents have no entry of
-    their own, which bounds the number of entries by its inverse.
+    A reference is the mean histogram of character classes, followed by that of
+    common words.  Fewer documents say too little about their language.  Under
+    null stand the means of all documents.
     """
+    size = 1 + REST + 1 + N_WORDS
+
+    def batch_of(sums: dict[str | None, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.list_(pa.float64()))],
+                                          ["language", "sums"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict = {}
+        sums: dict[str | None, np.ndarray] = {}
         for batch in batches:
             langs = batch.column(1).to_pylist()
             for first, texts in text_slices(batch.column(0)):
                 for lang, text in zip(langs[first:], texts):
                     if words := text.split():
                         both = [h / h.sum() for h in histograms(text, words)]
-                        total = sums.setdefault(lang, np.zeros(1 + REST + 1 + N_WORDS))
+                        total = sums.setdefault(lang, np.zeros(size))
                         total += np.concatenate(([1], *both))
-        flat = [(lang, i, v) for lang, total in sums.items() for i, v in enumerate(total.tolist()) if v]
-        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in flat], t) for k, t in
-                                          enumerate((pa.string(), pa.int32(), pa.float64()))], ["lang", "bin", "v"])
-
-    parts = stored(docs.select(utf8(text_col).alias("t"), F.col(f"`{lang_col}`").cast("string").alias("l"))
-                   .mapInArrow(scan, "lang STRING, bin INT, v DOUBLE").groupBy("lang", "bin").agg(F.sum("v").alias("v")),
-                   "quality-references")
-    bins = parts.groupBy("lang").agg(F.collect_list(F.struct("bin", "v")).alias("bins"),
-                                     F.sum(F.when(F.col("bin") == 0, F.col("v"))).alias("n"))
-    whole = {r["bin"]: r["v"] for r in parts.groupBy("bin").agg(F.sum("v").alias("v")).collect()}
-    if not whole:
-        return {}
-    rows = [(r["lang"], {b["bin"]: b["v"] for b in r["bins"]})
-            for r in bins.where(F.col("lang").isNotNull() & (F.col("n") >= least_share * whole[0])).collect()]
-
-    def means(found: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
-        mean = np.array([found.get(i, 0.0) for i in range(1, 1 + REST + 1 + N_WORDS)]) / found[0]
-        return mean[:REST + 1], mean[REST + 1:]
+            if len(sums) > HELD_LANGUAGES:
+                yield batch_of(sums)
+                sums = {}
+        yield batch_of(sums)
 
-    return {lang: means(found) for lang, found in [(None, whole), *rows]}
+    total = F.array(*(F.sum(F.col("sums")[i]) for i in range(size))).alias("sums")
+    languages = stored(docs.select(utf8(text_col).alias("t"), F.col(f"`{lang_col}`").cast("string").alias("l"))
+                       .mapInArrow(scan, "language STRING, sums ARRAY<DOUBLE>").groupBy("language").agg(total), "quality-languages")
+    n = F.col("sums")[0]
+    known = languages.where(F.col("language").isNotNull() & (n >= least_docs))
+    whole = languages.agg(total).select(F.lit(None).cast("string").alias("language"), "sums").where(n > 0)
+    means = F.transform(F.slice("sums", 2, size - 1), lambda v: v / n).alias("reference")
+    return stored(known.union(whole).select("language", means), "quality-references")
 
 
 MEASURES = """n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
@@ -145,24 +146,27 @@ def judge_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     classes lie further than ``class_limit`` from its language, or its
     character classes and its common words further than ``both_limits``.
     Distances are null below ``min_class_words`` and ``min_common_words`` words.
-    A null, unknown or rare language is compared with all documents.  Null and
-    empty texts have no words and fail.  Repeated rows are judged alike.
+    They are also null where a language has too few documents for a reference:
+    another language's letters and words say nothing about its own.  Documents
+    without a language are compared with all documents.  Null and empty texts
+    have no words and fail.  Repeated rows are judged alike.
     """
-    references = language_references(docs, text_col, lang_col)
+    references = language_references(docs, text_col, lang_col).toDF("_language", "_reference")
+    beside = docs.join(references, F.col(f"`{lang_col}`").cast("string").eqNullSafe(F.col("_language")), "left")
 
-    def measure(texts: list[bytes], langs: list[str | None]) -> list[pa.Array]:
+    def measure(texts: list[bytes], references: list[list[float] | None]) -> list[pa.Array]:
         rows = []
-        for text, lang in zip(texts, langs):
+        for text, reference in zip(texts, references):
             words = text.split()
             classes, common = histograms(text, words)
             lines = [line for line in text.split(b"\n") if line and not line.isspace()]
             repeated, n = repeated_window_words(words), len(words)
             failed = n < min_words or 100 * repeated > 30 * n
             by_class = by_word = None
-            if n and (n >= min_class_words or n >= min_common_words):
-                reference = references.get(lang) or references[None]
-                by_class = shannon_distance(classes, reference[0]) if n >= min_class_words else None
-                by_word = shannon_distance(common, reference[1]) if n >= min_common_words else None
+            if n and reference:
+                means = np.array(reference)
+                by_class = shannon_distance(classes, means[:REST + 1]) if n >= min_class_words else None
+                by_word = shannon_distance(common, means[REST + 1:]) if n >= min_common_words else None
             far = ((by_class or 0) > class_limit
                    or (by_class or 0) > both_limits[0] and (by_word or 0) > both_limits[1])
             rows.append((n, int(classes[:REST].sum() - classes[SPACE]), int(classes[SYMBOL]), len(lines) - len(set(lines)),
@@ -170,7 +174,7 @@ def judge_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         kinds = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
         return [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
 
-    return annotated(docs, text_col, measure, MEASURES, keep, [lang_col])
+    return annotated(beside, text_col, measure, MEASURES, docs.columns if keep is None else keep, ["_reference"])
 
 
 def quality_rules_report(spark: SparkSession, root: str) -> DataFrame:

@@ -44,6 +44,20 @@ def test_symbols_lie_far_from_their_language(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(60))
 
 
+def test_rare_languages_are_judged_by_their_own(spark):
+    # Made-up words in Cyrillic and Greek letters, each language under a thousandth of the documents.
+    cyrillic, greek = (str.maketrans("abcdefghij", letters) for letters in ("абвгдежзий", "αβγδεζηθικ"))
+    data = [(i, words(i, 120).translate(cyrillic), "ru") for i in range(11)]
+    data += [(20, re.sub(" ", "%%% ", words(20, 120)).upper(), "ru"), (21, words(21, 120).translate(greek), "el")]
+    schema = "doc_id BIGINT, text STRING, lang STRING"
+    plain = spark.range(100, 13_100).selectExpr("id AS doc_id", f"'{words(1, 50)}' AS text", "'en' AS lang")
+    judged = quality_rules.judge_documents(spark.createDataFrame(data, schema).union(plain))
+    assert judged.columns[:3] == ["doc_id", "text", "lang"] and "_reference" not in judged.columns
+    got = {r["doc_id"]: r for r in judged.where("doc_id < 100").collect()}
+    assert {i for i, r in got.items() if r["kept"]} == {*range(11), 21}
+    assert got[0]["class_distance"] is not None and got[21]["class_distance"] is got[21]["word_distance"] is None
+
+
 def test_quality_model_on_rows_it_has_not_seen(spark):
     def text(i):  # made up: bad texts shout one word over and over
         return words(i, 80) if i % 3 else ("BUY " * 5 + words(i, 2).upper() + "!!! ") * 12
