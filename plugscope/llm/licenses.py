@@ -1,16 +1,19 @@
 """Licence notices in texts.
 
-A logistic regression over word pairs and single words assigns every
-paragraph to a licence family or to none.  It is trained on the wording of
+A logistic regression over word pairs and single words assigns every line,
+and every passage with the wording of a notice wherever its lines break, to a
+licence family or to none.  It is trained on the wording of
 common notices, varied, against ordinary paragraphs of the corpus, and its
 probabilities are calibrated on examples kept aside.  A prediction counts
-only if the paragraph also shares enough of its wording with that family's
+only if the line or passage also shares enough of its wording with that family's
 notices.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from itertools import pairwise, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -49,16 +52,27 @@ NOTICES = {
         "SPDX-License-Identifier: MPL-2.0"],
 }
 FAMILIES = [None, *NOTICES]
-#: Words of a piece; longer paragraphs are judged piece by piece.
+#: Words of a piece; longer lines are judged piece by piece.
 PIECE = 48
+#: Words on either side that are judged along with a passage.
+AROUND = 4
 #: Ordinary paragraphs to train on at most, and variations of each notice.
 ORDINARY, VARIATIONS = 4_000, 40
 
 
-def pieces_of(text: bytes) -> list[tuple[int, list[bytes]]]:
-    """(line number, words) of all paragraphs; each is a line or a part of one."""
-    return [(number, words[at:at + PIECE]) for number, line in enumerate(text.split(b"\n"))
-            if (words := words_of(line)) for at in range(0, len(words), PIECE)]
+def words_and_lines(text: bytes) -> tuple[list[bytes], list[tuple[int, int, int]]]:
+    """All words, and (first word, end, line number) of each line or part of one.
+
+    An empty word stands for a line without words, where a paragraph ends.
+    """
+    words: list[bytes] = []
+    pieces = []
+    for number, line in enumerate(text.split(b"\n")):
+        first = len(words)
+        words += words_of(line) or [b""]
+        if words[first]:
+            pieces += [(at, min(at + PIECE, len(words)), number) for at in range(first, len(words), PIECE)]
+    return words, pieces
 
 
 def _pairs(words: list[bytes]) -> set[tuple[bytes, bytes]]:
@@ -72,6 +86,7 @@ class NoticeModel:
         random = np.random.default_rng(seed)
         notices = [(f, words_of(n.encode())) for f, name in enumerate(FAMILIES) if name for n in NOTICES[name]]
         self.templates = [set().union(*(_pairs(w) for g, w in notices if g == f)) for f in range(len(FAMILIES))]
+        self.whole = [[b" %b " % b" ".join(w) for g, w in notices if g == f] for f in range(len(FAMILIES))]
         self.numbers = {w: i for i, w in enumerate(sorted({w for _, words in notices for w in words}), 1)}
         self.base = len(self.numbers) + 1
         pairs = sorted({self.numbers[a] * self.base + self.numbers[b] for _, words in notices for a, b in pairwise(words)})
@@ -111,6 +126,12 @@ class NoticeModel:
         found = np.flatnonzero(self.pairs[at] == codes)
         return found, at[found]
 
+    def passages(self, words: list[bytes]) -> list[tuple[int, int]]:
+        """(first word, end) of every run of three or more word pairs from notices."""
+        at = self._known_pairs(np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words)))[0]
+        runs = np.split(at, np.flatnonzero(np.diff(at) != 1) + 1)
+        return [(int(run[0]), int(run[-1]) + 2) for run in runs if len(run) >= 3]
+
     def probabilities(self, pieces: list[list[bytes]]) -> np.ndarray:
         """Of every family for every piece; the weights are summed word by word."""
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -126,7 +147,10 @@ class NoticeModel:
 
     def likeness(self, family: int, words: list[bytes]) -> float:
         """The longest run of wording shared with the family's notices, as a share
-        of the piece's or of eight word pairs, whichever is less."""
+        of the piece's or of eight word pairs, whichever is less; 1 with a whole notice."""
+        text = b" %b " % b" ".join(words)
+        if any(notice in text for notice in self.whole[family]):
+            return 1.0
         longest = run = 0
         for pair in pairwise([b"", *words]):
             run = run + 1 if pair in self.templates[family] else 0
@@ -151,27 +175,60 @@ def train_on(docs: DataFrame, text_col: str = "text") -> NoticeModel:
 NOTICE = "notices ARRAY<STRUCT<line: BIGINT, family: STRING, probability: DOUBLE, likeness: DOUBLE>>, n_paragraphs BIGINT"
 
 
+def merged(found: list[tuple]) -> list[dict]:
+    """The notices in order, those of a family that share words as one.
+
+    ``found``: (first word, end, line, family, probability, likeness).
+    """
+    notices: list[dict] = []
+    last: dict[int, tuple[int, dict]] = {}
+    for first, end, line, family, probability, likeness in sorted(found):
+        reached, notice = last.get(family, (0, {}))
+        if first < reached:
+            notice.update(probability=max(notice["probability"], probability), likeness=max(notice["likeness"], likeness))
+        else:
+            notice = {"line": line, "family": FAMILIES[family], "probability": probability, "likeness": likeness}
+            notices.append(notice)
+        last[family] = max(reached, end), notice
+    return notices
+
+
 def find_notices(docs: DataFrame, model: NoticeModel, text_col: str = "text", least_probability: float = 0.5,
                  least_likeness: float = 0.5, keep: list[str] | None = None) -> DataFrame:
     """``docs`` (or its columns ``keep``) with the licence notices of each text.
 
-    ``line`` counts from 0.  A notice needs both the probability and the
+    ``line`` counts from 0 and is the one where the notice begins.  A notice needs both the probability and the
     likeness to its family's wording.  Null and empty texts have none.
     """
     def measure(texts: list[bytes]) -> list[pa.Array]:
-        pieces = [pieces_of(t) for t in texts]
-        flat = [(d, line, words) for d, own in enumerate(pieces) for line, words in own]
-        notices: list[list[dict]] = [[] for _ in texts]
+        flat, lines = [], []
+        for d, text in enumerate(texts):
+            words, pieces = words_and_lines(text)
+            lines.append(pieces)
+            passages = model.passages(words)
+            for first, end, _ in pieces:
+                # A line that is only part of a passage is judged with the passage.
+                low, high = passages[bisect_right(passages, first, key=itemgetter(0)) - 1] if passages else (0, 0)
+                if not (low <= first and end <= high and end - first < high - low):
+                    flat.append((d, first, words[first:end], 0, end - first))
+            for first, end in passages:
+                low = max(0, first - AROUND)
+                flat.append((d, first, words[low:end + AROUND], first - low, end - low))
+        found: list[list[tuple]] = [[] for _ in texts]
         for low in range(0, len(flat), 1 << 15):
             part = flat[low:low + (1 << 15)]
-            chances = model.probabilities([words for _, _, words in part])
+            chances = model.probabilities([words for _, _, words, _, _ in part])
             best = chances.argmax(axis=1)
             for i in np.flatnonzero((best > 0) & (chances.max(axis=1) >= least_probability)):
-                (d, line, words), f = part[i], int(best[i])
+                (d, first, words, start, end), f = part[i], int(best[i])
                 if (likeness := model.likeness(f, words)) >= least_likeness:
-                    notices[d].append({"line": line, "family": FAMILIES[f], "probability": float(chances[i, f]), "likeness": likeness})
+                    last = first + end - start
+                    # A common word before the notice may have joined its run.
+                    first += next((at for at, w in enumerate(words[start:end]) if (b"", w) in model.templates[f]), 0)
+                    line = lines[d][bisect_right(lines[d], first, key=itemgetter(0)) - 1][2]
+                    found[d].append((first, last, line, f, float(chances[i, f]), likeness))
         kind = pa.list_(pa.struct([("line", pa.int64()), ("family", pa.string()), ("probability", pa.float64()), ("likeness", pa.float64())]))
-        return [pa.array(notices, kind), pa.array([len(own) for own in pieces], pa.int64())]
+        return [pa.array([merged(own) for own in found], kind), pa.array([len(own) for own in lines], pa.int64())]
 
     return annotated(docs, text_col, measure, NOTICE, keep)
 

@@ -175,3 +175,14 @@ def test_license_notices(spark):
     assert [n["family"] for n in found[0]] == ["MIT"] and found[0][0]["line"] == 1
     assert [n["family"] for n in found[1]] == ["Apache"]
     assert not any(found[i] for i in range(2, len(texts)))
+
+
+def test_license_notices_wherever_lines_break(spark):
+    mit, apache = "released under the MIT license", "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance"
+    texts = [f"{words(1, n)} {mit} {words(2, 60)}" for n in range(40, 50)]
+    texts += [words(3, 70) + "\nThis file is released under the\nMIT License.\n" + words(4, 70), words(5, 9) + " of\n" + apache,
+              f"{words(6, 70)} SPDX-License-Identifier: MIT {words(7, 70)}", "released under the\nMIT license"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    model = licenses.train_on(spark.createDataFrame([(words(i, 50),) for i in range(20)], "text STRING"))
+    found = {r["doc_id"]: [(n["line"], n["family"]) for n in r["notices"]] for r in licenses.find_notices(docs, model).collect()}
+    assert found == {**{i: [(0, "MIT")] for i in range(10)}, 10: [(1, "MIT")], 11: [(1, "Apache")], 12: [(0, "MIT")], 13: [(0, "MIT")]}
