@@ -50,6 +50,32 @@ NOTICES = {
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0"],
+    "LGPL": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "SPDX-License-Identifier: LGPL-3.0-or-later"],
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "CC0": [
+        "Released under CC0 1.0 Universal.", "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "SPDX-License-Identifier: CC0-1.0"],
+    "ISC": [
+        "Released under the ISC License.", "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC"],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.", "Released under the Unlicense.",
+        "SPDX-License-Identifier: Unlicense"],
+    "EPL": [
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0"],
+    "Boost": [
+        "Distributed under the Boost Software License, Version 1.0.", "Licensed under the Boost Software License.",
+        "SPDX-License-Identifier: BSL-1.0"],
 }
 FAMILIES = [None, *NOTICES]
 #: Words of a piece; longer lines are judged piece by piece.

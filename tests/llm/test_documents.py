@@ -186,3 +186,22 @@ def test_license_notices_wherever_lines_break(spark):
     model = licenses.train_on(spark.createDataFrame([(words(i, 50),) for i in range(20)], "text STRING"))
     found = {r["doc_id"]: [(n["line"], n["family"]) for n in r["notices"]] for r in licenses.find_notices(docs, model).collect()}
     assert found == {**{i: [(0, "MIT")] for i in range(10)}, 10: [(1, "MIT")], 11: [(1, "Apache")], 12: [(0, "MIT")], 13: [(0, "MIT")]}
+
+
+def test_license_families():
+    model = licenses.NoticeModel([words(i, 48).encode().split() for i in range(200)])
+    texts = {
+        "This library is distributed under the GNU Lesser General Public License": "LGPL",
+        "You can redistribute it under the terms of the GNU Affero General Public License": "AGPL",
+        "You can redistribute it under the terms of the GNU General Public License": "GPL",
+        "This data is released under CC0 1.0 Universal": "CC0", "The code is released under the ISC license": "ISC",
+        "This is free and unencumbered software released into the public domain": "Unlicense",
+        "made available under the terms of the Eclipse Public License": "EPL",
+        "Distributed under the Boost Software License": "Boost", "The code is released under the MIT license": "MIT"}
+    pieces = [licenses.words_of(t.encode()) for t in texts]
+    best = model.probabilities(pieces).argmax(axis=1)
+    assert [licenses.FAMILIES[f] for f in best] == list(texts.values())
+    assert all(model.likeness(f, piece) >= 0.5 for f, piece in zip(best, pieces))
+    for family, notices in licenses.NOTICES.items():
+        chances = model.probabilities([licenses.words_of(n.encode()) for n in notices])
+        assert {licenses.FAMILIES[f] for f in chances.argmax(axis=1)} == {family}
