@@ -6,9 +6,9 @@ bin borrows from the first filled one in an order of its own (optimal
 densification), so texts of a few words are found as surely as long ones.
 Bins are taken together in bands, and texts that agree in a band share a
 bucket.  Every bucket is a star: its members are compared with its centre, not
-with each other.  Only where that leaves a bucket in several groups do further
-centres follow, until all its members are linked or compared.  Links count only
-when the full shingle sets confirm them.
+with each other.  Only where that leaves a bucket in several groups are the texts
+outside the largest one compared with all others, inside tasks that share out the
+work.  Links count only when the full shingle sets confirm them.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from plugscope.operators.graph import connected_components
 BANDS = 48
 ROWS = 6
 LEAST_PERCENT = 80
+PART_SHINGLES = 1_000_000   # shingles on either side of one comparison task
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -130,41 +131,87 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common"))).select("a", "b")
 
 
-def _may_match(a: str, b: str, percent: int):
-    """Whether two set sizes allow the similarity at all."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _stars(shared: DataFrame, percent: int) -> DataFrame:
+    """(a, b): each text with the least centre of its buckets, if their sizes
+    allow the similarity."""
+    possible = 100 * F.least("size", "centre_size") >= percent * F.greatest("size", "centre_size")
+    return (shared.where((F.col("node") != F.col("centre")) & possible)
+            .groupBy(F.col("node").alias("b")).agg(F.min("centre").alias("a")))
+
+
+def _in_several_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, size, root, family) of the texts in buckets that hold more than one
+    group; texts that such buckets connect are a family."""
+    rooted = shared.select("key", "node", "size").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = (rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("node").alias("centre"))
+               .where(F.col("low") != F.col("high")).select("key", "centre"))
+    members = stored(rooted.join(several, "key").select("node", "size", "root", "centre").distinct(), "minhash-open")
+    families = connected_components(members, "node", "centre").select("node", F.col("root").alias("family"))
+    return (members.select("node", "size", "root").distinct().join(families, "node", "left")
+            .withColumn("family", F.coalesce("family", "node")))
+
+
+def _comparisons(members: DataFrame) -> DataFrame:
+    """(family, ask, among, node, root, asks): texts dealt to comparisons.
+
+    Texts outside their family's largest group ask, and all texts are asked.  Both
+    sides are split into parts of about PART_SHINGLES, so a large family is spread
+    over many tasks, and a few stray texts cost one pass over their family.
+    """
+    per_root = members.groupBy("family", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    largest = per_root.groupBy("family").agg(F.max(F.struct("n", "root", "size")).alias("most"), F.sum("size").alias("all"))
+    parts = largest.select("family", F.col("most.root").alias("largest"),
+                           F.ceil((F.col("all") - F.col("most.size")) / PART_SHINGLES).alias("asking"),
+                           F.ceil(F.col("all") / PART_SHINGLES).alias("asked"))
+    dealt = members.join(parts, "family")
+
+    def copies(asks: bool, own: str, other: str, names: list[str]) -> DataFrame:
+        return dealt.where(F.col("root") != F.col("largest") if asks else F.lit(True)).select(
+            "family", F.pmod(F.xxhash64("node"), F.col(own)).alias(names[0]),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(names[1]), "node", "root", F.lit(asks).alias("asks"))
+
+    return copies(True, "asking", "asked", ["ask", "among"]).unionByName(copies(False, "asked", "asking", ["among", "ask"]))
+
+
+def links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) links that connect all groups of a family that any two of its texts link."""
+
+    def scan(table: pa.Table) -> pa.Table:
+        node, root, asks = (table.column(c).to_numpy() for c in ("node", "root", "asks"))
+        hashes = table.column("hashes").combine_chunks()
+        ends, codes = hashes.offsets.to_numpy(), np.unique(hashes.flatten().to_numpy(), return_inverse=True)[1]
+        asked = np.flatnonzero(~asks)
+        sizes = np.diff(ends)
+        flat = np.concatenate([codes[ends[i]:ends[i + 1]] for i in asked])
+        starts = np.concatenate(([0], sizes[asked].cumsum()[:-1]))
+        has = np.zeros(len(codes), np.int32)
+        links: list[tuple[int, int]] = []
+        for i in np.flatnonzero(asks):
+            own = codes[ends[i]:ends[i + 1]]
+            has[own] = 1
+            common = np.add.reduceat(has[flat], starts)
+            has[own] = 0
+            near = asked[(100 + percent) * common >= percent * (sizes[i] + sizes[asked])]
+            others, first = np.unique(root[near], return_index=True)
+            links += [(int(node[i]), int(node[near[at]])) for other, at in zip(others, first) if other != root[i]]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return (_comparisons(members).join(sets, "node").groupBy("family", "ask", "among")
+            .applyInArrow(scan, "a BIGINT, b BIGINT"))
 
 
 def text_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, root) of every text that is linked to another.
 
     ``shared`` has a row (key, node, size, centre, centre_size) for each text in a
-    bucket with others.  First each text meets the least centre of its buckets.
-    Then, in buckets that still hold several groups, a growing share of members
-    become centres; each is compared with the members of other groups and
-    leaves the bucket.
+    bucket with others.  Each text first meets one centre.  Where buckets then still
+    hold several groups, their texts are compared inside tasks, which yield one link
+    between two groups instead of all pairs.
     """
-    firsts = (shared.where((F.col("node") != F.col("centre")) & _may_match("size", "centre_size", percent))
-              .groupBy(F.col("node").alias("b")).agg(F.min("centre").alias("a")))
-    groups = connected_components(confirmed(firsts, sets, percent), "a", "b")
-    members, share = shared.select("key", "node", "size"), 1
-    while True:
-        rooted = members.join(groups, "node", "left").select("key", "node", "size", F.coalesce("root", "node").alias("root"))
-        several = (rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                             F.count(F.lit(1)).alias("members"))
-                   .where(F.col("low") != F.col("high")).select("key", "members"))
-        members = stored(rooted.join(several, "key").withColumn(
-            "is_centre", F.pmod(F.xxhash64("node"), F.col("members")) < share), "minhash-open")
-        if members.isEmpty():
-            return groups
-        centres = members.where("is_centre").select("key", F.col("node").alias("centre"), F.col("root").alias("centre_root"),
-                                                    F.col("size").alias("centre_size"))
-        pairs = (members.join(centres, "key")
-                 .where((F.col("root") != F.col("centre_root")) & _may_match("size", "centre_size", percent))
-                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
-        links = confirmed(pairs, sets, percent).union(groups.select("root", "node"))
-        groups = connected_components(links, "a", "b")
-        members, share = members.where(~F.col("is_centre")).select("key", "node", "size"), 4 * share
+    groups = connected_components(confirmed(_stars(shared, percent), sets, percent), "a", "b")
+    members = stored(_in_several_groups(shared, groups), "minhash-families")
+    more = links_between_groups(members, sets, percent)
+    return connected_components(more.union(groups.select("root", "node")), "a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
