@@ -85,9 +85,9 @@ def ingest_zones(spark: SparkSession, pages: DataFrame, places: DataFrame, wareh
     """Loads pages into ``warehouse``: station (new ids only), station_history and plug.
 
     Zones inside ``bounds`` whose nearest place lies in ``country`` are kept
-    (``country=None`` keeps every country).  Zones are materialised once
-    (see ``placed_zones``); stations and plugs both derive from them.  Also
-    records ``missing_pages`` (error bodies and absent pages) of the loaded
+    (``country=None`` keeps every country).  The new stations come from the
+    history just written, so pages are decoded once for stations and once for
+    plugs.  Returns the three tables as they are stored now.  Also records ``missing_pages`` (error bodies and absent pages) of the loaded
     sweeps; ``index`` is the landing index used to choose page landings.
     """
     from plugscope.plans.pages import missing_zone_pages_of
@@ -103,22 +103,22 @@ def ingest_zones(spark: SparkSession, pages: DataFrame, places: DataFrame, wareh
     history = station_rows(occ)
     plugs = service_rows(occ)
 
+    sweep_key = F.unix_seconds("ts")
+    tables.write_partitions(history.withColumn("dt", utc_date("ts")).withColumn("sweep", sweep_key),
+                            f"{wh}/station_history", ["dt", "sweep"])
     stored = stored_station
     if tables.warehouse_has(spark, wh, "station"):
         known = tables.read_warehouse_table(spark, wh, "station")
         stored = known if stored is None else stored.select("sid").unionByName(known.select("sid"))
-    added = new_stations(history, stored)
-    tables.save_rows(added, "station", wh)
-
-    sweep_key = F.unix_seconds("ts")
-    tables.write_partitions(history.withColumn("dt", utc_date("ts")).withColumn("sweep", sweep_key),
-                            f"{wh}/station_history", ["dt", "sweep"])
+    sweeps = (index if index is not None else pages).select(F.unix_seconds("sweep_ts").alias("sweep")).distinct()
+    loaded = tables.read_warehouse_table(spark, wh, "station_history").join(sweeps, "sweep", "left_semi")
+    tables.save_rows(new_stations(loaded, stored), "station", wh)
     tables.write_partitions(plugs.withColumn("dt", utc_date("ts")).withColumn("sweep", sweep_key),
                             f"{wh}/plug", ["dt", "sweep"])
     missing = missing_zone_pages_of(index if index is not None else pages)
     _replace_missing(spark, missing, index if index is not None else pages, f"{wh}/missing_pages")
     return {
-        "station": added,
+        "station": tables.read_warehouse_table(spark, wh, "station"),
         "station_history": tables.read_warehouse_table(spark, wh, "station_history"),
         "plug": tables.read_warehouse_table(spark, wh, "plug"),
     }

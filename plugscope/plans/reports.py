@@ -121,8 +121,12 @@ def average_utilization(station: DataFrame, plug: DataFrame, region: str, days:
     per station id; stations without readings keep NULL usage; readings of
     unknown stations are dropped by the left join.
     """
+    return usage_per_region(station, station_plug_usage(plug, days, as_of), region)
+
+
+def usage_per_region(station: DataFrame, usage: DataFrame, region: str) -> DataFrame:
+    """Centroid and summed plug usage per region, from the usage per station."""
     region = _region(region)
-    usage = station_plug_usage(plug, days, as_of)
     joined = station.join(usage, station["sid"] == usage["s_id"], "left")
     return (joined.groupBy(region).agg(
         F.avg("latitude").alias("latitude"),

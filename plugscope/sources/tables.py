@@ -48,6 +48,8 @@ def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> Data
                                          "station_pos INT, dt DATE, sweep BIGINT")
     if name == "plug":
         return read_written(spark, path, f"{schemas.PLUG_TABLE_DDL}, dt DATE, sweep BIGINT")
+    if name == "station":
+        return read_written(spark, path, schemas.STATION_TABLE_DDL)
     return spark.read.parquet(path)
 
 
