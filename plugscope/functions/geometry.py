@@ -1,7 +1,7 @@
 """Planar geometry on (latitude, longitude) in degrees.
 
-Distances are Euclidean on degrees, as the reports define them.  Grid cells
-index points for nearest-neighbour and radius joins.
+Distances are Euclidean on degrees, as the reports define them; distances to
+drive use points on the sphere.  Grid cells index points for nearest-neighbour and radius joins.
 """
 
 from __future__ import annotations
@@ -27,6 +27,15 @@ def distance(lat1, lon1, lat2, lon2) -> Column:
     return F.sqrt(squared_distance(lat1, lon1, lat2, lon2))
 
 
+EARTH_RADIUS_KM = 6371.0
+
+
+def unit_vector(lat: Column | str, lon: Column | str) -> tuple[Column, Column, Column]:
+    """The point on the unit sphere at a latitude and longitude in degrees."""
+    lat, lon = F.radians(_col(lat)), F.radians(_col(lon))
+    return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+
+
 def cell(c: Column | str, size: float) -> Column:
     """Grid index of a coordinate for square cells of ``size`` degrees."""
     return F.floor(_col(c) / F.lit(size)).cast("long")

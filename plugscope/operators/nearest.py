@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugscope.functions.geometry import cell, squared_distance
+from plugscope.functions.geometry import cell, distance, unit_vector
 from plugscope.session import ensure_checkpoint_dir
 
 # Cell sizes are powers of two (cell indices stay exact).  The first level
@@ -34,19 +34,21 @@ from plugscope.session import ensure_checkpoint_dir
 # which one 3x3 block covers every valid coordinate.
 GROWTH = 8.0
 FINAL_LEVEL = 512.0
+SPHERE_FINAL_LEVEL = 4.0   # for unit vectors
 TARGETS_PER_CELL = 8.0
 _MARGIN = 1.0 - 1e-12
 
 
-def _block(targets: DataFrame, lat: str, lon: str, h: float) -> DataFrame:
-    """Each target copied to the 3x3 block of cells around its own cell."""
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    return (targets
-            .withColumn("_d", F.explode(offsets))
-            .withColumn("_cx", cell(lat, h) + F.col("_d.dx"))
-            .withColumn("_cy", cell(lon, h) + F.col("_d.dy"))
-            .drop("_d"))
+def _block(targets: DataFrame, axes: Sequence[str], h: float) -> DataFrame:
+    """Each target copied to its own cell and all cells around it."""
+    out = targets
+    for i, axis in enumerate(axes):
+        out = out.withColumn(f"_c{i}", F.explode(F.sequence(cell(axis, h) - 1, cell(axis, h) + 1)))
+    return out
+
+
+def _in_cells(points: DataFrame, axes: Sequence[str], h: float) -> DataFrame:
+    return points.withColumns({f"_c{i}": cell(axis, h) for i, axis in enumerate(axes)})
 
 
 def target_stats(targets: DataFrame, lat: str, lon: str) -> tuple[int, float]:
@@ -58,17 +60,17 @@ def target_stats(targets: DataFrame, lat: str, lon: str) -> tuple[int, float]:
     return int(row["n"]), max((row["b"] - row["a"]) * (row["d"] - row["c"]), 1e-6)
 
 
-def grid_levels(count: int, area: float) -> list[float]:
-    """Cell sizes from a density-based first level, growing to FINAL_LEVEL."""
+def grid_levels(count: int, area: float, final: float = FINAL_LEVEL) -> list[float]:
+    """Cell sizes from a density-based first level, growing to ``final``."""
     if count <= 0:
-        return [FINAL_LEVEL]
+        return [final]
     ideal = math.sqrt(TARGETS_PER_CELL * area / count)
-    h = 2.0 ** math.ceil(math.log2(max(ideal, 2.0 ** -10)))
+    h = 2.0 ** math.ceil(math.log2(max(ideal, final * 2.0 ** -19)))
     levels = []
-    while h < FINAL_LEVEL:
+    while h < final:
         levels.append(h)
         h *= GROWTH
-    return [*levels, FINAL_LEVEL]
+    return [*levels, final]
 
 
 def nearest(points: DataFrame, targets: DataFrame, *, key: Sequence[str],
@@ -86,22 +88,48 @@ def nearest(points: DataFrame, targets: DataFrame, *, key: Sequence[str],
     the loop stops once no point is left, so a level never re-runs an
     earlier one and coarse levels only see the few far points.
     """
-    spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
-    key, rank, carry = list(key), list(rank), list(carry)
-    tcols = [*rank, *[c for c in carry if c not in rank]]
+    key, tcols = list(key), [*rank, *[c for c in carry if c not in rank]]
     tgt = (targets.where(F.col(target_lat).isNotNull() & F.col(target_lon).isNotNull())
-           .select(F.col(target_lat).alias("_tlat"), F.col(target_lon).alias("_tlon"), *tcols))
-    levels = levels or grid_levels(*target_stats(tgt, "_tlat", "_tlon"))
-    pending = points.select(*key, F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
+           .select(F.col(target_lat).alias("_t0"), F.col(target_lon).alias("_t1"), *tcols))
+    levels = levels or grid_levels(*target_stats(tgt, "_t0", "_t1"))
+    pts = points.select(*key, F.col(lat).alias("_p0"), F.col(lon).alias("_p1"))
+    return _search(pts, tgt, 2, key, tcols, levels)
+
+
+def nearest_on_sphere(points: DataFrame, targets: DataFrame, *, key: Sequence[str],
+                      lat: str = "latitude", lon: str = "longitude",
+                      rank: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`nearest`, by great-circle distance: ``distance`` is in radians.
+
+    Points and targets become unit vectors, whose straight distance grows with
+    the great-circle distance, so cells of space serve the poles and the date
+    line like any other place.  Both sides name their coordinates alike.
+    """
+    key, tcols = list(key), [*rank, *[c for c in carry if c not in rank]]
+    tgt = (targets.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+           .select(*(v.alias(f"_t{i}") for i, v in enumerate(unit_vector(lat, lon))), F.col(lat).alias("_lat"),
+                   F.col(lon).alias("_lon"), *tcols))
+    count, square_degrees = target_stats(tgt, "_lat", "_lon")
+    levels = grid_levels(count, square_degrees * math.radians(1) ** 2, SPHERE_FINAL_LEVEL)
+    pts = points.select(*key, *(v.alias(f"_p{i}") for i, v in enumerate(unit_vector(lat, lon))))
+    found = _search(pts, tgt.drop("_lat", "_lon"), 3, key, tcols, levels)
+    return found.withColumn("distance", 2 * F.asin(F.when(F.col("distance") > 2, 1.0).otherwise(F.col("distance") / 2)))
+
+
+def _search(points: DataFrame, targets: DataFrame, dims: int, key: list[str], tcols: list[str],
+            levels: Sequence[float]) -> DataFrame:
+    """The nearest of ``targets`` (coordinates _t0, _t1, ...) to each of ``points``
+    (_p0, _p1, ...), level by level."""
+    ensure_checkpoint_dir(points.sparkSession)
+    at, to, cells = ([f"{c}{i}" for i in range(dims)] for c in ("_p", "_t", "_c"))
+    d2 = sum(((F.col(p) - F.col(t)) * (F.col(p) - F.col(t)) for p, t in zip(at[1:], to[1:])),
+             (F.col(at[0]) - F.col(to[0])) * (F.col(at[0]) - F.col(to[0])))
+    pending = points
     resolved: list[DataFrame] = []
     for i, h in enumerate(levels):
         last = i == len(levels) - 1
-        block = _block(tgt, "_tlat", "_tlon", h)
-        cand = (pending.withColumn("_cx", cell("_plat", h)).withColumn("_cy", cell("_plon", h))
-                .join(block, on=["_cx", "_cy"], how="left"))
-        d2 = squared_distance("_plat", "_plon", "_tlat", "_tlon")
-        best = (cand.groupBy(*key, "_plat", "_plon")
+        cand = _in_cells(pending, at, h).join(_block(targets, to, h), on=cells, how="left")
+        best = (cand.groupBy(*key, *at)
                 .agg(F.min(F.when(d2.isNotNull(),
                                   F.struct(d2.alias("_d2"), *[F.col(c) for c in tcols])))
                      .alias("_b")))
@@ -111,7 +139,7 @@ def nearest(points: DataFrame, targets: DataFrame, *, key: Sequence[str],
         best = best.withColumn("_ok", F.coalesce(F.col("_b._d2") < F.lit(h * h * _MARGIN), F.lit(False)))
         best = best.checkpoint(eager=True)
         resolved.append(best.where("_ok").drop("_ok"))
-        pending = best.where(~F.col("_ok")).select(*key, "_plat", "_plon")
+        pending = best.where(~F.col("_ok")).select(*key, *at)
         if pending.isEmpty():
             break
     out = resolved[0]
@@ -130,16 +158,33 @@ def within_radius(points: DataFrame, targets: DataFrame, radius: float, *,
     Cells are slightly larger than the radius so that every pair within the
     radius is in adjacent cells despite rounding.
     """
-    key, carry = list(key), list(carry)
+    pairs, near = _neighbours(points, targets, radius, key, (lat, lon), (target_lat, target_lon), carry)
+    return (pairs[0].join(pairs[1], on=["_c0", "_c1"], how="inner").where(near)
+            .select(*key, *carry, distance("_p0", "_p1", "_t0", "_t1").alias("distance")))
+
+
+def with_any_within(points: DataFrame, targets: DataFrame, radius: float, *,
+                    key: Sequence[str], lat: str = "latitude", lon: str = "longitude",
+                    target_lat: str = "lat", target_lon: str = "lon") -> DataFrame:
+    """The ``key`` of each point with a target at distance <= ``radius``.
+
+    The search for a point stops at its first match, so any number of targets
+    around it gives one row.
+    """
+    pairs, near = _neighbours(points, targets, radius, key, (lat, lon), (target_lat, target_lon), ())
+    cells = (pairs[0]["_c0"] == pairs[1]["_c0"]) & (pairs[0]["_c1"] == pairs[1]["_c1"])
+    return pairs[0].join(pairs[1].distinct(), on=cells & near, how="left_semi").select(*key)
+
+
+def _neighbours(points: DataFrame, targets: DataFrame, radius: float, key: Sequence[str], at: tuple[str, str],
+                to: tuple[str, str], carry: Sequence[str]):
+    """Points and targets by grid cell, and the condition on their distance."""
     h = radius * (1.0 + 1e-6)
-    tgt = (targets.where(F.col(target_lat).isNotNull() & F.col(target_lon).isNotNull())
-           .select(F.col(target_lat).alias("_tlat"), F.col(target_lon).alias("_tlon"), *carry))
-    block = _block(tgt, "_tlat", "_tlon", h)
-    pts = (points.select(*key, F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
-           .where(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
-           .withColumn("_cx", cell("_plat", h)).withColumn("_cy", cell("_plon", h)))
-    dist = F.sqrt(squared_distance("_plat", "_plon", "_tlat", "_tlon"))
-    return (pts.join(block, on=["_cx", "_cy"], how="inner")
-            .withColumn("distance", dist)
-            .where(F.col("distance") <= F.lit(radius))
-            .select(*key, *carry, "distance"))
+
+    def placed(df: DataFrame, columns: tuple[str, str], name: str, kept: Sequence[str]) -> DataFrame:
+        lat, lon = (F.col(c) for c in columns)
+        return df.where(lat.isNotNull() & lon.isNotNull()).select(*kept, lat.alias(f"{name}0"), lon.alias(f"{name}1"))
+
+    pts = _in_cells(placed(points, at, "_p", key), ["_p0", "_p1"], h)
+    block = _block(placed(targets, to, "_t", carry), ["_t0", "_t1"], h)
+    return (pts, block), distance("_p0", "_p1", "_t0", "_t1") <= F.lit(radius)

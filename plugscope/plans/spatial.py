@@ -10,13 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugscope.functions.geometry import cell
-from plugscope.operators.nearest import nearest, within_radius
+from plugscope.functions.calendar import in_utc_days
+from plugscope.functions.geometry import EARTH_RADIUS_KM, cell
+from plugscope.functions.status import AVAILABLE
+from plugscope.operators.geocode import attach_places
+from plugscope.operators.nearest import nearest, nearest_on_sphere, with_any_within, within_radius
+from plugscope.plans.reports import REPORT_AS_OF
+from plugscope.session import ensure_checkpoint_dir
 from plugscope.sources.tables import read_table
 
 WITHIN_RADIUS = 0.1   # degrees, stations near a place
 GAP_RADIUS = 0.2      # degrees, a place without a station this close is a gap
 GRID_CELL = 0.25      # degrees, density map cells
+SAME_SITE = 0.005     # degrees, stations of two feeds at one site
 
 
 def stored_station_points(station: DataFrame) -> DataFrame:
@@ -64,8 +70,7 @@ def coverage_gaps(spark: SparkSession, root: str, radius: float = GAP_RADIUS) ->
     places = german_places(read_table(spark, root, "places"))
     stations = stored_station_points(read_table(spark, root, "station"))
     pts = places.select("place_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
-    covered = within_radius(pts, stations, radius, key=["place_id"], target_lat="latitude",
-                            target_lon="longitude").select("place_id").distinct()
+    covered = with_any_within(pts, stations, radius, key=["place_id"], target_lat="latitude", target_lon="longitude")
     gaps = pts.join(covered, "place_id", "left_anti")
     found = nearest(gaps, stations, key=["place_id"], target_lat="latitude", target_lon="longitude",
                     rank=["sid"])
@@ -82,6 +87,57 @@ def station_density_grid(spark: SparkSession, root: str, size: float = GRID_CELL
                     "stations", "rows"))
 
 
+def free_and_busy(plug: DataFrame, as_of) -> DataFrame:
+    """(sid, free): stations that had a plug on the UTC date ``as_of``, judged by
+    each plug's last reading of that day; free if one of them was available."""
+    last = (plug.where(in_utc_days("ts", as_of, as_of)).groupBy("pid")
+            .agg(F.max(F.struct("ts", "station_id", "plug_status")).alias("last")))
+    return last.groupBy(F.col("last.station_id").alias("sid")).agg(
+        F.max(F.coalesce(F.col("last.plug_status") == AVAILABLE, F.lit(False))).alias("free"))
+
+
+def nearest_free(station: DataFrame, plug: DataFrame, as_of) -> DataFrame:
+    """Each busy station with the nearest free one, however far, and the
+    great-circle distance to it in km (NULLs if no station is free)."""
+    points = stored_station_points(station).join(free_and_busy(plug, as_of), "sid").checkpoint()
+    free = points.where("free").select(F.col("sid").alias("free_sid"), "latitude", "longitude")
+    found = nearest_on_sphere(points.where(~F.col("free")), free, key=["sid"], rank=["free_sid"])
+    return found.select("sid", "free_sid", (F.col("distance") * EARTH_RADIUS_KM).alias("distance_km"))
+
+
+def nearest_free_station(spark: SparkSession, root: str) -> DataFrame:
+    """For every station without a free plug the nearest one that has one."""
+    ensure_checkpoint_dir(spark)
+    return nearest_free(read_table(spark, root, "station"), read_table(spark, root, "plug"), REPORT_AS_OF)
+
+
+def merged_register(station: DataFrame, legacy: DataFrame, places: DataFrame, radius: float = SAME_SITE) -> DataFrame:
+    """One register of the stations of both feeds, with up-to-date places.
+
+    A legacy station within ``radius`` degrees of a stored one is the same site
+    and gives no row of its own; the stored one is then of source 'both'.
+    """
+    def positions(df: DataFrame, sid: str) -> DataFrame:
+        known = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        return (df.groupBy(F.col(sid).cast("string").alias("station_id"))
+                .agg(F.min(F.when(known, F.struct("latitude", "longitude"))).alias("p"))
+                .select("station_id", "p.latitude", "p.longitude"))
+
+    stored, old = positions(station, "sid"), positions(legacy, "id")
+    sides = {"key": ["station_id"], "target_lat": "latitude", "target_lon": "longitude"}
+    both = with_any_within(stored, old, radius, **sides).withColumn("source", F.lit("both"))
+    known = with_any_within(old, stored, radius, **sides)
+    rows = (stored.join(both, "station_id", "left").withColumn("source", F.coalesce("source", F.lit("current")))
+            .unionByName(old.join(known, "station_id", "left_anti").withColumn("source", F.lit("legacy"))).checkpoint())
+    return attach_places(rows, places).select("station_id", "source", "latitude", "longitude", "city", "state", "country")
+
+
+def merge_station_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Stations of the current and the deprecated feed, each site listed once."""
+    ensure_checkpoint_dir(spark)
+    return merged_register(*(read_table(spark, root, t) for t in ("station", "legacy_pages", "places")))
+
+
 # ---------------------------------------------------------------- the same results in plain SQL (brute force)
 
 _STORED_AND_PLACES = """
@@ -119,3 +175,47 @@ SELECT 0.25 * floor(latitude / 0.25) AS cell_lat, 0.25 * floor(longitude / 0.25)
        CAST(count(DISTINCT sid) AS BIGINT) AS stations, CAST(count(*) AS BIGINT) AS rows
 FROM station GROUP BY ALL
 """
+
+NEAREST_FREE_SQL = """
+WITH stored AS (
+  SELECT sid, latitude, longitude FROM (
+    SELECT sid, latitude, longitude, row_number() OVER (PARTITION BY sid ORDER BY latitude, longitude) AS r
+    FROM station) x WHERE r = 1),
+last AS (
+  SELECT station_id AS sid, plug_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY pid ORDER BY ts DESC, station_id DESC, plug_status DESC NULLS LAST) AS r
+    FROM plug WHERE CAST(timezone('UTC', ts) AS DATE) = DATE '2024-02-14') y WHERE r = 1),
+state AS (
+  SELECT stored.*, free FROM stored JOIN (
+    SELECT sid, bool_or(coalesce(plug_status = 'AVAILABLE', false)) AS free FROM last GROUP BY sid) f USING (sid)),
+pairs AS (
+  SELECT b.sid, f.sid AS free_sid,
+         2 * 6371 * asin(sqrt(pow(sin(radians(b.latitude - f.latitude) / 2), 2)
+           + cos(radians(b.latitude)) * cos(radians(f.latitude)) * pow(sin(radians(b.longitude - f.longitude) / 2), 2))) AS km
+  FROM (SELECT * FROM state WHERE NOT free) b LEFT JOIN (SELECT * FROM state WHERE free) f ON true)
+SELECT sid, free_sid, km AS distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY sid ORDER BY round(km, 9), free_sid) AS r FROM pairs) z WHERE r = 1
+"""
+
+MERGED_REGISTER_SQL = """
+WITH stored AS (
+  SELECT sid AS station_id, min((latitude, longitude)) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS p
+  FROM station GROUP BY sid),
+old AS (
+  SELECT CAST(id AS VARCHAR) AS station_id,
+         min((latitude, longitude)) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS p
+  FROM legacy_pages GROUP BY id),
+matched AS (
+  SELECT s.station_id AS sid, o.station_id AS old_id FROM stored s JOIN old o
+    ON sqrt((s.p[1] - o.p[1]) * (s.p[1] - o.p[1]) + (s.p[2] - o.p[2]) * (s.p[2] - o.p[2])) <= 0.005),
+r AS (
+  SELECT station_id, CASE WHEN station_id IN (SELECT sid FROM matched) THEN 'both' ELSE 'current' END AS source, p FROM stored
+  UNION ALL SELECT station_id, 'legacy', p FROM old WHERE station_id NOT IN (SELECT old_id FROM matched))
+SELECT station_id, source, latitude, longitude, city, state, country FROM (
+  SELECT station_id, source, p[1] AS latitude, p[2] AS longitude,
+         CASE WHEN p IS NOT NULL THEN name END AS city, CASE WHEN p IS NOT NULL THEN admin1 END AS state,
+         CASE WHEN p IS NOT NULL THEN cc END AS country,
+         row_number() OVER (PARTITION BY source, station_id ORDER BY
+           (p[1] - lat) * (p[1] - lat) + (p[2] - lon) * (p[2] - lon), place_id) AS r
+  FROM r CROSS JOIN places) x WHERE r = 1
+"""

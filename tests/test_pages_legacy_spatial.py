@@ -29,6 +29,8 @@ CASES = [
     (spatial.stations_within_radius, spatial.STATIONS_WITHIN_RADIUS_SQL),
     (spatial.coverage_gaps, spatial.COVERAGE_GAPS_SQL),
     (spatial.station_density_grid, spatial.STATION_DENSITY_SQL),
+    (spatial.nearest_free_station, spatial.NEAREST_FREE_SQL),
+    (spatial.merge_station_feeds, spatial.MERGED_REGISTER_SQL),
 ]
 
 
