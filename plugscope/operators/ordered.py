@@ -72,3 +72,28 @@ def status_runs(readings: DataFrame, status: str) -> DataFrame:
             .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
                  F.sum("readings").cast("long").alias("readings"))
             .where(F.col("readings") > 0).select("pid", "start_ts", "end_ts", "readings"))
+
+
+def status_periods(readings: DataFrame, status: str) -> DataFrame:
+    """Maximal runs of consecutive distinct readings with ``status`` per pid, from
+    their first reading to the plug's next one after the run.
+
+    Columns: pid, station_id (of the first reading), start_ts, next_ts (NULL if the
+    plug reports nothing after the run) and last_ts (the plug's last reading).
+    """
+    by_day = Window.partitionBy("pid", "day")
+    backwards = [F.col("ts").desc(), *(F.col(c).desc_nulls_last() for c in SEQ_COLUMNS[2:])]
+    later = by_day.orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1)
+    rows = (daily_sequences(readings).withColumn("hit", F.coalesce(F.col("plug_status") == status, F.lit(False)))
+            .withColumn("other", F.when(~F.col("hit"), F.col("ts"))))
+    seen = rows.select("pid", "day", "ts", "station_id", "hit", F.lag("hit").over(by_day.orderBy(*_order())).alias("before"),
+                       F.last("other", True).over(later).alias("next_here"))
+    # What the plug's other days add: one row for each day.
+    along = Window.partitionBy("pid").orderBy("day")
+    back = Window.partitionBy("pid").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (rows.groupBy("pid", "day").agg(F.max(F.struct(*SEQ_COLUMNS[1:], "hit")).alias("last"), F.min("other").alias("other"))
+            .select("pid", "day", F.lag("last.hit").over(along).alias("day_before"), F.last("other", True).over(back).alias("next_day"),
+                    F.max("last.ts").over(Window.partitionBy("pid")).alias("last_ts")))
+    starts = seen.where(F.col("hit") & ~F.coalesce("before", F.lit(False))).join(days, ["pid", "day"])
+    return (starts.where(F.col("before").isNotNull() | ~F.coalesce("day_before", F.lit(False)))
+            .select("pid", "station_id", F.col("ts").alias("start_ts"), F.coalesce("next_here", "next_day").alias("next_ts"), "last_ts"))
