@@ -369,6 +369,21 @@ per_sweep AS (
 )
 """
 
+STATION_VERSIONS_SQL = _SNAPSHOTS + """,
+per_sweep AS (
+  SELECT * FROM (
+    SELECT st.id AS sid, sweep_ts, city, state, latitude, longitude, st.status AS status,
+           row_number() OVER (PARTITION BY st.id, sweep_ts ORDER BY page, zone_pos, station_pos) AS r
+    FROM occ WHERE st.id IS NOT NULL) x WHERE r = 1),
+marked AS (
+  SELECT *, lag((city, state, latitude, longitude, status)) OVER w IS DISTINCT FROM (city, state, latitude, longitude, status)
+            OR row_number() OVER w = 1 AS starts
+  FROM per_sweep WINDOW w AS (PARTITION BY sid ORDER BY sweep_ts))
+SELECT sid, city, state, latitude, longitude, status, sweep_ts AS valid_from,
+       lead(sweep_ts) OVER (PARTITION BY sid ORDER BY sweep_ts) AS valid_to
+FROM marked WHERE starts
+"""
+
 STATION_FIRST_SEEN_SQL = _PER_SWEEP + """
 SELECT s.sid, min(sweep_ts) AS first_seen, max(sweep_ts) AS last_seen,
        CAST(count(*) AS BIGINT) AS sweeps_seen,
