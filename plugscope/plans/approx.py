@@ -4,6 +4,8 @@ Sketches are built per partial group and merged, so memory per group stays
 bounded however many readings a station or state holds:
 
 * distinct plugs: Theta sketches per station, unioned per state;
+* distinct plugs of any period: one stored sketch per state and day, unioned on
+  request;
 * power quantiles: ``percentile_approx`` (Greenwald-Khanna summaries);
 * heavy hitters: ``approx_top_k`` (frequent-items sketch).
 """
@@ -15,7 +17,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugscope.sources.tables import read_table
+from plugscope.functions.calendar import day_start, utc_date
+from plugscope.plans.reports import REPORT_AS_OF
+from plugscope.session import new_work_dir
+from plugscope.sources.tables import read_table, read_written, write_partitions
 
 # Theta sketch size: 2^14 entries, relative standard error about 0.8%;
 # exact while a sketch holds fewer distinct values.
@@ -29,6 +34,8 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.0075
 TOP_K_TRACKED = 65_536
 MAX_TRACKED, MAX_ITEMS = 1_000_000, 100_000
+SUMMARY_DDL = "state STRING, sketch BINARY, day DATE"
+MONTH_DAYS = 30
 
 
 def approx_distinct_plugs_per_state(spark: SparkSession, root: str) -> DataFrame:
@@ -67,3 +74,40 @@ def approx_top_stations(spark: SparkSession, root: str, share: float = HEAVY_SHA
     return (found.where(F.col("est_readings") >= F.col("n") * F.lit(share))
             .select("station_id", "est_readings",
                     (F.col("est_readings") / F.col("n")).alias("est_share")))
+
+
+def store_daily_plugs(plug: DataFrame, station: DataFrame, path: str) -> None:
+    """Stores one sketch of the reporting plugs per state and UTC day of ``plug``
+    in ``path``.  Only the days that ``plug`` holds are written; a day must come
+    whole.  A plug is active in each distinct state its station is stored under."""
+    per_station = plug.groupBy("station_id", utc_date("ts").alias("day")).agg(
+        F.theta_sketch_agg("pid", THETA_LG_ENTRIES).alias("sketch"))
+    states = station.select(F.col("sid").alias("station_id"), "state").distinct()
+    summaries = (per_station.join(states, "station_id").groupBy("state", "day")
+                 .agg(F.theta_union_agg("sketch", THETA_LG_ENTRIES).alias("sketch")))
+    write_partitions(summaries, path, ["day"])
+
+
+def active_plugs(summaries: DataFrame, first, last) -> DataFrame:
+    """Estimated distinct plugs per state that reported from day ``first`` to day
+    ``last``, from the stored summaries alone."""
+    return (summaries.where(F.col("day").between(F.lit(first), F.lit(last))).groupBy("state")
+            .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", THETA_LG_ENTRIES)).cast("long").alias("active_plugs")))
+
+
+def trailing_active_plugs(summaries: DataFrame, days: int, last) -> DataFrame:
+    """Estimated distinct plugs per state and day over the ``days`` days that end
+    with it, for every day up to ``last`` with an active plug in that time."""
+    reached = summaries.select("state", "sketch", F.explode(F.sequence(
+        F.col("day"), F.least(F.date_add("day", days - 1), F.lit(last).cast("date")))).alias("day"))
+    return reached.groupBy("state", "day").agg(
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", THETA_LG_ENTRIES)).cast("long").alias("active_plugs"))
+
+
+def monthly_active_plugs(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Estimated plugs per state and day that reported in the last 30 days, from
+    daily summaries stored in ``path`` (by default below the shared folder)."""
+    path = path or new_work_dir(spark, "daily-plugs")
+    readings = read_table(spark, root, "plug").where(F.col("ts") < day_start(REPORT_AS_OF, -1))
+    store_daily_plugs(readings, read_table(spark, root, "station"), path)
+    return trailing_active_plugs(read_written(spark, path, SUMMARY_DDL), MONTH_DAYS, REPORT_AS_OF)

@@ -35,6 +35,39 @@ def test_approx_distinct_within_bounds(spark, sf001, odd):
                 assert abs(est - n) <= 0.05 * n
 
 
+def _exact_active(root, days):
+    return duck(root).execute(f"""
+        WITH a AS (SELECT DISTINCT pid, state, CAST(timezone('UTC', ts) AS DATE) AS day FROM plug JOIN station ON sid = station_id
+                   WHERE ts < TIMESTAMPTZ '2024-02-15 00:00:00+00')
+        SELECT state, CAST(day + n AS DATE), count(DISTINCT pid) FROM a, (SELECT CAST(unnest(range({days})) AS INTEGER) AS n) r
+        WHERE day + n <= DATE '2024-02-14' GROUP BY ALL""").fetchall()
+
+
+def test_monthly_active_plugs(spark, sf001, odd):
+    for root in (sf001, odd):
+        exact = {(state, day): n for state, day, n in _exact_active(root, 30)}
+        got = {(r.state, r.day): r.active_plugs for r in approx.monthly_active_plugs(spark, root).collect()}
+        assert got.keys() == exact.keys()
+        assert all(abs(got[k] - n) <= max(2, 0.05 * n) for k, n in exact.items())
+
+
+def test_summaries_answer_other_periods_and_take_new_days(spark, sf001, tmp_path):
+    path, station, plug = str(tmp_path / "daily"), read_table(spark, sf001, "station"), read_table(spark, sf001, "plug")
+    day = F.to_date("ts")
+    approx.store_daily_plugs(plug.where(day <= "2024-02-09"), station, path)
+    files = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names if f.startswith("part")}
+    approx.store_daily_plugs(plug.where(day == "2024-02-10"), station, path)
+    after = {f for _, _, names in os.walk(path) for f in names if f.startswith("part")}
+    assert files.keys() < after
+    summaries = spark.read.schema(approx.SUMMARY_DDL).parquet(path)
+    got = {r.state: r.active_plugs for r in approx.active_plugs(summaries, "2024-02-08", "2024-02-10").collect()}
+    want = dict(duck(sf001).execute("""SELECT state, count(DISTINCT pid) FROM plug JOIN station ON sid = station_id
+        WHERE CAST(timezone('UTC', ts) AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-02-10' GROUP BY state""").fetchall())
+    assert got.keys() == want.keys() and all(abs(got[k] - n) <= max(2, 0.05 * n) for k, n in want.items())
+    plan = approx.active_plugs(summaries, "2024-02-08", "2024-02-10")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+
+
 def test_power_quantiles_rank_error(spark, odd):
     con = duck(odd)
     for r in approx.approx_power_quantiles(spark, odd).collect():
