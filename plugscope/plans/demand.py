@@ -90,32 +90,27 @@ def outage_impact(plug: DataFrame) -> DataFrame:
     begun and ended so far, and the sums of those times, give the charging time up
     to any moment; an outage takes the difference between its end and its start.
     """
-    def periods(status: str) -> DataFrame:
-        return status_periods(plug, status).select(
-            "pid", "station_id", F.unix_micros("start_ts").alias("a"), F.unix_micros(F.coalesce("next_ts", "last_ts")).alias("b"))
-
-    sessions = periods(CHARGING).where(F.col("a") < F.col("b"))
-    outages = periods(OUT_OF_ORDER)
-    no, yes, big = F.lit(0), F.lit(1), "decimal(38,0)"
-
-    def moments(df: DataFrame, us: str, turn: int, begun, ended) -> DataFrame:
-        """``turn`` orders what happens at one moment: ends, outages, starts."""
-        asks = turn == 1
-        return df.select("station_id", F.col(us).alias("us"), F.lit(turn).alias("turn"), begun.alias("begun"), ended.alias("ended"),
-                         ((ended - begun) * F.col(us).cast(big)).cast(big).alias("time"),
-                         *(F.col(c).alias(f"outage_{c}") if asks else F.lit(None).cast(df.schema[c].dataType).alias(f"outage_{c}")
-                           for c in ("pid", "a", "b")))
-
-    line = (moments(sessions, "b", 0, no, yes).unionByName(moments(sessions, "a", 2, yes, no))
-            .unionByName(moments(outages, "a", 1, no, no)).unionByName(moments(outages, "b", 1, no, no)))
+    def moments(status: str, *kinds: tuple[str, int, int, int]) -> DataFrame:
+        """Both ends of each period as (us, turn, begun, ended).  ``turn`` orders what
+        happens at one moment: ends of sessions, outages, starts of sessions."""
+        ends = F.explode(F.array(*(F.struct(F.col(c).alias("us"), F.lit(turn).alias("turn"), F.lit(begun).alias("begun"),
+                                            F.lit(ended).alias("ended")) for c, turn, begun, ended in kinds)))
+        return (status_periods(plug, status)
+                .select("pid", "station_id", F.unix_micros("start_ts").alias("a"),
+                        F.unix_micros(F.coalesce("next_ts", "last_ts")).alias("b"))
+                .select("*", ends.alias("end")).select("pid", "station_id", "a", "b", "end.*"))
+
+    big = "decimal(38,0)"
+    sessions = moments(CHARGING, ("a", 2, 1, 0), ("b", 0, 0, 1)).where(F.col("a") < F.col("b"))
+    line = sessions.unionByName(moments(OUT_OF_ORDER, ("a", 1, 0, 0), ("b", 1, 0, 0))).withColumn(
+        "time", ((F.col("ended") - F.col("begun")) * F.col("us").cast(big)).cast(big))
     totals = running_totals(line, "station_id", ["turn"], ["begun", "ended", "time"]).where(F.col("turn") == 1)
     charged = (F.col("begun") - F.col("ended")) * F.col("us").cast(big) + F.col("time")
     # Totals only grow, so the greatest belongs to the outage's end.
-    both = totals.groupBy(F.col("outage_pid").alias("pid"), "station_id", "outage_a", "outage_b").agg(
+    both = totals.groupBy("pid", "station_id", "a", "b").agg(
         (F.max("begun") - F.min("ended")).alias("sessions"), (F.max(charged) - F.min(charged)).alias("us"))
-    lasted = F.col("outage_a") < F.col("outage_b")
-    return both.select("pid", "station_id", F.timestamp_micros("outage_a").alias("outage_start"),
-                       F.timestamp_micros("outage_b").alias("outage_end"), F.when(lasted, F.col("sessions")).otherwise(0).alias("sessions"),
+    return both.select("pid", "station_id", F.timestamp_micros("a").alias("outage_start"), F.timestamp_micros("b").alias("outage_end"),
+                       F.when(F.col("a") < F.col("b"), F.col("sessions")).otherwise(0).alias("sessions"),
                        (F.col("us").cast("double") / F.lit(MICROS_PER_HOUR)).alias("charging_hours"))
 
 
