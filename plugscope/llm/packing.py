@@ -30,6 +30,9 @@ from plugscope.llm.common import read_corpus, text_slices, utf8
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space within or at the end of white space belongs to a longer piece.
 _SPACES = re.compile(r"\s (?:\s|\Z)")
+#: White space is encoded in pieces of this length, as the tokenizer fails on a very long run.
+LONG_BLANK = 5000
+_LONG_BLANK = re.compile(rf"(\s{{{LONG_BLANK}}})")
 #: Words remembered by a task, and the longest that is.
 REMEMBERED, LONGEST = 1 << 19, 64
 #: Tokens packed together.
@@ -51,7 +54,8 @@ class Encoder(dict):
         self.kind = kind
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.coding.encode_ordinary(text), self.kind).tobytes()
+        pieces = _LONG_BLANK.split(text) if len(text) > LONG_BLANK else [text]
+        return b"".join(np.array(self.coding.encode_ordinary(piece), self.kind).tobytes() for piece in pieces)
 
     def __missing__(self, word: str) -> bytes:
         ids = self.plain(word)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugscope.llm.common import annotated, read_corpus, stored, text_slices, utf8
+from plugscope.llm.common import annotated, free_names, read_corpus, stored, text_slices, utf8
 
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = """
@@ -98,8 +98,7 @@ def language_references(docs: DataFrame, text_col: str, lang_col: str, least_doc
     """(language, reference) of every language with ``least_docs`` documents or more.
 
     A reference is the mean histogram of character classes, followed by that of
-    common words.  Fewer documents say too little about their language.  Under
-    null stand the means of all documents.
+    common words.  Fewer documents say too little about their language.
     """
     size = 1 + REST + 1 + N_WORDS
 
@@ -127,9 +126,8 @@ def language_references(docs: DataFrame, text_col: str, lang_col: str, least_doc
                        .mapInArrow(scan, "language STRING, sums ARRAY<DOUBLE>").groupBy("language").agg(total), "quality-languages")
     n = F.col("sums")[0]
     known = languages.where(F.col("language").isNotNull() & (n >= least_docs))
-    whole = languages.agg(total).select(F.lit(None).cast("string").alias("language"), "sums").where(n > 0)
     means = F.transform(F.slice("sums", 2, size - 1), lambda v: v / n).alias("reference")
-    return stored(known.union(whole).select("language", means), "quality-references")
+    return stored(known.select("language", means), "quality-references")
 
 
 MEASURES = """n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
@@ -148,11 +146,12 @@ def judge_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     Distances are null below ``min_class_words`` and ``min_common_words`` words.
     They are also null where a language has too few documents for a reference:
     another language's letters and words say nothing about its own.  Documents
-    without a language are compared with all documents.  Null and empty texts
+    without a language have no distances for the same reason.  Null and empty texts
     have no words and fail.  Repeated rows are judged alike.
     """
-    references = language_references(docs, text_col, lang_col).toDF("_language", "_reference")
-    beside = docs.join(references, F.col(f"`{lang_col}`").cast("string").eqNullSafe(F.col("_language")), "left")
+    language, reference = free_names(docs, "its_language", "its_reference")
+    references = language_references(docs, text_col, lang_col).toDF(language, reference)
+    beside = docs.join(references, F.col(f"`{lang_col}`").cast("string") == F.col(language), "left")
 
     def measure(texts: list[bytes], references: list[list[float] | None]) -> list[pa.Array]:
         rows = []
@@ -174,7 +173,7 @@ def judge_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         kinds = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
         return [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
 
-    return annotated(beside, text_col, measure, MEASURES, docs.columns if keep is None else keep, ["_reference"])
+    return annotated(beside, text_col, measure, MEASURES, docs.columns if keep is None else keep, [reference])
 
 
 def quality_rules_report(spark: SparkSession, root: str) -> DataFrame:

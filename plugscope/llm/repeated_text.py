@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugscope.llm.common import annotated, read_corpus, stored, text_slices, utf8
+from plugscope.llm.common import annotated, free_names, read_corpus, stored, text_slices, utf8
 
 GRAM = 32
 #: Runs under one anchor that a task compares; the windows of larger groups
@@ -254,11 +254,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id", "text_hash", "gram", "first", F.expr(f"substring(text, first + 1, last - first + {length})").alias("bytes"),
         "n_runs"), "repeats-open")
 
+    its_id, its_hash, ranges = free_names(docs, "range_id", "range_hash", "ranges")
     found = (copied.union(_compare(with_bytes, length)).groupBy("id", "text_hash")
-             .agg(F.collect_list(F.struct("begin", "end")).alias("_ranges"))
-             .select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "_ranges"))
-    marked = docs.join(found, F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left")
-    return annotated(marked, text_col, cut_ranges, CUT, list(docs.columns if keep is None else keep), ["_ranges"])
+             .agg(F.collect_list(F.struct("begin", "end")).alias(ranges))
+             .select(F.col("id").alias(its_id), F.col("text_hash").alias(its_hash), ranges))
+    marked = docs.join(found, F.col(f"`{id_col}`").eqNullSafe(F.col(its_id)) & (F.xxhash64(text_col) == F.col(its_hash)), "left")
+    return annotated(marked, text_col, cut_ranges, CUT, list(docs.columns if keep is None else keep), [ranges])
 
 
 def repeated_text_report(spark: SparkSession, root: str) -> DataFrame:

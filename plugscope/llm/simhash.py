@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugscope.llm.common import read_corpus, stored, text_slices, utf8
+from plugscope.llm.common import free_names, read_corpus, stored, text_slices, utf8
 from plugscope.operators.graph import connected_components
 
 SEED = 42
@@ -188,15 +188,16 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     marks, groups = _grouped(docs, id_col, text_col, shingle, max_bits)
     rows = marks.groupBy("fingerprint", "id", "text_hash").agg(F.count(F.lit(1)).alias("n"))
+    own_hash, kept_id, kept_hash, copies = free_names(docs, "text_hash", "kept_id", "kept_hash", "copies")
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "n")
     chosen = stored(rows.join(groups, "fingerprint").groupBy("root").agg(F.min(order).alias("k"))
-                    .select(F.col("k.id").alias("_id"), F.col("k.text_hash").alias("_hash"), F.col("k.n").alias("_n")),
+                    .select(F.col("k.id").alias(kept_id), F.col("k.text_hash").alias(kept_hash), F.col("k.n").alias(copies)),
                     "simhash-kept")
     own = docs.columns
-    kept = docs.withColumn("_text_hash", F.xxhash64(text_col)).join(
-        chosen, (F.col("_text_hash") == F.col("_hash")) & F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
-    if not chosen.where(F.col("_n") > 1).isEmpty():
-        kept = kept.dropDuplicates([id_col, "_text_hash"])
+    kept = docs.withColumn(own_hash, F.xxhash64(text_col)).join(
+        chosen, (F.col(own_hash) == F.col(kept_hash)) & F.col(id_col).eqNullSafe(F.col(kept_id)), "left_semi")
+    if not chosen.where(F.col(copies) > 1).isEmpty():
+        kept = kept.dropDuplicates([id_col, own_hash])
     return kept.select(*(F.col(f"`{c}`") for c in own))
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -91,7 +92,8 @@ class WarcReader(DataSourceReader):
     """Reads the records of all files below a path; see :class:`WarcSource`."""
 
     def __init__(self, options: dict):
-        self.path = options["path"]
+        # Hadoop's name for S3 is unknown to Arrow.
+        self.path = re.sub("^s3[an]://", "s3://", options["path"])
         self.with_payload = options.get("payload", "true").lower() == "true"
         self.wanted: list[tuple[str, frozenset | None]] = []
 
@@ -140,7 +142,9 @@ class WarcReader(DataSourceReader):
             source.seek(after)
             yield row
 
-    def read(self, partition: WarcFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: WarcFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # an archive without files
+            return
         store, _ = pa.fs.FileSystem.from_uri(self.path)
         with store.open_input_file(partition.path) as raw:
             source = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw, 1 << 20)
