@@ -176,6 +176,23 @@ def with_any_within(points: DataFrame, targets: DataFrame, radius: float, *,
     return pairs[0].join(pairs[1].distinct(), on=cells & near, how="left_semi").select(*key)
 
 
+def with_any_on_sphere(points: DataFrame, targets: DataFrame, radius: float, *, key: Sequence[str],
+                       lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Like :func:`with_any_within`, by great-circle distance: ``radius`` is in
+    radians.  Both sides name their coordinates alike."""
+    chord = 2 * math.sin(min(radius, math.pi) / 2)
+    h = chord * (1.0 + 1e-6)
+    known = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    at, to = (df.where(known).select(*kept, *(v.alias(f"{c}{i}") for i, v in enumerate(unit_vector(lat, lon))))
+              for df, c, kept in ((points, "_p", key), (targets, "_t", ())))
+    pts = _in_cells(at, ["_p0", "_p1", "_p2"], h)
+    block = _block(to.distinct(), ["_t0", "_t1", "_t2"], h)
+    near = sum((F.pow(F.col(f"_p{i}") - F.col(f"_t{i}"), 2) for i in range(3)), F.lit(0.0)) <= F.lit(chord * chord)
+    for i in range(3):
+        near &= pts[f"_c{i}"] == block[f"_c{i}"]
+    return pts.join(block, on=near, how="left_semi").select(*key)
+
+
 def _neighbours(points: DataFrame, targets: DataFrame, radius: float, key: Sequence[str], at: tuple[str, str],
                 to: tuple[str, str], carry: Sequence[str]):
     """Points and targets by grid cell, and the condition on their distance."""

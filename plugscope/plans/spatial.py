@@ -14,7 +14,7 @@ from plugscope.functions.calendar import in_utc_days
 from plugscope.functions.geometry import EARTH_RADIUS_KM, cell
 from plugscope.functions.status import AVAILABLE
 from plugscope.operators.geocode import attach_places
-from plugscope.operators.nearest import nearest, nearest_on_sphere, with_any_within, within_radius
+from plugscope.operators.nearest import nearest, nearest_on_sphere, with_any_on_sphere, with_any_within, within_radius
 from plugscope.plans.reports import REPORT_AS_OF
 from plugscope.session import ensure_checkpoint_dir
 from plugscope.sources.tables import read_table
@@ -23,6 +23,8 @@ WITHIN_RADIUS = 0.1   # degrees, stations near a place
 GAP_RADIUS = 0.2      # degrees, a place without a station this close is a gap
 GRID_CELL = 0.25      # degrees, density map cells
 SAME_SITE = 0.005     # degrees, stations of two feeds at one site
+TRIP_START = (52.52, 13.405)   # latitude and longitude of the middle of Berlin
+CAR_RANGE_KM = 150.0
 
 
 def stored_station_points(station: DataFrame) -> DataFrame:
@@ -138,6 +140,41 @@ def merge_station_feeds(spark: SparkSession, root: str) -> DataFrame:
     return merged_register(*(read_table(spark, root, t) for t in ("station", "legacy_pages", "places")))
 
 
+def charging_stops(station: DataFrame, places: DataFrame, start: tuple[float, float] = TRIP_START,
+                   range_km: float = CAR_RANGE_KM) -> DataFrame:
+    """Each German place with the fewest charging stops on the way there from
+    ``start`` (latitude, longitude); NULL if no number of stops is enough.
+
+    The trip grows by one leg at a time: stations and places within range of the
+    stations reached last are reached next.  A point is settled when first reached,
+    so each leg looks only at what is left, and there are as many legs as the
+    longest trip has.
+    """
+    spark = station.sparkSession
+    ensure_checkpoint_dir(spark)
+    targets = german_places(places).select("place_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
+    sites = stored_station_points(station).select(F.lit(None).cast("long").alias("place_id"), "latitude", "longitude").distinct()
+    left = targets.unionByName(sites).checkpoint()
+    last = spark.createDataFrame([start], "latitude DOUBLE, longitude DOUBLE")
+    reached: list[DataFrame] = []
+    while not last.isEmpty():
+        found = with_any_on_sphere(left, last, range_km / EARTH_RADIUS_KM, key=left.columns).checkpoint()
+        reached.append(found.where(F.col("place_id").isNotNull()).select("place_id", F.lit(len(reached)).cast("long").alias("stops")))
+        last = found.where(F.col("place_id").isNull()).select("latitude", "longitude")
+        left = left.join(found.withColumnsRenamed({c: f"_{c}" for c in left.columns}),
+                         F.col("place_id").eqNullSafe(F.col("_place_id")) & (F.col("latitude") == F.col("_latitude"))
+                         & (F.col("longitude") == F.col("_longitude")), "left_anti").checkpoint()
+    stops = reached[0]
+    for leg in reached[1:]:
+        stops = stops.unionByName(leg)
+    return german_places(places).select("place_id", "name").join(stops, "place_id", "left")
+
+
+def fewest_charging_stops(spark: SparkSession, root: str) -> DataFrame:
+    """How many charging stops an electric car needs from Berlin to every German place."""
+    return charging_stops(read_table(spark, root, "station"), read_table(spark, root, "places"))
+
+
 # ---------------------------------------------------------------- the same results in plain SQL (brute force)
 
 _STORED_AND_PLACES = """
