@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugscope.llm.common import read_corpus, stored
+from plugscope.llm.common import read_corpus
 
 #: Patterns by kind, in report order: the pattern, the group whose length
 #: counts and its least length.
@@ -30,8 +30,21 @@ HINTS = {"assign": ["passw", "secret", "token", "api"], "access": ["AKIA"]}
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
-#: Least length of a token that is judged; the shorter ones only train.
-JUDGED = 20
+#: Labelled samples of each class that train the models.
+SAMPLES = 20_000
+#: Ordinary words, of which made-up identifiers consist.
+WORDS = """
+access account action address admin album amount answer archive area article author background balance base
+batch block board body book border branch browser buffer build button cache calendar camera campaign category
+center change chapter check city class client cloud code collection color column comment company config contact
+content context control cookie copy country course current customer data date default delete design detail
+device direction document domain download edit element email employee engine entry error event example export
+family feature field file filter folder footer form format frame function gallery game group guide handler
+header health height help history home house image import index info input item journal keyword label language
+layout length level library license limit link list local location login machine manager market member memory
+menu message method mobile model module month music name network news node number object office option order
+output package page parent people phone photo picture plan player plugin policy position price
+"""
 STATES = len(ALPHABET) + 1
 #: Matches of a text handled together, lest the work grow with the square of their number.
 CHUNK = 256
@@ -119,19 +132,36 @@ def pattern_matches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.select("id", "base", F.transform(apart, lambda t: F.struct(t["start"], t["text"])).alias("tokens"))
 
 
-def labelled_samples(found: DataFrame) -> DataFrame:
-    """(text, is_random) samples from the matches of a corpus.
+def labelled_samples(spark: SparkSession) -> DataFrame:
+    """(text, is_random): SAMPLES ordinary strings, most of them words of WORDS and
+    numbers joined as in names, paths and settings, and as many random ones.
 
-    Ordinary identifiers are long tokens of letters in one case.  Random
-    strings are the values the patterns found, and the Base64 digest of each
-    ordinary identifier, so both classes grow with the corpus.
+    They are the same for every corpus, so a key is found or not whatever else a
+    table holds.
     """
-    ordinary = (found.select(F.explode("tokens.text").alias("text")).where(F.col("text").rlike("^[A-Z]?[a-z_-]+$|^[A-Z_-]+$"))
-                .distinct())
-    digests = ordinary.select(F.base64(F.unhex(F.sha2("text", 256))).alias("text"))
-    values = found.select(F.explode("base.value").alias("text")).distinct()
-    return ordinary.withColumn("is_random", F.lit(False)).union(
-        digests.union(values).withColumn("is_random", F.lit(True)))
+    words = F.split(F.lit(WORDS), r"\s+")
+
+    def word(n: int) -> Column:
+        return F.element_at(words, (F.pmod(F.xxhash64("id", F.lit(n)), F.size(words)) + 1).cast("int"))
+
+    def number(n: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(n)), F.lit(10) ** (1 + F.pmod("id", F.lit(4)))).cast("bigint").cast("string")
+
+    a, b, c = (word(n) for n in range(3))
+    digest = F.rtrim(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))), F.lit("="))
+    # Letters of one case in any order stand for words of all languages, and a
+    # repeated character for rulers and masks.
+    letters = F.substring(F.translate(F.lower(digest), "0123456789+/", "etaoinshrdlu"), 1, 24)
+    styles = [F.concat_ws("_", a, b, c), F.concat_ws("-", a, b, c), F.concat_ws("/", a, b, c), F.concat(a, b, c),
+              F.concat(a, F.initcap(b), F.initcap(c)), F.concat(F.initcap(a), F.initcap(b), F.initcap(c)),
+              F.upper(F.concat_ws("_", a, b, c)), F.concat(a, F.lit("="), b, F.lit("-"), number(3)),
+              F.concat_ws("/", a, number(3), number(4), b), F.concat_ws("-", number(3), number(4), number(5), a),
+              F.concat(a, number(3), F.lit("_"), b), F.concat(number(3), number(4), number(5), number(6)),
+              letters, letters, F.upper(letters), F.repeat(F.substring(F.lit(ALPHABET), F.pmod("id", F.lit(len(ALPHABET))) + 1, F.lit(1)), F.lit(16))]
+    ordinary = F.element_at(F.array(*styles), (F.pmod(F.xxhash64("id"), F.lit(len(styles))) + 1).cast("int"))
+    rows = spark.range(SAMPLES)
+    return (rows.select(ordinary.alias("text"), F.lit(False).alias("is_random"))
+            .union(rows.select(digest, F.lit(True))))
 
 
 def _state(text: Column, at: Column) -> Column:
@@ -165,15 +195,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  least_ratio: float = math.log(1000)) -> DataFrame:
     """(id, spans) for every row of ``docs``; spans are (start, kind, end) in characters.
 
-    ``kind`` is a place in KINDS.  Pattern matches always stay; a token of
-    JUDGED or more characters outside them is added when the models' log ratio
-    reaches ``least_ratio``.  ``samples`` (text, is_random) trains the models;
-    by default they come from the corpus itself.  Null and empty texts have no
+    ``kind`` is a place in KINDS.  Pattern matches always stay; a long token outside
+    them is added when the models' log ratio reaches ``least_ratio``.  ``samples``
+    (text, is_random) trains the models instead of :func:`labelled_samples`.  Null and empty texts have no
     spans.  Repeated rows and null ids are reported as they come.
     """
-    found = stored(pattern_matches(docs, id_col, text_col), "secrets")
-    table = train_ratio_table(labelled_samples(found) if samples is None else samples)
-    judged = F.filter("tokens", lambda t: (F.length(t["text"]) >= JUDGED) & (log_ratio(t["text"], table) >= least_ratio))
+    found = pattern_matches(docs, id_col, text_col)
+    table = train_ratio_table(labelled_samples(docs.sparkSession) if samples is None else samples)
+    judged = F.filter("tokens", lambda t: log_ratio(t["text"], table) >= least_ratio)
     more = F.transform(judged, lambda t: F.struct(t["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind"),
                                                   (t["start"] + F.length(t["text"])).alias("end")))
     base = F.transform("base", lambda b: F.struct(b["start"].alias("start"), b["kind"].alias("kind"), b["end"].alias("end")))
