@@ -24,6 +24,9 @@ from plugscope.llm.common import read_corpus, stored
 
 #: Blocks of all sources together, in which a partial pass is budgeted.
 SOURCE_BLOCKS = 10_000
+#: Primes above SOURCE_BLOCKS.  Stepping through a source's blocks by one of them
+#: meets every block once, in another order for each.
+STEPS = [10007, 10009, 10037, 10039, 10061, 10067, 10069, 10079, 10091, 10093, 10099, 10103]
 #: Exponents tried in one scan of the source totals, and scans.
 POINTS, SCANS = 31, 5
 
@@ -87,7 +90,7 @@ def _budget_plan(sizes: DataFrame, max_repeats: float, entropy: float | None, bu
     plan = stored(plan, "mixing-plan")
 
     placed = (sizes.withColumnRenamed("source", "_s").join(plan.drop("tokens"), F.col("_s").eqNullSafe(F.col("source")))
-              .withColumn("block", _block_place(seed)).select("source", "rest", "block", "doc", "tokens"))
+              .withColumn("block", _block_place(F.col("passes"), seed)).select("source", "rest", "block", "doc", "tokens"))
     running = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = (placed.groupBy("source", "rest", "block").agg(F.sum("tokens").alias("tokens"))
               .withColumn("upto", F.sum("tokens").over(running)).where(F.col("upto") > F.col("rest")))
@@ -105,9 +108,12 @@ def _budget_plan(sizes: DataFrame, max_repeats: float, entropy: float | None, bu
         "mixing-ends").withColumn("spend", F.lit(spend))
 
 
-def _block_place(seed: int) -> Column:
-    """Where the partial pass has a document's block, from its hash ``doc``."""
-    return F.xxhash64(F.pmod("doc", "blocks"), F.col("passes"), F.lit(seed))
+def _block_place(mix_pass: Column, seed: int) -> Column:
+    """The place, from 0, that a pass gives a document's block among the ``blocks`` of
+    its source.  A document's block follows from its hash ``doc``."""
+    step = F.element_at(F.array(*map(F.lit, STEPS)), (F.pmod(mix_pass + seed, F.lit(len(STEPS))) + 1).cast("int"))
+    start = F.pmod(F.xxhash64(mix_pass, F.lit(seed)), F.col("blocks"))
+    return F.pmod(F.pmod("doc", "blocks") * step + start, F.col("blocks"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -129,15 +135,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    "mixing-sizes")
     plan = _budget_plan(sizes, max_repeats, entropy, budget, seed)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in own)).alias("row"), source.alias("_s"), doc.alias("doc"))
-    place = _block_place(seed)
+    place = _block_place(F.col("passes"), seed)
     more = (place < F.col("cut_block")) | ((place == F.col("cut_block")) & (F.col("doc") <= F.col("cut_doc")))
     copies = F.col("passes") + F.when(more, 1).otherwise(0)
     dealt = (rows.join(plan, F.col("_s").eqNullSafe(F.col("source")))
              .withColumn("mix_pass", F.explode(F.when(copies > 0, F.sequence(F.lit(0).cast("bigint"), copies - 1)))))
-    # Each source is spread evenly over [0, 1), its partial pass over what is left.
+    # The blocks of a pass follow one another, and a partial pass ends in its last one.
     chance = F.pmod(F.xxhash64("doc", "mix_pass", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    span = F.when(F.col("mix_pass") < F.col("passes"), 1.0).otherwise(F.col("rest_share"))
-    at = (F.col("mix_pass") + chance * span) / (F.col("passes") + F.col("rest_share"))
+    come = F.when(F.col("mix_pass") < F.col("passes"), F.col("blocks")).otherwise((F.col("cut_block") + 1) / F.col("rest_share"))
+    at = (F.col("mix_pass") + (_block_place(F.col("mix_pass"), seed) + chance) / come) / (F.col("passes") + F.col("rest_share"))
     block = F.floor(at * F.ceil(F.col("spend") / block_tokens))
     return (dealt.withColumn("mix_block", block).withColumn("_order", F.xxhash64("doc", "mix_pass"))
             .repartition("mix_block").sortWithinPartitions("mix_block", "_order")

@@ -6,7 +6,9 @@ import base64
 import hashlib
 import math
 import os
+import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -96,6 +98,17 @@ def test_mixing_reaches_its_weights(spark, docs):
     shares = [n / sum(held.values()) for n in held.values()]
     assert sum(held.values()) == pytest.approx(60_000, rel=0.02)
     assert -sum(p * math.log(p) for p in shares) / math.log(4) == pytest.approx(0.97, abs=0.01)
+    # Every block of the mix has each source at its weight, and passes differ in their order.
+    got, held = tokens(max_repeats=3.0, block_tokens=20_000)
+    blocks = defaultdict(Counter)
+    for r in got:
+        blocks[r["mix_block"]][r["source"]] += sizes[r["doc_id"]]
+    assert len(blocks) == -(-sum(held.values()) // 20_000)
+    for part in list(blocks.values())[:-1]:
+        assert all(part[s] / sum(part.values()) == pytest.approx(held[s] / sum(held.values()), abs=0.08) for s in held)
+    first, second = ({r["doc_id"]: r["mix_block"] for r in got if r["mix_pass"] == p} for p in (0, 1))
+    pairs = [(i, j) for i, j in zip(sorted(second), sorted(second)[1:]) if first[i] == first[j]]
+    assert 0 < sum(second[i] == second[j] for i, j in pairs) < len(pairs)
     odd = mixing.mix_sources(docs)
     assert {r["doc_id"] for r in odd.collect()} == {r[0] for r in rows()} and mixing.mix_sources(docs.limit(0)).count() == 0
 
@@ -136,6 +149,23 @@ def test_secrets(spark):
     assert not any(got[10 + i] for i in range(400))
 
 
+def test_random_keys_are_found_whatever_else_the_table_holds(spark):
+    # Random keys made up for the test, of 16 and 20 characters; and long ordinary names.
+    r = random.Random(3)
+    alphabets = {"mixed": string.ascii_letters + string.digits, "upper": string.ascii_uppercase + string.digits}
+    keys = {(name, n, i): "".join(r.choices(letters, k=n)) for name, letters in alphabets.items() for n in (16, 20) for i in range(250)}
+    names = ["internationalization", "MAX_CONNECTIONS_PER_HOST", "usr/local/lib/python3/site-packages", "=" * 40, "a" * 30,
+             "Geschwindigkeitsbegrenzung", "2024-01-15-some-title", "1234567890123456", "getElementsByTagName"]
+    texts = [f"{kind}:{n}: {key} " for (kind, n, _), key in keys.items()] + names
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = {r["doc_id"] for r in secrets.find_secrets(table).where("size(spans) > 0").collect()}
+    caught = Counter(key[:2] for i, key in enumerate(keys) if i in found)
+    assert all(caught[kind, 20] >= 225 and caught[kind, 16] >= 200 for kind in alphabets), caught
+    assert not [texts[i] for i in found if i >= len(keys)]
+    alone = secrets.find_secrets(table.where("doc_id < 20")).where("size(spans) > 0").collect()
+    assert {r["doc_id"] for r in alone} == {i for i in found if i < 20}
+
+
 def test_secrets_in_a_long_text(spark):
     # Many made-up credentials in one text: every place must be right beyond the first few hundred.
     parts = [f"token={i:06d}abcdef" if i % 3 else f"qZ8vT3xKp9LmW2rYb6Nc{i:04d}" for i in range(700)]
