@@ -1,4 +1,4 @@
-"""Histories that streams keep: station versions and silent plugs.
+"""Histories that streams keep: station versions, status changes and silent plugs.
 
 Both write what changed in a batch to ``batch=<id>`` and read, for each station or
 plug, the rows of the newest batch that has it.  A batch so costs what it changes,
@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from plugscope import schemas
 from plugscope.functions.calendar import MICROS_PER_HOUR, as_date, day_start, utc_midnight
@@ -23,13 +24,15 @@ from plugscope.plans.reports import REPORT_AS_OF
 from plugscope.session import ensure_checkpoint_dir, new_work_dir
 from plugscope.sources.tables import read_table, read_written, write_partitions
 from plugscope.sources.zone_pages import for_sweeps, usable_landings
-from plugscope.streaming.jobs import Table, _finish, _landed, _now, _plug_stream, _zone_stream, touched_sweeps
+from plugscope.streaming.jobs import (Table, _finish, _landed, _now, _plug_stream, _zone_stream, changed_keys,
+                                      touched_sweeps, with_keys)
 
 
 def newest_per(log: DataFrame, key: str) -> DataFrame:
-    """The rows of each key's newest batch; the key must not be NULL."""
-    newest = log.groupBy(key).agg(F.max("batch").alias("batch"))
-    return log.join(newest, [key, "batch"], "left_semi").drop("batch")
+    """The rows of each key's newest batch."""
+    newest = log.groupBy(F.col(key).alias("_key")).agg(F.max("batch").alias("_batch"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("batch") == F.col("_batch"))
+    return log.join(newest, same, "left_semi").drop("batch")
 
 
 def _start(writer, available_now: bool):
@@ -38,30 +41,40 @@ def _start(writer, available_now: bool):
 
 # ---------------------------------------------------------------- station versions
 
-VALUES = ["city", "state", "latitude", "longitude", "status"]
-_VALUES_DDL = "sid STRING, city STRING, state STRING, latitude DOUBLE, longitude DOUBLE, status STRING"
+VALUES = "city STRING, state STRING, latitude DOUBLE, longitude DOUBLE, status STRING"
+STATUS = "status STRING"
 
 
-def version_starts(snapshots: DataFrame) -> DataFrame:
+def _names(values: str) -> list[str]:
+    return StructType.fromDDL(values).names
+
+
+def version_starts(snapshots: DataFrame, values: str = VALUES) -> DataFrame:
     """(sid, values, valid_from): snapshots (sid, ts, values) that differ from the
     station's one before, NULL equal to NULL."""
-    before = F.lag(F.struct(*VALUES)).over(Window.partitionBy("sid").orderBy("ts"))
+    now = F.struct(*_names(values))
+    before = F.lag(now).over(Window.partitionBy("sid").orderBy("ts"))
     return (snapshots.withColumn("before", before)
-            .where(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.struct(*VALUES)))
-            .select("sid", *VALUES, F.col("ts").alias("valid_from")))
+            .where(F.col("before").isNull() | ~F.col("before").eqNullSafe(now))
+            .select("sid", *_names(values), F.col("ts").alias("valid_from")))
+
+
+def _version_log(spark: SparkSession, out: str, values: str) -> DataFrame:
+    return read_written(spark, f"{out}/versions", f"sid STRING, {values}, valid_from TIMESTAMP, batch BIGINT")
 
 
 def station_versions_of(spark: SparkSession, out: str) -> DataFrame:
     """The stored versions of every station with their validity periods; the
-    current version has no end."""
-    log = read_written(spark, f"{out}/versions", f"{_VALUES_DDL}, valid_from TIMESTAMP, batch BIGINT")
+    current version has no end.  Stations without an id are left out."""
     following = F.lead("valid_from").over(Window.partitionBy("sid").orderBy("valid_from"))
-    return newest_per(log, "sid").withColumn("valid_to", following)
+    known = _version_log(spark, out, VALUES).where(F.col("sid").isNotNull())
+    return newest_per(known, "sid").withColumn("valid_to", following)
 
 
 def run_station_versions(stream: DataFrame, landed: Table, places: Table, out: str, checkpoint: str,
-                         available_now: bool = True, index: Table | None = None):
-    """Keeps versions of every station in ``out`` as sweeps land.
+                         available_now: bool = True, index: Table | None = None, values: str = VALUES):
+    """Keeps versions of every station in ``out`` as sweeps land; a version ends
+    when one of ``values`` (names and types) changes.
 
     A batch rebuilds the snapshots of its sweeps.  If they are newer than all others,
     they are compared with each station's current version.  A page that lands late
@@ -70,7 +83,7 @@ def run_station_versions(stream: DataFrame, landed: Table, places: Table, out: s
     """
     spark = stream.sparkSession
     ensure_checkpoint_dir(spark)
-    base = out.rstrip("/")
+    base, names = out.rstrip("/"), _names(values)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         sweeps = touched_sweeps(batch)
@@ -79,21 +92,19 @@ def run_station_versions(stream: DataFrame, landed: Table, places: Table, out: s
         pages = for_sweeps(_now(landed), sweeps)
         idx = None if index is None else for_sweeps(_now(index), sweeps)
         rows = station_rows(station_occurrences(placed_zones(usable_landings(pages, idx), _now(places))))
-        fresh = per_sweep_snapshots(rows.where(F.col("sid").isNotNull())).select("sid", "ts", *VALUES).checkpoint()
-        history = read_written(spark, f"{base}/snapshots", f"{_VALUES_DDL}, ts TIMESTAMP, sweep BIGINT").select("sid", "ts", *VALUES)
+        fresh = per_sweep_snapshots(rows).select("sid", "ts", *names).checkpoint()
+        history = read_written(spark, f"{base}/snapshots", f"sid STRING, ts TIMESTAMP, {values}, sweep BIGINT").drop("sweep")
         touched = F.col("ts").isin(sweeps)
         newest = history.agg(F.max("ts")).first()[0]
-        log = read_written(spark, f"{base}/versions", f"{_VALUES_DDL}, valid_from TIMESTAMP, batch BIGINT")
-        known = newest_per(log.where(F.col("batch") < batch_id), "sid")
+        known = newest_per(_version_log(spark, base, values).where(F.col("batch") < batch_id), "sid")
         if newest is None or history.where(F.col("ts") >= F.lit(min(sweeps))).isEmpty():
-            current = known.groupBy("sid").agg(F.max(F.struct("valid_from", *VALUES)).alias("v")).select(
-                "sid", F.col("v.valid_from").alias("ts"), *(F.col(f"v.{c}").alias(c) for c in VALUES))
-            added = version_starts(current.unionByName(fresh)).where(F.col("valid_from").isin(sweeps)).checkpoint()
-            changed = known.join(added.select("sid").distinct(), "sid", "left_semi").unionByName(added)
+            current = known.groupBy("sid").agg(F.max(F.struct("valid_from", *names)).alias("v")).select(
+                "sid", F.col("v.valid_from").alias("ts"), *(F.col(f"v.{c}").alias(c) for c in names))
+            added = version_starts(current.unionByName(fresh), values).where(F.col("valid_from").isin(sweeps)).checkpoint()
+            changed = with_keys(known, added, "sid").unionByName(added)
         else:
-            old = history.where(touched)
-            moved = old.exceptAll(fresh).unionByName(fresh.exceptAll(old)).select("sid").distinct().checkpoint()
-            changed = version_starts(history.where(~touched).unionByName(fresh).join(moved, "sid", "left_semi"))
+            moved = changed_keys(history.where(touched), fresh, "sid").checkpoint()
+            changed = version_starts(with_keys(history.where(~touched).unionByName(fresh), moved, "sid"), values)
         changed = changed.checkpoint()
         if not changed.isEmpty():
             changed.write.mode("overwrite").parquet(f"{base}/versions/batch={batch_id}")
@@ -112,6 +123,26 @@ def station_versions(spark: SparkSession, root: str) -> DataFrame:
     return station_versions_of(spark, f"{work}/out")
 
 
+def status_changes_of(spark: SparkSession, out: str) -> DataFrame:
+    """Where a station's status differs from the sweep before, from the versions
+    that :func:`run_station_versions` keeps of the status alone."""
+    along = Window.partitionBy("sid").orderBy("valid_from")
+    return (newest_per(_version_log(spark, out, STATUS), "sid")
+            .select("sid", F.col("valid_from").alias("sweep_ts"), F.lag("status").over(along).alias("old_status"),
+                    F.col("status").alias("new_status"), F.row_number().over(along).alias("version"))
+            .where("version > 1").drop("version"))
+
+
+def stream_station_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Continuously emits a row whenever a landed station's status differs
+    from its previous sweep."""
+    work = new_work_dir(spark, "status-changes")
+    landed, index = _landed(spark, root, schemas.ZONE_STATION_FIELDS)
+    _finish(run_station_versions(_zone_stream(spark, root), landed, lambda: read_table(spark, root, "places"),
+                                 f"{work}/out", f"{work}/checkpoint", index=index, values=STATUS))
+    return status_changes_of(spark, f"{work}/out")
+
+
 # ---------------------------------------------------------------- silent plugs
 
 SWEEP_US = 6 * MICROS_PER_HOUR

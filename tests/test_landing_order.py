@@ -12,7 +12,7 @@ from plugscope import schemas
 from plugscope.plans import ingest, models, quality, reports
 from plugscope.sources import tables
 from plugscope.sources.zone_pages import landing_index, read_zone_pages
-from plugscope.streaming import jobs
+from plugscope.streaming import history, jobs
 from tests.compare import check_against_sql
 from tests.conftest import duck
 
@@ -68,7 +68,7 @@ def test_jobs_return_no_rows_for_empty_tables(spark, sf0001, tmp_path):
         spark.read.parquet(f"{sf0001}/{t}.parquet").limit(0).write.parquet(f"{tmp_path}/{t}.parquet")
     for job in (quality.dedupe_plug_readings, quality.quarantine_plug_readings, quality.retain_plug_history,
                 ingest.zone_station_snapshots, ingest.ingest_zone_sweeps, jobs.stream_zone_sweeps,
-                jobs.stream_charging_sessions, jobs.stream_station_status_changes):
+                jobs.stream_charging_sessions, history.stream_station_status_changes):
         assert job(spark, str(tmp_path)).count() == 0, job.__name__
 
 
