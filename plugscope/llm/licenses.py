@@ -4,14 +4,16 @@ A logistic regression over word pairs and single words assigns every line,
 and every passage with the wording of a notice wherever its lines break, to a
 licence family or to none.  It is trained on the wording of
 common notices, varied, against ordinary paragraphs of the corpus, and its
-probabilities are calibrated on examples kept aside.  A prediction counts
-only if the line or passage also shares enough of its wording with that family's
-notices.
+probabilities are calibrated on examples kept aside.  Notices of licences outside
+the families are examples of none.  A prediction counts only if the line or passage
+also shares enough of its wording with that family's notices, with something in it
+that no other licence says.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 from itertools import pairwise, repeat
 from operator import itemgetter
 
@@ -23,18 +25,28 @@ from pyspark.sql import functions as F
 from plugscope.llm.common import annotated, read_corpus, utf8
 from plugscope.llm.decontaminate import words_of
 
-#: Usual wording of notices by licence family.
+#: Usual wording of notices by licence family, and sentences of the shorter licences themselves.
 NOTICES = {
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license",
         "SPDX-License-Identifier: Apache-2.0"],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Released under the BSD License.", "Use of this source code is governed by a BSD-style license.",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.",
+        "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES",
         "SPDX-License-Identifier: BSD-3-Clause"],
     "CC-BY": [
-        "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.",
+        "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY 3.0.", "Licensed under CC BY.",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+        "This work is licensed under a Creative Commons Attribution License.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC": [
         "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-NC-SA 4.0.",
@@ -42,10 +54,15 @@ NOTICES = {
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+        "The GNU General Public License is intended to guarantee your freedom to share and change all versions of a program",
         "SPDX-License-Identifier: GPL-3.0-or-later"],
     "MIT": [
         "Released under the MIT License.", "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY",
         "SPDX-License-Identifier: MIT"],
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -65,9 +82,15 @@ NOTICES = {
     "ISC": [
         "Released under the ISC License.", "Licensed under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.",
         "SPDX-License-Identifier: ISC"],
     "Unlicense": [
         "This is free and unencumbered software released into the public domain.", "Released under the Unlicense.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+        "the author or authors of this software dedicate any and all copyright interest in the software to the public domain.",
+        "We make this dedication for the benefit of the public at large and to the detriment of our heirs and successors.",
+        "IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY",
         "SPDX-License-Identifier: Unlicense"],
     "EPL": [
         "Licensed under the Eclipse Public License, version 2.0.",
@@ -75,8 +98,22 @@ NOTICES = {
         "SPDX-License-Identifier: EPL-2.0"],
     "Boost": [
         "Distributed under the Boost Software License, Version 1.0.", "Licensed under the Boost Software License.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+        "to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so",
+        "The copyright notices in the Software and this entire statement, including the above license grant, this restriction and the following disclaimer, must be included in all copies of the Software",
+        "IN NO EVENT SHALL THE COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY",
         "SPDX-License-Identifier: BSL-1.0"],
 }
+#: Notices of licences outside the families: what they say names no family.
+OTHERS = [
+    "Licensed under the Artistic License, Version 2.0.", "Released under the zlib License.",
+    "Distributed under the Common Development and Distribution License, Version 1.0.",
+    "This work is licensed under the SIL Open Font License, version 1.1.", "Released under the PostgreSQL License.",
+    "Licensed under a commercial license.", "Use of this software is governed by a proprietary license.",
+    "This program and the accompanying materials are made available under the terms of the Common Public License",
+    "This file is subject to the terms of the Microsoft Public License, v. 1.0.",
+    "You can redistribute it and/or modify it under the terms of the Academic Free License, version 3.0",
+    "This source code is distributed under the terms of the Open Software License", "SPDX-License-Identifier: Zlib"]
 FAMILIES = [None, *NOTICES]
 #: Words of a piece; longer lines are judged piece by piece.
 PIECE = 48
@@ -112,6 +149,11 @@ class NoticeModel:
         random = np.random.default_rng(seed)
         notices = [(f, words_of(n.encode())) for f, name in enumerate(FAMILIES) if name for n in NOTICES[name]]
         self.templates = [set().union(*(_pairs(w) for g, w in notices if g == f)) for f in range(len(FAMILIES))]
+        others = [words_of(n.encode()) for n in OTHERS]
+        said = Counter(pair for template in self.templates for pair in template)
+        said.update(pair for words in others for pair in 2 * list(_pairs(words)))
+        #: Word pairs that tell a family from all other licences.
+        self.own = [{pair for pair in template if said[pair] == 1} for template in self.templates]
         self.whole = [[b" %b " % b" ".join(w) for g, w in notices if g == f] for f in range(len(FAMILIES))]
         self.numbers = {w: i for i, w in enumerate(sorted({w for _, words in notices for w in words}), 1)}
         self.base = len(self.numbers) + 1
@@ -119,7 +161,7 @@ class NoticeModel:
         self.pairs = np.array(pairs, np.int64)
         filler = [w for words in ordinary[:200] for w in words] or [b"text"]
         samples = [(0, words) for words in ordinary if max(self.likeness(f, words) for f in range(1, len(FAMILIES))) < 0.5]
-        for family, words in notices:
+        for family, words in [*notices, *((0, words) for words in others)]:
             for _ in range(VARIATIONS):
                 kept = [w for w in words if random.random() > 0.1]
                 around = random.choice(len(filler), random.integers(0, 6))
@@ -129,8 +171,9 @@ class NoticeModel:
         aside = random.random(len(samples)) < 0.2
         self.weights = np.zeros((x.shape[1], y.shape[1]))
         speed = np.zeros_like(self.weights)
+        seen, answers = x[~aside], y[~aside]
         for _ in range(300):
-            slope = x[~aside].T @ (_softmax(x[~aside] @ self.weights) - y[~aside]) / (~aside).sum() + 1e-5 * self.weights
+            slope = seen.T @ (_softmax(seen @ self.weights) - answers) / len(seen) + 1e-5 * self.weights
             speed = 0.9 * speed - 2.0 * slope
             self.weights += speed
         margins, right = x[aside] @ self.weights, y[aside].astype(bool)
@@ -173,14 +216,18 @@ class NoticeModel:
 
     def likeness(self, family: int, words: list[bytes]) -> float:
         """The longest run of wording shared with the family's notices, as a share
-        of the piece's or of eight word pairs, whichever is less; 1 with a whole notice."""
+        of the piece's or of eight word pairs, whichever is less; 1 with a whole notice.
+        A run counts if it has a word pair that only this family's notices have."""
         text = b" %b " % b" ".join(words)
         if any(notice in text for notice in self.whole[family]):
             return 1.0
         longest = run = 0
+        telling = False
         for pair in pairwise([b"", *words]):
-            run = run + 1 if pair in self.templates[family] else 0
-            longest = max(longest, run)
+            shared = pair in self.templates[family]
+            run, telling = run + shared if shared else 0, shared and (telling or pair in self.own[family])
+            if telling:
+                longest = max(longest, run)
         return min(1.0, longest / max(3, min(8, len(words))))
 
 
@@ -224,7 +271,7 @@ def find_notices(docs: DataFrame, model: NoticeModel, text_col: str = "text", le
     """``docs`` (or its columns ``keep``) with the licence notices of each text.
 
     ``line`` counts from 0 and is the one where the notice begins.  A notice needs both the probability and the
-    likeness to its family's wording.  Null and empty texts have none.
+    likeness to its family's wording.  Null and empty texts have none; repeated rows each have their own.
     """
     def measure(texts: list[bytes]) -> list[pa.Array]:
         flat, lines = [], []

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 
 from plugscope.llm import licenses, mixing, packing, quality_model, quality_rules, secrets, warc
+from tests.llm.license_texts import LICENSE_TEXTS
 from tests.llm.rows import SCHEMA, rows, words
 
 
@@ -218,6 +219,29 @@ def test_license_notices_wherever_lines_break(spark):
     assert found == {**{i: [(0, "MIT")] for i in range(10)}, 10: [(1, "MIT")], 11: [(1, "Apache")], 12: [(0, "MIT")], 13: [(0, "MIT")]}
 
 
+@pytest.fixture(scope="module")
+def notice_model():
+    return licenses.NoticeModel([words(i, 48).encode().split() for i in range(200)])
+
+
+def test_other_licenses_name_no_family(spark, notice_model):
+    names = ["Example Company License", "PHP License, version 3.01", "Python Software Foundation License", "Ruby License",
+             "Vim License", "OpenSSL License", "NCSA Open Source License", "Zope Public License, Version 2.1",
+             "Q Public License, Version 1.0", "Sleepycat License", "European Union Public Licence", "Intel Open Source License"]
+    starts = ["Licensed under the", "Released under the", "Distributed under the terms of the", "This work is licensed under the"]
+    texts = [f"{words(i, 20)}\n{start} {name}.\n{words(i + 50, 20)}" for i, name in enumerate(names) for start in starts]
+    docs = spark.createDataFrame([(t,) for t in texts], "text STRING")
+    found = licenses.find_notices(docs, notice_model).where("size(notices) > 0")
+    assert [(r["text"].split("\n")[1], r["notices"][0]["family"]) for r in found.collect()] == []
+
+
+def test_every_paragraph_of_short_license_texts(spark, notice_model):
+    rows = [(family, n, p) for family, text in LICENSE_TEXTS.items() for n, p in enumerate(text.strip().split("\n\n"))]
+    docs = spark.createDataFrame(rows, "family STRING, n INT, text STRING")
+    found = licenses.find_notices(docs, notice_model).collect()
+    assert {(r["family"], r["n"]): {n["family"] for n in r["notices"]} for r in found} == {(f, n): {f} for f, n, _ in rows}
+
+
 def test_license_families():
     model = licenses.NoticeModel([words(i, 48).encode().split() for i in range(200)])
     texts = {
