@@ -18,7 +18,7 @@ from plugscope.operators.timeline import last_before
 from plugscope.session import ensure_checkpoint_dir, new_work_dir
 from plugscope.sources.tables import read_written, write_partitions
 from plugscope.sources.zone_pages import ZONES
-from plugscope.streaming.jobs import _finish, _plug_stream, file_stream
+from plugscope.streaming.jobs import _finish, _plug_stream, table_stream
 
 REACH_US = 12 * MICROS_PER_HOUR   # how long after a reading a sweep may confirm it
 ZONE_SERVICE_IDS = "stations ARRAY<STRUCT<id: STRING, services: ARRAY<STRUCT<id: STRING>>>>"
@@ -102,7 +102,7 @@ def confirmed_readings(spark: SparkSession, out: str) -> DataFrame:
 def stream_confirm_readings(spark: SparkSession, root: str) -> DataFrame:
     """Continuously matches stored readings with the landed sweep that follows them."""
     work = new_work_dir(spark, "confirm-readings")
-    _finish(run_confirmations(_plug_stream(spark, root), file_stream(spark, root, PAGES_DDL, "zone_pages.parquet"),
+    _finish(run_confirmations(_plug_stream(spark, root), table_stream(spark, root, "zone_pages", PAGES_DDL),
                               f"{work}/out", f"{work}/checkpoint"))
     return confirmed_readings(spark, f"{work}/out")
 
