@@ -9,12 +9,15 @@ fall on the same day, where they are dropped without a shuffle of their own.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugscope.functions.calendar import utc_date
 
 SEQ_COLUMNS = ["pid", "ts", "plug_status", "station_id", "current", "power", "format"]
+ROWS_PER_TASK = 500_000
 
 
 def _order():
@@ -22,9 +25,23 @@ def _order():
     return [F.col("ts").asc(), *(F.col(c).asc_nulls_first() for c in SEQ_COLUMNS[2:])]
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Tasks that get about ROWS_PER_TASK of ``rows`` each, and at least one for each core.
+
+    Left to itself Spark sizes tasks by their compressed bytes.  Readings compress so
+    well that a task would then sort many millions of them.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` to as many tasks as they need."""
+    return rows.repartition(tasks_for(rows), *keys)
+
+
 def daily_sequences(readings: DataFrame) -> DataFrame:
     """Distinct readings with their UTC ``day``, dealt to tasks by plug and day."""
-    return readings.select(*SEQ_COLUMNS, utc_date("ts").alias("day")).repartition("pid", "day").distinct()
+    return dealt(readings.select(*SEQ_COLUMNS, utc_date("ts").alias("day")), "pid", "day").distinct()
 
 
 def _along_plug(edge: str):
@@ -74,26 +91,35 @@ def status_runs(readings: DataFrame, status: str) -> DataFrame:
             .where(F.col("readings") > 0).select("pid", "start_ts", "end_ts", "readings"))
 
 
-def status_periods(readings: DataFrame, status: str) -> DataFrame:
-    """Maximal runs of consecutive distinct readings with ``status`` per pid, from
-    their first reading to the plug's next one after the run.
+def status_periods(readings: DataFrame, *statuses: str) -> DataFrame:
+    """Maximal runs of consecutive distinct readings with one of ``statuses`` per pid,
+    from their first reading to the plug's next one after the run.
 
-    Columns: pid, station_id (of the first reading), start_ts, next_ts (NULL if the
-    plug reports nothing after the run) and last_ts (the plug's last reading).
+    Columns: pid, plug_status, station_id (of the first reading), start_ts, next_ts (NULL
+    if the plug reports nothing after the run) and last_ts (the plug's last reading).
     """
-    by_day = Window.partitionBy("pid", "day")
-    backwards = [F.col("ts").desc(), *(F.col(c).desc_nulls_last() for c in SEQ_COLUMNS[2:])]
-    later = by_day.orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1)
-    rows = (daily_sequences(readings).withColumn("hit", F.coalesce(F.col("plug_status") == status, F.lit(False)))
-            .withColumn("other", F.when(~F.col("hit"), F.col("ts"))))
-    seen = rows.select("pid", "day", "ts", "station_id", "hit", F.lag("hit").over(by_day.orderBy(*_order())).alias("before"),
-                       F.last("other", True).over(later).alias("next_here"))
+    day = Window.partitionBy("pid", "day").orderBy(*_order())
+    status = F.struct("plug_status")   # never NULL itself, unlike the status
+    rows = daily_sequences(readings).select("pid", "day", "ts", "station_id", "plug_status", *SEQ_COLUMNS[4:],
+                                            F.lag(status).over(day).alias("before"), F.lead(F.lit(1)).over(day).isNull().alias("closes"))
+    opens = F.col("before").isNull()
+    changes = ~opens & ~F.col("before").eqNullSafe(status)
+    # Where runs start, seen from their own day; the first row of a day may go on with a run.
+    seen = (rows.where(opens | changes | F.col("closes"))
+            .withColumns({"opens": opens, "changes": changes}))
+    starts = seen.where(F.col("opens") | F.col("changes")).withColumn("next_here", F.lead("ts").over(day))
     # What the plug's other days add: one row for each day.
     along = Window.partitionBy("pid").orderBy("day")
     back = Window.partitionBy("pid").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = (rows.groupBy("pid", "day").agg(F.max(F.struct(*SEQ_COLUMNS[1:], "hit")).alias("last"), F.min("other").alias("other"))
-            .select("pid", "day", F.lag("last.hit").over(along).alias("day_before"), F.last("other", True).over(back).alias("next_day"),
-                    F.max("last.ts").over(Window.partitionBy("pid")).alias("last_ts")))
-    starts = seen.where(F.col("hit") & ~F.coalesce("before", F.lit(False))).join(days, ["pid", "day"])
-    return (starts.where(F.col("before").isNotNull() | ~F.coalesce("day_before", F.lit(False)))
-            .select("pid", "station_id", F.col("ts").alias("start_ts"), F.coalesce("next_here", "next_day").alias("next_ts"), "last_ts"))
+    days = (seen.groupBy("pid", "day").agg(
+                F.min(F.when(F.col("opens"), F.col("ts"))).alias("first_ts"), F.max(F.when(F.col("opens"), status)).alias("first"),
+                F.max(F.when(F.col("closes"), status)).alias("last"), F.max("ts").alias("day_end"),
+                F.min(F.when(F.col("changes"), F.col("ts"))).alias("change"))
+            .withColumn("goes_on", F.coalesce(F.lag("last").over(along).eqNullSafe(F.col("first")), F.lit(False)))
+            .withColumn("change", F.when(F.col("goes_on"), F.col("change")).otherwise(F.col("first_ts")))
+            .select("pid", "day", "goes_on", F.max("day_end").over(Window.partitionBy("pid")).alias("last_ts"),
+                    F.last("change", True).over(back).alias("next_day")))
+    return (starts.where(F.col("plug_status").isin(*statuses)).join(days, ["pid", "day"])
+            .where(F.col("changes") | ~F.col("goes_on"))
+            .select("pid", "plug_status", "station_id", F.col("ts").alias("start_ts"),
+                    F.coalesce("next_here", "next_day").alias("next_ts"), "last_ts"))
