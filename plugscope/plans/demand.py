@@ -127,16 +127,20 @@ def utilization_audit(legacy: DataFrame, station: DataFrame, plug: DataFrame, ra
     the 24 hours before.  A plug counts only where it was last seen."""
     rows = legacy.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     at = ["latitude", "longitude"]
+    # Cells just larger than the radius: stations farther away do not matter.
     sites = (nearest(rows.select(*at).distinct(), stored_station_points(station), key=at, rank=["sid"],
-                     target_lat="latitude", target_lon="longitude").where(F.col("distance") <= radius).select(*at, "sid"))
+                     target_lat="latitude", target_lon="longitude", levels=[radius * (1.0 + 1e-6)])
+             .where(F.col("distance") <= radius).select(*at, "sid"))
     records = rows.join(sites, at).withColumn("us", F.unix_micros("fetched_at")).select(
         F.col("id").alias("legacy_id"), "fetched_at", "us", "sid", F.col("utilization").alias("reported")).checkpoint()
-    facts = plug.select("pid", F.unix_micros("ts").alias("us"), "station_id", "plug_status").select(
-        "pid", "us", F.struct("us", "station_id", "plug_status").alias("fact"))
-    # Only plugs seen at the station in the slices that the search reaches can count there.
     day = F.floor(F.col("us") / F.lit(AUDIT_REACH))
-    seen = facts.select("pid", F.col("fact.station_id").alias("sid"), day.alias("day")).distinct()
     asked = records.select("sid", "us", F.explode(F.array(day, day - 1)).alias("day")).distinct()
+    # Of the history only the few days that the search reaches are looked at.
+    facts = (plug.select("pid", F.unix_micros("ts").alias("us"), "station_id", "plug_status").withColumn("day", day)
+             .join(F.broadcast(asked.select("day").distinct()), "day", "left_semi")
+             .select("pid", "us", F.struct("us", "station_id", "plug_status").alias("fact")))
+    # Only plugs seen at the station in these days can count there.
+    seen = facts.select("pid", F.col("fact.station_id").alias("sid"), day.alias("day")).distinct()
     asks = asked.join(seen, ["sid", "day"]).select("sid", "us", "pid").distinct()
     found = last_before(asks.select("pid", "us").distinct(), facts, "pid", AUDIT_REACH)
     counts = (found.select("us", F.col("fact.station_id").alias("sid"), F.col("fact.plug_status").alias("plug_status"))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugscope import schemas
-from plugscope.operators import ordered
+from plugscope.operators import nearest, ordered
+from plugscope.plans import demand
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 POINT = "sid STRING, latitude DOUBLE, longitude DOUBLE"
@@ -29,6 +30,18 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_audit_searches_no_farther_than_a_site(spark, readings, monkeypatch):
+    asked = []
+    search = nearest.nearest
+    monkeypatch.setattr(demand, "nearest", lambda *a, **k: asked.append(k["levels"]) or search(*a, **k))
+    legacy = spark.createDataFrame([(1, 0.5, 50.0, 8.0, None, 1, START + dt.timedelta(hours=9), 2),
+                                    (2, 0.5, 10.0, 8.0, None, 1, START, 2)], schemas.LEGACY_PAGES_DDL)
+    station = spark.createDataFrame([("s", "DE", "X", "S", 50.005, 8.0, None)], schemas.STATION_TABLE_DDL)
+    got = demand.utilization_audit(legacy, station, readings, radius=0.0051).collect()
+    assert [(r.legacy_id, r.plugs, r.charging) for r in got] == [(1, 10, 10)]
+    assert max(asked[0]) < 0.0052
+
+
 @pytest.mark.parametrize("scan", [ordered.transition_counts])
 def test_readings_are_dealt_by_number(readings, capsys, scan):
     plan = _plan(scan(readings), capsys)
