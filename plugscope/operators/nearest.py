@@ -2,7 +2,8 @@
 
 A cross join of points and targets costs points x targets.  Instead points
 and targets are put in square grid cells; each target is copied to the 3x3
-block of cells around it and joined to the points of its cell by equality.
+block of cells around it, and each cell's targets are joined to the points of
+the cell as lists, so a point stays one row however many targets are near.
 A point's best candidate in its block is certainly its nearest target when
 it is closer than the cell size ``h``: every target outside the block is
 more than ``h`` away.  Points whose best candidate is farther (or that have
@@ -22,7 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugscope.functions.geometry import cell, distance, unit_vector
@@ -36,6 +37,7 @@ GROWTH = 8.0
 FINAL_LEVEL = 512.0
 SPHERE_FINAL_LEVEL = 4.0   # for unit vectors
 TARGETS_PER_CELL = 8.0
+LIST_LENGTH = 500
 _MARGIN = 1.0 - 1e-12
 
 
@@ -47,6 +49,13 @@ def _block(targets: DataFrame, axes: Sequence[str], h: float) -> DataFrame:
     return out
 
 
+def _lists(block: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """The targets of each cell as lists ``_near`` of at most LIST_LENGTH."""
+    at = F.row_number().over(Window.partitionBy(*cells).orderBy("_t0")) - 1
+    return (block.withColumn("_part", F.floor(at / LIST_LENGTH)).groupBy(*cells, "_part")
+            .agg(F.collect_list(F.struct(*(c for c in block.columns if c not in cells))).alias("_near")).drop("_part"))
+
+
 def _in_cells(points: DataFrame, axes: Sequence[str], h: float) -> DataFrame:
     return points.withColumns({f"_c{i}": cell(axis, h) for i, axis in enumerate(axes)})
 
@@ -122,17 +131,22 @@ def _search(points: DataFrame, targets: DataFrame, dims: int, key: list[str], tc
     (_p0, _p1, ...), level by level."""
     ensure_checkpoint_dir(points.sparkSession)
     at, to, cells = ([f"{c}{i}" for i in range(dims)] for c in ("_p", "_t", "_c"))
-    d2 = sum(((F.col(p) - F.col(t)) * (F.col(p) - F.col(t)) for p, t in zip(at[1:], to[1:])),
-             (F.col(at[0]) - F.col(to[0])) * (F.col(at[0]) - F.col(to[0])))
+    # Of targets at one position only the first can be the nearest.
+    sites = targets.groupBy(*to).agg(F.min(F.struct(*tcols)).alias("_r")) if tcols else targets.distinct()
+
+    def candidate(t: Column) -> Column:
+        d2 = (F.col(at[0]) - t[to[0]]) * (F.col(at[0]) - t[to[0]])
+        for p, q in zip(at[1:], to[1:]):
+            d2 += (F.col(p) - t[q]) * (F.col(p) - t[q])
+        return F.struct(d2.alias("_d2"), *(t["_r"][c].alias(c) for c in tcols))
+
     pending = points
     resolved: list[DataFrame] = []
     for i, h in enumerate(levels):
         last = i == len(levels) - 1
-        cand = _in_cells(pending, at, h).join(_block(targets, to, h), on=cells, how="left")
-        best = (cand.groupBy(*key, *at)
-                .agg(F.min(F.when(d2.isNotNull(),
-                                  F.struct(d2.alias("_d2"), *[F.col(c) for c in tcols])))
-                     .alias("_b")))
+        cand = _in_cells(pending, at, h).join(_lists(_block(sites, to, h), cells), on=cells, how="left")
+        best = (cand.select(*key, *at, F.array_min(F.transform("_near", candidate)).alias("_b"))
+                .groupBy(*key, *at).agg(F.min("_b").alias("_b")))
         if last:
             resolved.append(best)
             break

@@ -42,6 +42,12 @@ def test_audit_searches_no_farther_than_a_site(spark, readings, monkeypatch):
     assert max(asked[0]) < 0.0052
 
 
+def test_targets_of_a_cell_come_in_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_LENGTH", 4)
+    block = spark.range(10).select(F.lit(0).alias("_c0"), F.lit(0).alias("_c1"), (F.col("id") / 10).alias("_t0"), F.lit(0.5).alias("_t1"))
+    assert sorted(len(r["_near"]) for r in nearest._lists(block, ["_c0", "_c1"]).collect()) == [2, 4, 4]
+
+
 @pytest.mark.parametrize("scan", [ordered.transition_counts])
 def test_readings_are_dealt_by_number(readings, capsys, scan):
     plan = _plan(scan(readings), capsys)
