@@ -30,13 +30,13 @@ from plugscope.functions.geometry import cell, distance, unit_vector
 from plugscope.session import ensure_checkpoint_dir
 
 # Cell sizes are powers of two (cell indices stay exact).  The first level
-# is chosen from the targets' density so that a 3x3 block holds a few dozen
+# is chosen from the targets' density so that a 3x3 block holds about twenty
 # targets; each next level is GROWTH times coarser, up to FINAL_LEVEL, at
 # which one 3x3 block covers every valid coordinate.
 GROWTH = 8.0
 FINAL_LEVEL = 512.0
 SPHERE_FINAL_LEVEL = 4.0   # for unit vectors
-TARGETS_PER_CELL = 8.0
+TARGETS_PER_CELL = 2.0
 LIST_LENGTH = 500
 _MARGIN = 1.0 - 1e-12
 
@@ -140,11 +140,13 @@ def _search(points: DataFrame, targets: DataFrame, dims: int, key: list[str], tc
             d2 += (F.col(p) - t[q]) * (F.col(p) - t[q])
         return F.struct(d2.alias("_d2"), *(t["_r"][c].alias(c) for c in tcols))
 
+    # The rows are few and would be put in one task or two, but each has many targets to look at.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pending = points
     resolved: list[DataFrame] = []
     for i, h in enumerate(levels):
         last = i == len(levels) - 1
-        cand = _in_cells(pending, at, h).join(_lists(_block(sites, to, h), cells), on=cells, how="left")
+        cand = _in_cells(pending, at, h).repartition(tasks, *cells).join(_lists(_block(sites, to, h), cells), on=cells, how="left")
         best = (cand.select(*key, *at, F.array_min(F.transform("_near", candidate)).alias("_b"))
                 .groupBy(*key, *at).agg(F.min("_b").alias("_b")))
         if last:

@@ -48,6 +48,13 @@ def test_targets_of_a_cell_come_in_lists(spark, monkeypatch):
     assert sorted(len(r["_near"]) for r in nearest._lists(block, ["_c0", "_c1"]).collect()) == [2, 4, 4]
 
 
+def test_few_points_are_searched_by_many_tasks(spark, capsys):
+    points = spark.createDataFrame([("a", 50.0, 8.0)], POINT)
+    found = nearest.nearest(points, points.withColumnRenamed("sid", "near"), key=["sid"], rank=["near"], target_lat="latitude",
+                            target_lon="longitude", levels=[512.0])
+    assert "REPARTITION_BY_NUM" in _plan(found, capsys)
+
+
 @pytest.mark.parametrize("scan", [ordered.transition_counts])
 def test_readings_are_dealt_by_number(readings, capsys, scan):
     plan = _plan(scan(readings), capsys)
