@@ -55,6 +55,14 @@ def test_few_points_are_searched_by_many_tasks(spark, capsys):
     assert "REPARTITION_BY_NUM" in _plan(found, capsys)
 
 
+def test_nearest_on_the_sphere_among_stations_at_one_point(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_LENGTH", 4)
+    free = spark.createDataFrame([(f"f{i:02}", 50.0 + i // 20, 8.0) for i in range(60)], POINT).withColumnRenamed("sid", "free_sid")
+    busy = spark.createDataFrame([("a", 50.1, 8.0), ("b", 51.9, 8.0), ("c", -50.0, 8.0)], POINT)
+    found = nearest.nearest_on_sphere(busy, free, key=["sid"], rank=["free_sid"]).collect()
+    assert {r.sid: r.free_sid for r in found} == {"a": "f00", "b": "f40", "c": "f00"}
+
+
 @pytest.mark.parametrize("scan", [ordered.transition_counts])
 def test_readings_are_dealt_by_number(readings, capsys, scan):
     plan = _plan(scan(readings), capsys)
