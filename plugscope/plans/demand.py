@@ -90,20 +90,20 @@ def outage_impact(plug: DataFrame) -> DataFrame:
     begun and ended so far, and the sums of those times, give the charging time up
     to any moment; an outage takes the difference between its end and its start.
     """
-    def moments(status: str, *kinds: tuple[str, int, int, int]) -> DataFrame:
-        """Both ends of each period as (us, turn, begun, ended).  ``turn`` orders what
+    def ends(*kinds: tuple[str, int, int, int]) -> Column:
+        """Both ends of a period as (us, turn, begun, ended).  ``turn`` orders what
         happens at one moment: ends of sessions, outages, starts of sessions."""
-        ends = F.explode(F.array(*(F.struct(F.col(c).alias("us"), F.lit(turn).alias("turn"), F.lit(begun).alias("begun"),
-                                            F.lit(ended).alias("ended")) for c, turn, begun, ended in kinds)))
-        return (status_periods(plug, status)
-                .select("pid", "station_id", F.unix_micros("start_ts").alias("a"),
-                        F.unix_micros(F.coalesce("next_ts", "last_ts")).alias("b"))
-                .select("*", ends.alias("end")).select("pid", "station_id", "a", "b", "end.*"))
+        return F.array(*(F.struct(F.col(c).alias("us"), F.lit(turn).alias("turn"), F.lit(begun).alias("begun"),
+                                  F.lit(ended).alias("ended")) for c, turn, begun, ended in kinds))
 
     big = "decimal(38,0)"
-    sessions = moments(CHARGING, ("a", 2, 1, 0), ("b", 0, 0, 1)).where(F.col("a") < F.col("b"))
-    line = sessions.unionByName(moments(OUT_OF_ORDER, ("a", 1, 0, 0), ("b", 1, 0, 0))).withColumn(
-        "time", ((F.col("ended") - F.col("begun")) * F.col("us").cast(big)).cast(big))
+    outage = is_status("plug_status", OUT_OF_ORDER)
+    periods = status_periods(plug, CHARGING, OUT_OF_ORDER).select(
+        "pid", "station_id", "plug_status", F.unix_micros("start_ts").alias("a"),
+        F.unix_micros(F.coalesce("next_ts", "last_ts")).alias("b")).checkpoint()
+    moments = F.when(outage, ends(("a", 1, 0, 0), ("b", 1, 0, 0))).otherwise(ends(("a", 2, 1, 0), ("b", 0, 0, 1)))
+    line = (periods.where(outage | (F.col("a") < F.col("b"))).select("pid", "station_id", "a", "b", F.inline(moments))
+            .withColumn("time", ((F.col("ended") - F.col("begun")) * F.col("us").cast(big)).cast(big)))
     totals = running_totals(line, "station_id", ["turn"], ["begun", "ended", "time"]).where(F.col("turn") == 1)
     charged = (F.col("begun") - F.col("ended")) * F.col("us").cast(big) + F.col("time")
     # Totals only grow, so the greatest belongs to the outage's end.
@@ -116,6 +116,7 @@ def outage_impact(plug: DataFrame) -> DataFrame:
 
 def plug_outage_impact(spark: SparkSession, root: str) -> DataFrame:
     """For every outage of a plug, how much charging went on at its station."""
+    ensure_checkpoint_dir(spark)
     return outage_impact(up_to(read_table(spark, root, "plug"), REPORT_AS_OF))
 
 

@@ -67,3 +67,10 @@ def test_nearest_on_the_sphere_among_stations_at_one_point(spark, monkeypatch):
 def test_readings_are_dealt_by_number(readings, capsys, scan):
     plan = _plan(scan(readings), capsys)
     assert ", 15), REPARTITION_BY_NUM" in plan, plan
+
+
+def test_periods_of_two_statuses_in_one_pass(readings):
+    both = ordered.status_periods(readings, "CHARGING", "OUT_OF_ORDER")
+    each = [ordered.status_periods(readings, s) for s in ("CHARGING", "OUT_OF_ORDER")]
+    assert both.count() == 10 * 15
+    assert both.exceptAll(each[0].unionByName(each[1])).isEmpty()
