@@ -63,7 +63,7 @@ def test_nearest_on_the_sphere_among_stations_at_one_point(spark, monkeypatch):
     assert {r.sid: r.free_sid for r in found} == {"a": "f00", "b": "f40", "c": "f00"}
 
 
-@pytest.mark.parametrize("scan", [ordered.transition_counts, lambda r: ordered.status_runs(r, "CHARGING")])
+@pytest.mark.parametrize("scan", [ordered.transition_counts, lambda r: ordered.status_runs(r, "CHARGING"), lambda r: ordered.status_periods(r, "CHARGING")])
 def test_readings_are_dealt_by_number(readings, capsys, scan):
     plan = _plan(scan(readings), capsys)
     assert ", 15), REPARTITION_BY_NUM" in plan, plan
