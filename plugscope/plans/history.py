@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plugscope.functions.calendar import in_utc_days, utc_date, utc_hour
 from plugscope.functions.status import CHARGING, FAULTY_PLUG_STATUSES, count_status, is_status
+from plugscope.operators.ordered import dealt
 from plugscope.sources.tables import read_table
 
 LAST_WEEK = (dt.date(2024, 2, 8), dt.date(2024, 2, 14))
@@ -178,7 +179,12 @@ def orphan_plug_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_plug_rows(plug: DataFrame) -> DataFrame:
-    """Per pid its latest row: greatest ts, then station_id, then plug_status (NULL least)."""
+    """Per pid its latest row: greatest ts, then station_id, then plug_status (NULL least).
+
+    Spark finds the greatest of rows with texts by sorting, so the readings are dealt
+    out first: by plug and month, which leaves little to bring together.
+    """
+    plug = dealt(plug.withColumn("month", F.trunc("ts", "month")), "pid", "month")
     payload = ["current", "power", "format"]
     best = plug.groupBy("pid").agg(F.max(F.struct("ts", "station_id", "plug_status", *payload)).alias("b"))
     return best.select("pid", "b.plug_status", *[F.col(f"b.{c}") for c in payload], "b.station_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plugscope import schemas
 from plugscope.operators import nearest, ordered
-from plugscope.plans import demand
+from plugscope.plans import demand, history
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 POINT = "sid STRING, latitude DOUBLE, longitude DOUBLE"
@@ -63,7 +63,7 @@ def test_nearest_on_the_sphere_among_stations_at_one_point(spark, monkeypatch):
     assert {r.sid: r.free_sid for r in found} == {"a": "f00", "b": "f40", "c": "f00"}
 
 
-@pytest.mark.parametrize("scan", [ordered.transition_counts, lambda r: ordered.status_runs(r, "CHARGING"), lambda r: ordered.status_periods(r, "CHARGING")])
+@pytest.mark.parametrize("scan", [ordered.transition_counts, lambda r: ordered.status_runs(r, "CHARGING"), lambda r: ordered.status_periods(r, "CHARGING"), history.latest_plug_rows])
 def test_readings_are_dealt_by_number(readings, capsys, scan):
     plan = _plan(scan(readings), capsys)
     assert ", 15), REPARTITION_BY_NUM" in plan, plan
