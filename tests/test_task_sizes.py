@@ -74,3 +74,12 @@ def test_periods_of_two_statuses_in_one_pass(readings):
     each = [ordered.status_periods(readings, s) for s in ("CHARGING", "OUT_OF_ORDER")]
     assert both.count() == 10 * 15
     assert both.exceptAll(each[0].unionByName(each[1])).isEmpty()
+
+
+def test_capacity_looks_at_dealt_readings(spark, readings, capsys, tmp_path):
+    readings.write.parquet(f"{tmp_path}/plug.parquet")
+    station = spark.createDataFrame([("s", "DE", "X", "S", 50.0, 8.0, None)], schemas.STATION_TABLE_DDL)
+    station.write.parquet(f"{tmp_path}/station.parquet")
+    got = history.city_charging_capacity(spark, str(tmp_path))
+    assert ", 15), REPARTITION_BY_NUM" in _plan(got, capsys)
+    assert [tuple(r) for r in got.collect()] == [("X", 10, 0, 110.0, 11.0)]
