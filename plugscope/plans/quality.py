@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plugscope import schemas
 from plugscope.functions.calendar import day_start, utc_date
 from plugscope.functions.status import VALID_PLUG_STATUSES, canonical_status
+from plugscope.operators.ordered import tasks_for
 from plugscope.session import new_work_dir
 from plugscope.sources import tables
 from plugscope.sources.tables import read_table
@@ -24,16 +25,21 @@ SAMPLE_SEED = 20240214
 
 
 def dedupe(plug: DataFrame) -> DataFrame:
-    """Exact repeated rows removed (all seven columns, NULLs equal)."""
-    return plug.select(*schemas.PLUG_COLUMNS).distinct()
+    """Exact repeated rows removed (all seven columns, NULLs equal).
+
+    Tasks get a stretch of time each.  Repeats meet there, and each task has few
+    reading dates, so the result can be written by date as it is.
+    """
+    rows = plug.select(*schemas.PLUG_COLUMNS)
+    return rows.repartitionByRange(tasks_for(rows), "ts", "pid").distinct()
 
 
 def dedupe_plug_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Removes exact repeated plug rows and writes the history partitioned by
     reading date; returns the written rows."""
     out = out or new_work_dir(spark, "plug-dedup")
-    tables.write_partitions(dedupe(read_table(spark, root, "plug")).withColumn("dt", utc_date("ts")),
-                            out, ["dt"])
+    (dedupe(read_table(spark, root, "plug")).withColumn("dt", utc_date("ts")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(out))
     return tables.read_written(spark, out, schemas.PLUG_TABLE_DDL)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plugscope import schemas
 from plugscope.operators import nearest, ordered
-from plugscope.plans import demand, history
+from plugscope.plans import demand, history, quality
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 POINT = "sid STRING, latitude DOUBLE, longitude DOUBLE"
@@ -63,12 +63,17 @@ def test_nearest_on_the_sphere_among_stations_at_one_point(spark, monkeypatch):
     assert {r.sid: r.free_sid for r in found} == {"a": "f00", "b": "f40", "c": "f00"}
 
 
-@pytest.mark.parametrize("scan", [ordered.transition_counts, lambda r: ordered.status_runs(r, "CHARGING"), lambda r: ordered.status_periods(r, "CHARGING"), history.latest_plug_rows])
+@pytest.mark.parametrize("scan", [ordered.transition_counts, lambda r: ordered.status_runs(r, "CHARGING"), lambda r: ordered.status_periods(r, "CHARGING"), history.latest_plug_rows, quality.dedupe])
 def test_readings_are_dealt_by_number(readings, capsys, scan):
     plan = _plan(scan(readings), capsys)
     assert ", 15), REPARTITION_BY_NUM" in plan, plan
 
 
+def test_duplicates_are_dropped_in_one_shuffle(readings, capsys):
+    assert _plan(quality.dedupe(readings.unionByName(readings)), capsys).count("Exchange") == 1
+    assert quality.dedupe(readings.unionByName(readings)).count() == 300
+
+
 def test_periods_of_two_statuses_in_one_pass(readings):
     both = ordered.status_periods(readings, "CHARGING", "OUT_OF_ORDER")
     each = [ordered.status_periods(readings, s) for s in ("CHARGING", "OUT_OF_ORDER")]
