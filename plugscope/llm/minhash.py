@@ -185,6 +185,8 @@ def links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> D
         flat = np.concatenate([codes[ends[i]:ends[i + 1]] for i in asked])
         starts = np.concatenate(([0], sizes[asked].cumsum()[:-1]))
         has = np.zeros(len(codes), np.int32)
+        # A link joins two groups, so there are fewer links than groups, however many texts are alike.
+        group = np.unique(root, return_inverse=True)[1]
         links: list[tuple[int, int]] = []
         for i in np.flatnonzero(asks):
             own = codes[ends[i]:ends[i + 1]]
@@ -192,8 +194,11 @@ def links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> D
             common = np.add.reduceat(has[flat], starts)
             has[own] = 0
             near = asked[(100 + percent) * common >= percent * (sizes[i] + sizes[asked])]
-            others, first = np.unique(root[near], return_index=True)
-            links += [(int(node[i]), int(node[near[at]])) for other, at in zip(others, first) if other != root[i]]
+            others, first = np.unique(group[near], return_index=True)
+            new = others != group[i]
+            if new.any():
+                links += [(int(node[i]), int(node[at])) for at in near[first[new]]]
+                group[np.isin(group, others[new])] = group[i]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return (_comparisons(members).join(sets, "node").groupBy("family", "ask", "among")

@@ -83,6 +83,14 @@ def test_unlinked_texts_in_one_bucket_are_all_compared(spark):
     assert set(map(tuple, minhash.text_groups(shared, sets, 80).collect())) == {(2, 1), (4, 3)}
 
 
+def test_alike_texts_of_many_groups_take_one_link_for_each_group(spark):
+    sets = spark.createDataFrame([(n, [*range(40), 100 + n]) for n in range(30)], "node BIGINT, hashes ARRAY<BIGINT>")
+    members = spark.createDataFrame([(n, 41, n, 0) for n in range(30)], "node BIGINT, size BIGINT, root BIGINT, family BIGINT")
+    links = minhash.links_between_groups(members, sets, 80)
+    assert links.count() == 29
+    assert minhash.connected_components(links, "a", "b").where("root = 0").count() == 29
+
+
 # ---------------------------------------------------------------- spelling variants
 
 def _near(a, b):
