@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugscope.functions.calendar import utc_date
@@ -39,27 +39,34 @@ def dealt(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks_for(rows), *keys)
 
 
-def daily_sequences(readings: DataFrame) -> DataFrame:
-    """Distinct readings with their UTC ``day``, dealt to tasks by plug and day."""
-    return dealt(readings.select(*SEQ_COLUMNS, utc_date("ts").alias("day")), "pid", "day").distinct()
+def daily_sequences(readings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Distinct readings with their UTC ``day``, dealt by plug and day to ``tasks``, or
+    to as many as they need."""
+    rows = readings.select(*SEQ_COLUMNS, utc_date("ts").alias("day"))
+    return rows.repartition(tasks or tasks_for(readings), "pid", "day").distinct()
 
 
-def _along_plug(edge: str):
-    """Windows over a plug's rows marked ``edge``; its other rows stay by day."""
-    return Window.partitionBy("pid", edge, F.when(~F.col(edge), F.col("day")))
+ALONG_PLUG = ["pid", "edge", "inside"]
+
+
+def _by_edge(rows: DataFrame, edge: Column, tasks: int) -> DataFrame:
+    """``rows`` dealt to ``tasks`` by ALONG_PLUG: those that are an ``edge`` of a day
+    together for each plug, the others, which lie ``inside`` a day, by plug and day."""
+    return (rows.withColumn("edge", edge).withColumn("inside", F.when(~F.col("edge"), F.col("day")))
+            .repartition(tasks, *ALONG_PLUG))
 
 
 def transition_counts(readings: DataFrame) -> DataFrame:
     """Per (pid, from_status, to_status): transitions ``n`` between consecutive
     distinct readings (exact repeats count once)."""
+    tasks = tasks_for(readings)
     day = Window.partitionBy("pid", "day").orderBy(*_order())
-    seen = daily_sequences(readings).select(
+    seen = daily_sequences(readings, tasks).select(
         "pid", "day", F.lag("plug_status").over(day).alias("from_status"), F.col("plug_status").alias("to_status"),
         (F.row_number().over(day) == 1).alias("opens"), F.lead(F.lit(1)).over(day).isNull().alias("closes"))
-    counts = (seen.groupBy(*seen.columns).agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("edge", F.col("opens") | F.col("closes")))
+    counts = _by_edge(seen.groupBy(*seen.columns).agg(F.count(F.lit(1)).alias("n")), F.col("opens") | F.col("closes"), tasks)
     # The row before a day's first is the last of the plug's day before.
-    before = F.lag(F.struct("to_status")).over(_along_plug("edge").orderBy("day", "closes"))
+    before = F.lag(F.struct("to_status")).over(Window.partitionBy(*ALONG_PLUG).orderBy("day", "closes"))
     joined = counts.withColumn("before", before).where(~F.col("opens") | F.col("before").isNotNull())
     start = F.when(F.col("opens"), F.col("before.to_status")).otherwise(F.col("from_status"))
     return joined.groupBy("pid", start.alias("from_status"), "to_status").agg(F.sum("n").cast("long").alias("n"))
@@ -68,24 +75,24 @@ def transition_counts(readings: DataFrame) -> DataFrame:
 def status_runs(readings: DataFrame, status: str) -> DataFrame:
     """Maximal runs of consecutive distinct readings with ``status`` per pid:
     pid, start_ts, end_ts, readings (exact repeats count once)."""
+    tasks = tasks_for(readings)
     hit = F.coalesce(F.col("plug_status") == status, F.lit(False))
     whole_day = Window.partitionBy("pid", "day")
     so_far = whole_day.orderBy(*_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     other = (~hit).cast("long")
-    seen = daily_sequences(readings).select(
+    seen = daily_sequences(readings, tasks).select(
         "pid", "day", F.when(hit, F.col("ts")).alias("ts"), hit.alias("hit"),
         F.sum(other).over(so_far).alias("breaks"), F.sum(other).over(whole_day).alias("day_breaks"))
     # One row for each run of a day, and one for the day's end.
     closes = F.col("breaks") == F.col("day_breaks")
     parts = (seen.groupBy("pid", "day", "breaks", "day_breaks")
              .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count_if("hit").alias("readings"))
-             .where((F.col("readings") > 0) | closes)
-             .withColumn("edge", (F.col("breaks") == 0) | closes))
-    along = _along_plug("edge").orderBy("day", "breaks")
+             .where((F.col("readings") > 0) | closes))
+    along = Window.partitionBy(*ALONG_PLUG).orderBy("day", "breaks")
     goes_on = (F.col("breaks") == 0) & (F.lag("readings", 1, 0).over(along) > 0)
-    numbered = parts.withColumn("new", (~goes_on).cast("long")).withColumn(
+    numbered = _by_edge(parts, (F.col("breaks") == 0) | closes, tasks).withColumn("new", (~goes_on).cast("long")).withColumn(
         "run", F.sum("new").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (numbered.groupBy("pid", "edge", F.when(~F.col("edge"), F.col("day")).alias("inside"), "run")
+    return (numbered.groupBy(*ALONG_PLUG, "run")
             .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
                  F.sum("readings").cast("long").alias("readings"))
             .where(F.col("readings") > 0).select("pid", "start_ts", "end_ts", "readings"))
@@ -98,10 +105,11 @@ def status_periods(readings: DataFrame, *statuses: str) -> DataFrame:
     Columns: pid, plug_status, station_id (of the first reading), start_ts, next_ts (NULL
     if the plug reports nothing after the run) and last_ts (the plug's last reading).
     """
+    tasks = tasks_for(readings)
     day = Window.partitionBy("pid", "day").orderBy(*_order())
     status = F.struct("plug_status")   # never NULL itself, unlike the status
-    rows = daily_sequences(readings).select("pid", "day", "ts", "station_id", "plug_status", *SEQ_COLUMNS[4:],
-                                            F.lag(status).over(day).alias("before"), F.lead(F.lit(1)).over(day).isNull().alias("closes"))
+    rows = daily_sequences(readings, tasks).select("pid", "day", "ts", "station_id", "plug_status", *SEQ_COLUMNS[4:],
+                                                   F.lag(status).over(day).alias("before"), F.lead(F.lit(1)).over(day).isNull().alias("closes"))
     opens = F.col("before").isNull()
     changes = ~opens & ~F.col("before").eqNullSafe(status)
     # Where runs start, seen from their own day; the first row of a day may go on with a run.
