@@ -122,7 +122,7 @@ def status_periods(readings: DataFrame, *statuses: str) -> DataFrame:
     days = (seen.groupBy("pid", "day").agg(
                 F.min(F.when(F.col("opens"), F.col("ts"))).alias("first_ts"), F.max(F.when(F.col("opens"), status)).alias("first"),
                 F.max(F.when(F.col("closes"), status)).alias("last"), F.max("ts").alias("day_end"),
-                F.min(F.when(F.col("changes"), F.col("ts"))).alias("change"))
+                F.min(F.when(F.col("changes"), F.col("ts"))).alias("change")).repartition(tasks, "pid")
             .withColumn("goes_on", F.coalesce(F.lag("last").over(along).eqNullSafe(F.col("first")), F.lit(False)))
             .withColumn("change", F.when(F.col("goes_on"), F.col("change")).otherwise(F.col("first_ts")))
             .select("pid", "day", "goes_on", F.max("day_end").over(Window.partitionBy("pid")).alias("last_ts"),

@@ -70,10 +70,10 @@ def test_readings_are_dealt_by_number(readings, capsys, scan):
     assert ", 15), REPARTITION_BY_NUM" in plan, plan
 
 
-@pytest.mark.parametrize("scan", [ordered.transition_counts, lambda r: ordered.status_runs(r, "CHARGING")])
+@pytest.mark.parametrize("scan", [ordered.transition_counts, lambda r: ordered.status_runs(r, "CHARGING"), lambda r: ordered.status_periods(r, "CHARGING")])
 def test_days_are_joined_up_by_as_many_tasks(readings, capsys, scan):
     by_number = re.findall(r"hashpartitioning\(([^()]*), 15\), REPARTITION_BY_NUM", _plan(scan(readings), capsys))
-    assert {re.sub(r"#\d+", "", keys) for keys in by_number} == {"pid, day", "pid, edge, inside"}
+    assert {re.sub(r"#\d+", "", keys) for keys in by_number} in ({"pid, day", "pid, edge, inside"}, {"pid, day", "pid"})
 
 
 def test_duplicates_are_dropped_in_one_shuffle(readings, capsys):
