plug_outage_impact: cut only busy stations' time into days

Symptom: plug_outage_impact shuffled 593 MB for 0.05 GB of readings.
Evidence: The running totals of each station were cut into days and joined up again for every station, and each end of a charging session carried the plug and times that only outages need.
Fix: Only stations with a large share of a task's rows are cut into days; the others lie whole in one task. Ends of sessions leave out the plug and its times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1310 -> 681 s, shuffle 6.60 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.39 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 390 -> 319 MB; at 6 GB of input CPU 6665 -> 2572 s, shuffle 40.48 -> 11.66 GB, spill 19.69 -> 0.00 GB, read 8.26 -> 8.54 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 1330 -> 639 s, shuffle 6.36 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.39 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 575 -> 470 MB.

@@ -18,6 +18,8 @@ from plugscope.functions.calendar import utc_date
 
 SEQ_COLUMNS = ["pid", "ts", "plug_status", "station_id", "current", "power", "format"]
 ROWS_PER_TASK = 500_000
+BUSY_PARTS = 50
+MOST_BUSY = 1000
 
 
 def _order():
@@ -25,13 +27,34 @@ def _order():
     return [F.col("ts").asc(), *(F.col(c).asc_nulls_first() for c in SEQ_COLUMNS[2:])]
 
 
-def tasks_for(rows: DataFrame) -> int:
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
     """Tasks that get about ROWS_PER_TASK of ``rows`` each, and at least one for each core.
+    The rows are counted unless their ``count`` is given.
 
     Left to itself Spark sizes tasks by their compressed bytes.  Readings compress so
     well that a task would then sort many millions of them.
     """
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+    count = rows.count() if count is None else count
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / ROWS_PER_TASK))
+
+
+def tasks_and_busy(rows: DataFrame, key: str) -> tuple[int, Column]:
+    """Tasks for ``rows``, and whether ``key`` is busy, so that its time must be cut up.
+
+    All rows of a key can lie in one task while they are at most one of BUSY_PARTS of a
+    task's share.  Busy keys are few and are listed by value; if there are more than
+    MOST_BUSY, every key counts as busy.  The one with the most rows always does: with an
+    empty list the cuts would be a constant, and Spark would deal the rows a second time.
+    """
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    top = (counts.select(F.col(key).alias("key"), "n", counts.agg(F.sum("n")).scalar().alias("total"))
+           .orderBy(F.desc("n")).limit(MOST_BUSY + 1).collect())
+    total = top[0].total if top else 0
+    tasks = tasks_for(rows, total)
+    busy = [r.key for r in top if r.n * tasks * BUSY_PARTS > total] or [r.key for r in top[:1]]
+    if len(busy) > MOST_BUSY:
+        return tasks, F.lit(True)
+    return tasks, F.coalesce(F.col(key).isin([b for b in busy if b is not None]), F.lit(None in busy))
 
 
 def dealt(rows: DataFrame, *keys: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugscope.functions.calendar import MICROS_PER_DAY
+from plugscope.operators.ordered import tasks_and_busy
 
 
 def last_before(asks: DataFrame, facts: DataFrame, key: str, within: int) -> DataFrame:
@@ -36,12 +37,17 @@ def last_before(asks: DataFrame, facts: DataFrame, key: str, within: int) -> Dat
 
 def running_totals(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """``rows`` with each of ``values`` summed over the key's rows up to this one, in
-    the order of ``us`` and then ``order``.  The key must not be NULL."""
-    sliced = rows.withColumn("slice", F.floor(F.col("us") / F.lit(MICROS_PER_DAY)))
+    the order of ``us`` and then ``order``.  Rows without a key or time are left out.
+
+    Only the time of busy keys is cut into slices; the others have a single one, NULL.
+    """
+    rows = rows.where(F.col(key).isNotNull() & F.col("us").isNotNull())
+    tasks, busy = tasks_and_busy(rows, key)
+    sliced = rows.withColumn("slice", F.when(busy, F.floor(F.col("us") / F.lit(MICROS_PER_DAY))))
     so_far = Window.partitionBy(key, "slice").orderBy("us", *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     along = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (sliced.groupBy(key, "slice").agg(*(F.sum(v).alias(v) for v in values))
-               .select(key, "slice", *(F.coalesce(F.sum(v).over(along), F.lit(0)).alias(f"_{v}") for v in values)))
-    inside = sliced.withColumns({v: F.sum(v).over(so_far) for v in values})
-    return (inside.join(carried, [key, "slice"]).withColumns({v: F.col(v) + F.col(f"_{v}") for v in values})
-            .select(*rows.columns))
+    carried = (sliced.where(F.col("slice").isNotNull()).groupBy(key, "slice").agg(*(F.sum(v).alias(v) for v in values))
+               .select(key, "slice", *(F.sum(v).over(along).alias(f"_{v}") for v in values)))
+    inside = sliced.repartition(tasks, key, "slice").withColumns({v: F.sum(v).over(so_far) for v in values})
+    return (inside.join(carried, [key, "slice"], "left")
+            .withColumns({v: F.col(v) + F.coalesce(f"_{v}", F.lit(0)) for v in values}).select(*rows.columns))

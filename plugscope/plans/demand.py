@@ -102,7 +102,9 @@ def outage_impact(plug: DataFrame) -> DataFrame:
         "pid", "station_id", "plug_status", F.unix_micros("start_ts").alias("a"),
         F.unix_micros(F.coalesce("next_ts", "last_ts")).alias("b")).checkpoint()
     moments = F.when(outage, ends(("a", 1, 0, 0), ("b", 1, 0, 0))).otherwise(ends(("a", 2, 1, 0), ("b", 0, 0, 1)))
-    line = (periods.where(outage | (F.col("a") < F.col("b"))).select("pid", "station_id", "a", "b", F.inline(moments))
+    # Only outages are reported, so the ends of sessions need not say whose they are.
+    whose = [F.when(outage, F.col(c)).alias(c) for c in ("pid", "a", "b")]
+    line = (periods.where(outage | (F.col("a") < F.col("b"))).select("station_id", *whose, F.inline(moments))
             .withColumn("time", ((F.col("ended") - F.col("begun")) * F.col("us").cast(big)).cast(big)))
     totals = running_totals(line, "station_id", ["turn"], ["begun", "ended", "time"]).where(F.col("turn") == 1)
     charged = (F.col("begun") - F.col("ended")) * F.col("us").cast(big) + F.col("time")
