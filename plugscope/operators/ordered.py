plug_status_transitions: cut only busy plugs' history into days

Symptom: plug_status_transitions shuffled 328 MB for 0.05 GB of readings.
Evidence: Every plug's history was cut into days and joined up again, so the second shuffle carried 5.4 million rows for 5.7 million readings (138 MB).
Fix: Only plugs with a large share of a task's readings are cut into days; the others lie whole in one task and send on one row for each pair of statuses. charging_sessions scans the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 789 -> 398 s, shuffle 3.74 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.68 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 520 -> 424 MB; at 6 GB of input CPU 3624 -> 2070 s, shuffle 23.40 -> 11.85 GB, spill 9.77 -> 8.44 GB, read 3.33 -> 4.14 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 607 -> 460 s, shuffle 3.33 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.68 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 705 -> 608 MB.

@@ -1,10 +1,10 @@
 """Sequence scans: status transitions and runs over each plug's readings.
 
-A window over a plug sorts its whole history in one task.  Here the readings
-are dealt by plug and day: windows see one day of one plug, and only the ends
-of the days are then joined up along the plug.  The history of a plug with a
-large share of all readings is so spread over many tasks, and exact repeats
-fall on the same day, where they are dropped without a shuffle of their own.
+A window over a plug sorts its whole history in one task.  That suits most plugs,
+but not one with a large share of all readings.  The readings of such busy plugs
+are dealt by plug and day: windows see one day of one plug, and only the ends of
+the days are then joined up along the plug.  Exact repeats meet in one task either
+way, where they are dropped without a shuffle of their own.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ SEQ_COLUMNS = ["pid", "ts", "plug_status", "station_id", "current", "power", "fo
 ROWS_PER_TASK = 500_000
 BUSY_PARTS = 50
 MOST_BUSY = 1000
+FIRST_DAY = "0001-01-01"
 
 
 def _order():
@@ -62,10 +63,17 @@ def dealt(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks_for(rows), *keys)
 
 
-def daily_sequences(readings: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Distinct readings with their UTC ``day``, dealt by plug and day to ``tasks``, or
-    to as many as they need."""
-    rows = readings.select(*SEQ_COLUMNS, utc_date("ts").alias("day"))
+def daily_sequences(readings: DataFrame, tasks: int | None = None, busy: Column | None = None) -> DataFrame:
+    """Distinct readings, dealt to ``tasks``, or to as many as they need, by plug and ``day``.
+
+    That is the UTC day for ``busy`` plugs, or for all if it is not given; the readings of
+    other plugs stay together and have none (NULL).
+    """
+    day = utc_date("ts")
+    if busy is not None:
+        # Readings without a time come before all others.
+        day = F.when(busy, F.coalesce(day, F.to_date(F.lit(FIRST_DAY))))
+    rows = readings.select(*SEQ_COLUMNS, day.alias("day"))
     return rows.repartition(tasks or tasks_for(readings), "pid", "day").distinct()
 
 
@@ -82,9 +90,9 @@ def _by_edge(rows: DataFrame, edge: Column, tasks: int) -> DataFrame:
 def transition_counts(readings: DataFrame) -> DataFrame:
     """Per (pid, from_status, to_status): transitions ``n`` between consecutive
     distinct readings (exact repeats count once)."""
-    tasks = tasks_for(readings)
+    tasks, busy = tasks_and_busy(readings, "pid")
     day = Window.partitionBy("pid", "day").orderBy(*_order())
-    seen = daily_sequences(readings, tasks).select(
+    seen = daily_sequences(readings, tasks, busy).select(
         "pid", "day", F.lag("plug_status").over(day).alias("from_status"), F.col("plug_status").alias("to_status"),
         (F.row_number().over(day) == 1).alias("opens"), F.lead(F.lit(1)).over(day).isNull().alias("closes"))
     counts = _by_edge(seen.groupBy(*seen.columns).agg(F.count(F.lit(1)).alias("n")), F.col("opens") | F.col("closes"), tasks)
@@ -98,12 +106,12 @@ def transition_counts(readings: DataFrame) -> DataFrame:
 def status_runs(readings: DataFrame, status: str) -> DataFrame:
     """Maximal runs of consecutive distinct readings with ``status`` per pid:
     pid, start_ts, end_ts, readings (exact repeats count once)."""
-    tasks = tasks_for(readings)
+    tasks, busy = tasks_and_busy(readings, "pid")
     hit = F.coalesce(F.col("plug_status") == status, F.lit(False))
     whole_day = Window.partitionBy("pid", "day")
     so_far = whole_day.orderBy(*_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     other = (~hit).cast("long")
-    seen = daily_sequences(readings, tasks).select(
+    seen = daily_sequences(readings, tasks, busy).select(
         "pid", "day", F.when(hit, F.col("ts")).alias("ts"), hit.alias("hit"),
         F.sum(other).over(so_far).alias("breaks"), F.sum(other).over(whole_day).alias("day_breaks"))
     # One row for each run of a day, and one for the day's end.

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from plugscope.operators import ordered
 from plugscope.operators.ordered import status_runs, transition_counts
 
 STATUSES = ["AVAILABLE", "CHARGING", "CHARGING", None, "OUT_OF_ORDER", "charging"]
@@ -45,8 +46,10 @@ def _brute(rows):
     return pairs, sorted(tuple(x) for x in runs)
 
 
+@pytest.mark.parametrize("parts", [1, 50])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_scans_match_brute_force(spark, seed):
+def test_scans_match_brute_force(spark, monkeypatch, seed, parts):
+    monkeypatch.setattr(ordered, "BUSY_PARTS", parts)   # at 1 only the plug "hot" is busy
     rows = _made_up_readings(seed)
     schema = "pid STRING, ts TIMESTAMP, plug_status STRING, station_id STRING"
     # Exact repeats of some rows: the scans must count them once.
@@ -75,6 +78,28 @@ def test_hot_plug_spans_partitions(spark):
     assert parts >= 3
 
 
+def test_only_busy_plugs_are_cut_into_days(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "BUSY_PARTS", 1)
+    df = spark.createDataFrame(_made_up_readings(4), "pid STRING, ts TIMESTAMP, plug_status STRING, station_id STRING").select(
+        "*", F.lit("AC").alias("current"), F.lit(22.0).alias("power"), F.lit("CABLE").alias("format"))
+    tasks, busy = ordered.tasks_and_busy(df, "pid")
+    days = {r.pid: r.days for r in ordered.daily_sequences(df, tasks, busy).groupBy("pid").agg(F.count_distinct("day").alias("days")).collect()}
+    assert days.pop("hot") > 40 and days == {"a": 0, "b": 0, "c": 0}
+
+
+@pytest.mark.parametrize("parts", [0.01, 50])
+def test_readings_without_plug_time_or_status(spark, monkeypatch, parts):
+    monkeypatch.setattr(ordered, "BUSY_PARTS", parts)
+    at = [dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc) for d in range(1, 10)]
+    rows = [("a", t, "AVAILABLE") for t in at] + [
+        (None, at[0], "AVAILABLE"), (None, at[1], "CHARGING"), ("n", None, "CHARGING"), ("n", at[0], "CHARGING"), ("n", at[8], None), ("n", at[8], None)]
+    df = spark.createDataFrame(rows, "pid STRING, ts TIMESTAMP, plug_status STRING").select(
+        "*", *(F.lit(None).cast("string").alias(c) for c in ("station_id", "current", "power", "format")))
+    assert {tuple(r) for r in transition_counts(df).collect()} == {
+        ("a", "AVAILABLE", "AVAILABLE", 8), (None, "AVAILABLE", "CHARGING", 1), ("n", "CHARGING", "CHARGING", 1), ("n", "CHARGING", None, 1)}
+    assert {(r.pid, r.start_ts.astimezone(dt.timezone.utc), r.readings) for r in status_runs(df, "CHARGING").collect()} == {(None, at[1], 1), ("n", at[0], 2)}
+
+
 def test_expand_range_spreads_chunks(spark):
     from plugscope.operators.ranges import expand_range
     df = spark.createDataFrame([("a", 25), ("b", 0), ("c", 7), ("d", None)], "k STRING, n BIGINT")
