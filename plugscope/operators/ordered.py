charging_session_durations_per_city: find sessions in one pass

Symptom: charging_session_durations_per_city shuffled 423 MB for 0.05 GB of readings.
Evidence: All readings were shuffled twice with all seven columns (161 MB each time), once to find where sessions start and once to join up the days of every plug.
Fix: Sessions are found in one pass over the four columns that decide them. Only plugs with a large share of a task's readings are cut into days and joined up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1033 -> 449 s, shuffle 4.68 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.39 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 432 -> 361 MB; at 6 GB of input CPU 5495 -> 2297 s, shuffle 28.30 -> 8.62 GB, spill 19.84 -> 0.00 GB, read 8.28 -> 8.56 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 1148 -> 621 s, shuffle 4.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.39 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 617 -> 512 MB.

@@ -10,6 +10,7 @@ way, where they are dropped without a shuffle of their own.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,15 +18,16 @@ from pyspark.sql import functions as F
 from plugscope.functions.calendar import utc_date
 
 SEQ_COLUMNS = ["pid", "ts", "plug_status", "station_id", "current", "power", "format"]
+PERIOD_COLUMNS = SEQ_COLUMNS[:4]
 ROWS_PER_TASK = 500_000
 BUSY_PARTS = 50
 MOST_BUSY = 1000
 FIRST_DAY = "0001-01-01"
 
 
-def _order():
+def _order(columns: Sequence[str] = SEQ_COLUMNS):
     """The sequence order, then the remaining columns to make it complete."""
-    return [F.col("ts").asc(), *(F.col(c).asc_nulls_first() for c in SEQ_COLUMNS[2:])]
+    return [F.col("ts").asc(), *(F.col(c).asc_nulls_first() for c in columns[2:])]
 
 
 def tasks_for(rows: DataFrame, count: int | None = None) -> int:
@@ -63,8 +65,9 @@ def dealt(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks_for(rows), *keys)
 
 
-def daily_sequences(readings: DataFrame, tasks: int | None = None, busy: Column | None = None) -> DataFrame:
-    """Distinct readings, dealt to ``tasks``, or to as many as they need, by plug and ``day``.
+def daily_sequences(readings: DataFrame, tasks: int | None = None, busy: Column | None = None,
+                    columns: Sequence[str] = SEQ_COLUMNS) -> DataFrame:
+    """Distinct readings (by ``columns``), dealt to ``tasks``, or to as many as they need, by plug and ``day``.
 
     That is the UTC day for ``busy`` plugs, or for all if it is not given; the readings of
     other plugs stay together and have none (NULL).
@@ -73,7 +76,7 @@ def daily_sequences(readings: DataFrame, tasks: int | None = None, busy: Column
     if busy is not None:
         # Readings without a time come before all others.
         day = F.when(busy, F.coalesce(day, F.to_date(F.lit(FIRST_DAY))))
-    rows = readings.select(*SEQ_COLUMNS, day.alias("day"))
+    rows = readings.select(*columns, day.alias("day"))
     return rows.repartition(tasks or tasks_for(readings), "pid", "day").distinct()
 
 
@@ -136,21 +139,24 @@ def status_periods(readings: DataFrame, *statuses: str) -> DataFrame:
     Columns: pid, plug_status, station_id (of the first reading), start_ts, next_ts (NULL
     if the plug reports nothing after the run) and last_ts (the plug's last reading).
     """
-    tasks = tasks_for(readings)
-    day = Window.partitionBy("pid", "day").orderBy(*_order())
+    readings = readings.where(F.col("pid").isNotNull())
+    tasks, busy = tasks_and_busy(readings, "pid")
+    whole_day = Window.partitionBy("pid", "day")
+    day = whole_day.orderBy(*_order(PERIOD_COLUMNS))
     status = F.struct("plug_status")   # never NULL itself, unlike the status
-    rows = daily_sequences(readings, tasks).select("pid", "day", "ts", "station_id", "plug_status", *SEQ_COLUMNS[4:],
-                                                   F.lag(status).over(day).alias("before"), F.lead(F.lit(1)).over(day).isNull().alias("closes"))
+    # Readings that differ in other columns alone follow each other and change no period.
+    rows = daily_sequences(readings, tasks, busy, PERIOD_COLUMNS).select(
+        "*", F.lag(status).over(day).alias("before"), F.lead(F.lit(1)).over(day).isNull().alias("closes"))
     opens = F.col("before").isNull()
     changes = ~opens & ~F.col("before").eqNullSafe(status)
     # Where runs start, seen from their own day; the first row of a day may go on with a run.
     seen = (rows.where(opens | changes | F.col("closes"))
-            .withColumns({"opens": opens, "changes": changes}))
+            .withColumns({"opens": opens, "changes": changes, "day_end": F.max("ts").over(whole_day)}))
     starts = seen.where(F.col("opens") | F.col("changes")).withColumn("next_here", F.lead("ts").over(day))
-    # What the plug's other days add: one row for each day.
+    # What the other days of a busy plug add: one row for each day.
     along = Window.partitionBy("pid").orderBy("day")
     back = Window.partitionBy("pid").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = (seen.groupBy("pid", "day").agg(
+    days = (seen.where(F.col("day").isNotNull()).groupBy("pid", "day").agg(
                 F.min(F.when(F.col("opens"), F.col("ts"))).alias("first_ts"), F.max(F.when(F.col("opens"), status)).alias("first"),
                 F.max(F.when(F.col("closes"), status)).alias("last"), F.max("ts").alias("day_end"),
                 F.min(F.when(F.col("changes"), F.col("ts"))).alias("change")).repartition(tasks, "pid")
@@ -158,7 +164,7 @@ def status_periods(readings: DataFrame, *statuses: str) -> DataFrame:
             .withColumn("change", F.when(F.col("goes_on"), F.col("change")).otherwise(F.col("first_ts")))
             .select("pid", "day", "goes_on", F.max("day_end").over(Window.partitionBy("pid")).alias("last_ts"),
                     F.last("change", True).over(back).alias("next_day")))
-    return (starts.where(F.col("plug_status").isin(*statuses)).join(days, ["pid", "day"])
-            .where(F.col("changes") | ~F.col("goes_on"))
+    return (starts.where(F.col("plug_status").isin(*statuses) & F.col("ts").isNotNull()).join(days, ["pid", "day"], "left")
+            .where(F.col("changes") | ~F.coalesce("goes_on", F.lit(False)))
             .select("pid", "plug_status", "station_id", F.col("ts").alias("start_ts"),
-                    F.coalesce("next_here", "next_day").alias("next_ts"), "last_ts"))
+                    F.coalesce("next_here", "next_day").alias("next_ts"), F.coalesce("last_ts", "day_end").alias("last_ts")))

@@ -7,8 +7,10 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from plugscope import schemas
+from plugscope.operators import ordered
 from plugscope.operators.ordered import status_periods
 from plugscope.plans import demand
 from tests.compare import check_against_sql
@@ -62,3 +64,25 @@ def test_period_without_a_later_reading_is_open(spark):
     rows = [("p", s, None, None, None, "s", t) for s, t in zip(["AVAILABLE", "CHARGING", "CHARGING", "CHARGING"], at)]
     got = status_periods(spark.createDataFrame(rows, schemas.PLUG_TABLE_DDL), "CHARGING").collect()
     assert [(g.start_ts, g.next_ts, g.last_ts) for g in got] == [(at[1], None, at[3])]
+
+
+@pytest.mark.parametrize("parts", [0.01, 1, 50])
+def test_periods_do_not_depend_on_how_plugs_are_dealt(spark, busy, monkeypatch, parts):
+    # Made-up gaps: readings without a plug, a time or a station.
+    plug = spark.read.parquet(f"{busy}/plug.parquet").withColumns({
+        "pid": F.when(F.hash("ts", "pid") % 9 != 0, F.col("pid")), "station_id": F.when(F.hash("pid", "ts") % 7 != 0, F.col("station_id")),
+        "ts": F.when(F.hash("pid", "ts", "plug_status") % 50 != 0, F.col("ts"))}).localCheckpoint()
+    monkeypatch.setattr(ordered, "MOST_BUSY", 0)
+    by_day = status_periods(plug, "CHARGING", "OUT_OF_ORDER").localCheckpoint()
+    monkeypatch.setattr(ordered, "MOST_BUSY", 1000)
+    monkeypatch.setattr(ordered, "BUSY_PARTS", parts)
+    got = status_periods(plug, "CHARGING", "OUT_OF_ORDER").localCheckpoint()
+    assert got.count() == by_day.count() > 1000
+    assert got.exceptAll(by_day).isEmpty()
+    assert got.where("pid IS NULL OR start_ts IS NULL").isEmpty()
+
+
+def test_periods_read_only_what_they_need(spark, busy, capsys):
+    status_periods(spark.read.parquet(f"{busy}/plug.parquet"), "CHARGING").explain()
+    plan = capsys.readouterr().out
+    assert "station_id" in plan and "power" not in plan and "format#" not in plan
